@@ -32,15 +32,14 @@ def select_raw_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def flagged_columns() -> list:
-    """The 17 typed and flagged columns, computed from the raw text in one projection.
+    """The 17 typed and flagged columns, over raw text plus its parsed ``timestamp_unix``.
 
     Flags compare the *raw* text, so a NULL text gives a NULL flag and only the
     exact sentinel is flagged; 'None' or 'n/a' type to NULL with a false flag.
     """
-    ts_unix = lenient_long("timestamp")
     return [
-        epoch_seconds_to_timestamp(ts_unix).alias("timestamp"),
-        ts_unix.alias("timestamp_unix"),
+        epoch_seconds_to_timestamp("timestamp_unix").alias("timestamp"),
+        F.col("timestamp_unix"),
         F.col("sending_address"),
         F.col("receiving_address"),
         sentinel_double("amount", AMOUNT_SENTINEL).alias("amount"),
@@ -64,8 +63,11 @@ def flag_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Every record is kept, repeats included. ``keep`` names extra input columns
     (such as ``received_at``) to carry through after the 17 typed columns.
+    The event-time text is parsed in its own projection, so the parse runs
+    once per row even though both ``timestamp`` and ``timestamp_unix`` use it.
     """
-    return raw.select(*flagged_columns(), *[F.col(c) for c in keep])
+    parsed = raw.withColumn("timestamp_unix", lenient_long("timestamp"))
+    return parsed.select(*flagged_columns(), *[F.col(c) for c in keep])
 
 
 def raw_flag_counts(raw: DataFrame) -> DataFrame:
@@ -103,7 +105,8 @@ _WHOLE_SQL = r"'^\s*([+-]?)(\d*)(\.\d*)?\s*$'"
 _DOUBLE_SQL = r"'^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$'"
 
 
-def _whole_sql(col: str, type_name: str) -> str:
+def whole_number_sql(col: str, type_name: str) -> str:
+    """DuckDB text -> whole number with a truncated fraction, else NULL."""
     return (
         f"CASE WHEN regexp_matches({col}, {_WHOLE_SQL}) "
         f"AND length(regexp_extract({col}, {_WHOLE_SQL}, 2)) + length(regexp_extract({col}, {_WHOLE_SQL}, 3)) > 0 "
@@ -112,7 +115,8 @@ def _whole_sql(col: str, type_name: str) -> str:
     )
 
 
-def _double_sql(col: str) -> str:
+def double_number_sql(col: str) -> str:
+    """DuckDB text -> DOUBLE for decimal, scientific, NaN or Infinity text, else NULL."""
     return f"CASE WHEN regexp_matches({col}, {_DOUBLE_SQL}) THEN TRY_CAST(trim({col}) AS DOUBLE) END"
 
 
@@ -121,18 +125,18 @@ SELECT CASE WHEN ts_unix BETWEEN -62135596800 AND 253402300799
             THEN make_timestamp(ts_unix * 1000000) END AS timestamp,
        ts_unix AS timestamp_unix,
        sending_address, receiving_address,
-       CASE WHEN amount = 'none' THEN NULL ELSE {_double_sql('amount')} END AS amount,
+       CASE WHEN amount = 'none' THEN NULL ELSE {double_number_sql('amount')} END AS amount,
        transaction_type, location_region,
-       {_double_sql('ip_prefix')} AS ip_prefix,
-       {_whole_sql('login_frequency', 'INTEGER')} AS login_frequency,
-       {_whole_sql('session_duration', 'INTEGER')} AS session_duration,
+       {double_number_sql('ip_prefix')} AS ip_prefix,
+       {whole_number_sql('login_frequency', 'INTEGER')} AS login_frequency,
+       {whole_number_sql('session_duration', 'INTEGER')} AS session_duration,
        purchase_pattern, age_group,
-       CASE WHEN risk_score = 'none' THEN NULL ELSE {_double_sql('risk_score')} END AS risk_score,
+       CASE WHEN risk_score = 'none' THEN NULL ELSE {double_number_sql('risk_score')} END AS risk_score,
        anomaly,
        amount = 'none' AS dq_flag_amount,
        risk_score = 'none' AS dq_flag_risk_score,
        location_region = '0' AS dq_flag_region
-FROM (SELECT *, {_whole_sql('"timestamp"', 'BIGINT')} AS ts_unix FROM txn_raw) AS raw
+FROM (SELECT *, {whole_number_sql('"timestamp"', 'BIGINT')} AS ts_unix FROM txn_raw) AS raw
 """
 
 FLAG_TRANSACTIONS_SQL = FLAGGED_SELECT_SQL
@@ -150,7 +154,7 @@ SELECT raw_value, epoch_seconds,
        CASE WHEN epoch_seconds BETWEEN -62135596800 AND 253402300799
             THEN make_timestamp(epoch_seconds * 1000000) END AS event_time,
        records
-FROM (SELECT "timestamp" AS raw_value, {_whole_sql('"timestamp"', 'BIGINT')} AS epoch_seconds,
+FROM (SELECT "timestamp" AS raw_value, {whole_number_sql('"timestamp"', 'BIGINT')} AS epoch_seconds,
              count(*)::BIGINT AS records
       FROM txn_raw GROUP BY "timestamp") AS t
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import flagging, gold, quality
+from ledgerlake.operators import activity, approx, audit, flagging, gold, quality
 from ledgerlake.operators.dedup import priority_dedup as _priority_dedup
 from ledgerlake.plans import jobs
 from ledgerlake.plans.workspace import new_run_dir
@@ -135,3 +135,88 @@ def daily_conformity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_by_source_file(raw_table(spark, tables_dir))
+
+
+# Activity reports.
+
+
+def receiver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.receiver_activity(silver_table(spark, tables_dir))
+
+
+def sender_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sender_activity(silver_table(spark, tables_dir))
+
+
+def sender_receiver_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sender_receiver_pairs(silver_table(spark, tables_dir))
+
+
+def fraud_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.fraud_receivers(silver_table(spark, tables_dir))
+
+
+def hourly_volume_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_volume_by_type(silver_table(spark, tables_dir))
+
+
+def amount_by_pattern_and_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.amount_by_pattern_and_age(silver_table(spark, tables_dir))
+
+
+def anomaly_type_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.anomaly_type_crosstab(silver_table(spark, tables_dir))
+
+
+def behaviour_profile_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.behaviour_profile_by_label(silver_table(spark, tables_dir))
+
+
+def new_receivers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.new_receivers_per_day(silver_table(spark, tables_dir))
+
+
+# Audits of raw records and Silver.
+
+
+def replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.replayed_records(raw_table(spark, tables_dir))
+
+
+def dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.dedup_audit(raw_table(spark, tables_dir))
+
+
+def category_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.category_census(raw_table(spark, tables_dir))
+
+
+def unflagged_invalid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.unflagged_invalid_values(raw_table(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.late_arrivals(raw_table(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.column_profile(silver_table(spark, tables_dir))
+
+
+# Approximate answers.
+
+
+def approx_distinct_senders_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_senders_by_region(silver_table(spark, tables_dir))
+
+
+def approx_amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles_by_type(silver_table(spark, tables_dir))
+
+
+def approx_heavy_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_receivers(raw_table(spark, tables_dir))
+
+
+def sampled_conformity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_conformity_estimate(raw_table(spark, tables_dir))
