@@ -19,6 +19,7 @@ from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, se
 from ledgerlake.operators.gold import risk_by_region, top_receivers
 from ledgerlake.operators.quality import MIN_CONFORMITY, quality_report, with_gate
 from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_records
 from ledgerlake.sources.tables import overwrite_json, overwrite_parquet, read_json, read_parquet
 
 
@@ -142,3 +143,28 @@ def gated_run(raw: DataFrame, paths: RunPaths, threshold: float = MIN_CONFORMITY
     publish_risk_by_region(ingest.silver, paths.risk_by_region)
     publish_top_receivers(ingest.silver, paths.top_receivers)
     return report
+
+
+@dataclass(frozen=True)
+class ObjectIngestResult:
+    """An ingest from landed objects: the Silver result and the archives skipped."""
+
+    ingest: IngestResult
+    skipped_archives: DataFrame
+
+
+def bronze_objects_to_silver(
+    objects: DataFrame, staging_path: str, silver_path: str, member: str = DEFAULT_MEMBER
+) -> ObjectIngestResult:
+    """Build Silver straight from landed CSV and ZIP objects.
+
+    The objects are parsed once into a raw-records table at ``staging_path``
+    (so the Python parse is not repeated by the count and the write, and a
+    lost executor re-reads Parquet instead of re-parsing); that table then
+    goes through :func:`bronze_to_silver`. Archives lacking ``member`` are
+    skipped and reported; no records at all raises :class:`EmptyInputError`.
+    """
+    scanned = bronze_records(objects, member)
+    overwrite_parquet(scanned.records, staging_path)
+    ingest = bronze_to_silver(read_parquet(objects.sparkSession, staging_path), silver_path)
+    return ObjectIngestResult(ingest=ingest, skipped_archives=scanned.skipped)

@@ -14,6 +14,7 @@ from ledgerlake.operators import activity, approx, audit, flagging, gold, qualit
 from ledgerlake.operators.dedup import priority_dedup as _priority_dedup
 from ledgerlake.plans import jobs
 from ledgerlake.plans.workspace import new_run_dir
+from ledgerlake.sources import objects as bronze
 from ledgerlake.sources.tables import read_parquet
 
 
@@ -220,3 +221,28 @@ def approx_heavy_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_conformity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sampled_conformity_estimate(raw_table(spark, tables_dir))
+
+
+# Landed Bronze objects.
+
+
+def csv_object_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.csv_object_scan(bronze_objects(spark, tables_dir))
+
+
+def zip_member_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.zip_member_scan(bronze_objects(spark, tables_dir), skip_missing=True).records
+
+
+def raw_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.raw_line_count(bronze_objects(spark, tables_dir))
+
+
+def bronze_object_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.bronze_object_validation(bronze_objects(spark, tables_dir))
+
+
+def bronze_objects_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "bronze_objects_to_silver")
+    result = jobs.bronze_objects_to_silver(bronze_objects(spark, tables_dir), f"{out}/raw", f"{out}/silver")
+    return result.ingest.silver
