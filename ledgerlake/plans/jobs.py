@@ -18,6 +18,7 @@ from ledgerlake.operators.dedup import priority_dedup
 from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, select_raw_fields
 from ledgerlake.operators.gold import risk_by_region, top_receivers
 from ledgerlake.operators.quality import MIN_CONFORMITY, quality_report, with_gate
+from ledgerlake.operators.upsert import silver_upsert
 from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_records
 from ledgerlake.sources.tables import overwrite_json, overwrite_parquet, read_json, read_parquet
@@ -168,3 +169,15 @@ def bronze_objects_to_silver(
     overwrite_parquet(scanned.records, staging_path)
     ingest = bronze_to_silver(read_parquet(objects.sparkSession, staging_path), silver_path)
     return ObjectIngestResult(ingest=ingest, skipped_archives=scanned.skipped)
+
+
+def upsert_silver(silver: DataFrame, new_flagged: DataFrame, output_path: str) -> DataFrame:
+    """Write the merge of ``new_flagged`` into ``silver`` as a new table version.
+
+    Spark cannot overwrite a Parquet table while reading it, so the merged
+    table is written to ``output_path`` (the next version of Silver) and read
+    back; readers switch to it once the write has succeeded, and the previous
+    version stays intact until its owner removes it.
+    """
+    overwrite_parquet(silver_upsert(silver, new_flagged), output_path)
+    return read_parquet(silver.sparkSession, output_path)

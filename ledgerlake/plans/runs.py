@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import activity, approx, audit, flagging, gold, quality
+from ledgerlake.operators import activity, approx, audit, flagging, gold, quality, upsert
 from ledgerlake.operators.dedup import priority_dedup as _priority_dedup
 from ledgerlake.plans import jobs
 from ledgerlake.plans.workspace import new_run_dir
@@ -246,3 +246,20 @@ def bronze_objects_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "bronze_objects_to_silver")
     result = jobs.bronze_objects_to_silver(bronze_objects(spark, tables_dir), f"{out}/raw", f"{out}/silver")
     return result.ingest.silver
+
+
+# Merging new records into Silver.
+
+
+def _new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_table(spark, tables_dir)
+    return flagging.flag_transactions(flagging.select_raw_fields(raw, keep=("received_at",)), keep=("received_at",))
+
+
+def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "silver_upsert")
+    return jobs.upsert_silver(silver_table(spark, tables_dir), _new_records(spark, tables_dir), f"{out}/silver")
+
+
+def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upsert.upsert_change_summary(silver_table(spark, tables_dir), _new_records(spark, tables_dir))
