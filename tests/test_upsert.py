@@ -14,9 +14,10 @@ from rows import raw_frame
 
 
 def _new(spark, rows, arrivals):
-    raw = raw_frame(spark, rows).withColumn("__i", F.monotonically_increasing_id())
-    times = spark.createDataFrame([(i, t) for i, t in enumerate(arrivals)], "__j long, received_at timestamp")
-    raw = raw.join(times, raw["__i"] == times["__j"]).drop("__i", "__j")
+    tagged = [{**r, "amount": r["amount"] + "|" + str(i)} for i, r in enumerate(rows)]
+    times = spark.createDataFrame([(str(i), t) for i, t in enumerate(arrivals)], "i string, received_at timestamp")
+    raw = raw_frame(spark, tagged).withColumn("i", F.split("amount", r"\|")[1])
+    raw = raw.withColumn("amount", F.split("amount", r"\|")[0]).join(times, "i").drop("i")
     return flag_transactions(select_raw_fields(raw, keep=("received_at",)), keep=("received_at",))
 
 
