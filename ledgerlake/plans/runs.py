@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import activity, approx, audit, flagging, gold, quality, upsert
+from ledgerlake.operators import activity, approx, audit, flagging, gold, graph, models, quality, upsert
 from ledgerlake.operators.dedup import priority_dedup as _priority_dedup
 from ledgerlake.plans import jobs
 from ledgerlake.plans.workspace import new_run_dir
@@ -263,3 +263,33 @@ def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.upsert_change_summary(silver_table(spark, tables_dir), _new_records(spark, tables_dir))
+
+
+# The payment graph.
+
+
+def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.address_components(silver_table(spark, tables_dir))
+
+
+def fraud_exposure_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.fraud_exposure_hops(silver_table(spark, tables_dir))
+
+
+def receiver_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.receiver_pagerank(silver_table(spark, tables_dir))
+
+
+# Learned scores.
+
+
+def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fraud_classifier(silver_table(spark, tables_dir))
+
+
+def anomaly_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.anomaly_label_classifier(silver_table(spark, tables_dir))
+
+
+def amount_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.amount_outlier_scores(silver_table(spark, tables_dir))
