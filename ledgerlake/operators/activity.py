@@ -47,25 +47,47 @@ FROM silver_txn GROUP BY receiving_address
 """
 
 
-def sender_activity(silver: DataFrame) -> DataFrame:
-    """Per sending address: rows, distinct receivers, fraud rows, valid amount, first and last time.
+def _key_parts(key: str) -> list[Column]:
+    """A nullable key as two non-null columns, so NULL can be joined like any value."""
+    return [F.coalesce(F.col(key), F.lit("")).alias("__k"), F.col(key).isNull().alias("__k_null")]
 
-    The distinct count is computed in two explicit steps: per (sender,
-    receiver) pair first, so repeated pairs collapse map-side, then per sender.
-    """
-    pairs = silver.groupBy("sending_address", "receiving_address").agg(
+
+def _distinct_partners(df: DataFrame, key: str, partner: str, name: str) -> DataFrame:
+    """Distinct non-NULL ``partner`` values per ``key``: pairs first (collapsed map-side), then per key."""
+    return (
+        df.where(F.col(partner).isNotNull())
+        .groupBy(*_key_parts(key), partner)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("__k", "__k_null")
+        .agg(F.count(F.lit(1)).alias(name))
+    )
+
+
+def _per_key(df: DataFrame, key: str, *aggs: Column) -> DataFrame:
+    grouped = df.groupBy(*_key_parts(key)).agg(*aggs)
+    return grouped.withColumn(key, F.when(~F.col("__k_null"), F.col("__k")))
+
+
+def _with_partner_count(totals: DataFrame, partners: DataFrame, name: str) -> DataFrame:
+    # Both sides are hash-partitioned on (__k, __k_null) by their own
+    # aggregation, so this equi-join needs no further shuffle.
+    joined = totals.join(partners, ["__k", "__k_null"], "left")
+    return joined.drop("__k", "__k_null").withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
+
+
+def sender_activity(silver: DataFrame) -> DataFrame:
+    """Per sending address: rows, distinct receivers, fraud rows, valid amount, first and last time."""
+    totals = _per_key(
+        silver,
+        "sending_address",
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_fraud()).alias("fraud_rows"),
-        F.sum(F.when(valid_amount(), F.col("amount"))).alias("valid_amount"),
+        _valid_amount_sum().alias("valid_amount"),
         *_first_last(),
     )
-    return pairs.groupBy("sending_address").agg(
-        F.sum("rows").alias("rows"),
-        F.count("receiving_address").alias("receivers"),
-        F.sum("fraud_rows").alias("fraud_rows"),
-        F.coalesce(F.sum("valid_amount"), F.lit(0.0)).alias("valid_amount"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
+    receivers = _distinct_partners(silver, "sending_address", "receiving_address", "receivers")
+    return _with_partner_count(totals, receivers, "receivers").select(
+        "sending_address", "rows", "receivers", "fraud_rows", "valid_amount", "first_time", "last_time"
     )
 
 
@@ -107,17 +129,16 @@ GROUP BY sending_address, receiving_address
 def fraud_receivers(silver: DataFrame) -> DataFrame:
     """Receivers of scam or phishing rows: fraud rows, distinct senders, valid fraud amount."""
     fraud = silver.where(is_fraud())
-    pairs = fraud.groupBy("receiving_address", "sending_address").agg(
+    totals = _per_key(
+        fraud,
+        "receiving_address",
         F.count(F.lit(1)).alias("fraud_rows"),
-        F.sum(F.when(valid_amount(), F.col("amount"))).alias("fraud_amount"),
+        _valid_amount_sum().alias("fraud_amount"),
         *_first_last(),
     )
-    return pairs.groupBy("receiving_address").agg(
-        F.sum("fraud_rows").alias("fraud_rows"),
-        F.count("sending_address").alias("senders"),
-        F.coalesce(F.sum("fraud_amount"), F.lit(0.0)).alias("fraud_amount"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
+    senders = _distinct_partners(fraud, "receiving_address", "sending_address", "senders")
+    return _with_partner_count(totals, senders, "senders").select(
+        "receiving_address", "fraud_rows", "senders", "fraud_amount", "first_time", "last_time"
     )
 
 
