@@ -25,8 +25,17 @@ def _both_addresses(silver: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    Persisting first lets the checkpoint write reuse the computed partitions
+    instead of running the plan a second time.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def undirected_edges(silver: DataFrame) -> DataFrame:
@@ -54,18 +63,23 @@ def address_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
             .agg(F.min("label").alias("neighbour_label"))
         )
         step = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("neighbour_label", "label")).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("neighbour_label", "label")).alias("label"),
         ).cache()
         jumped = (
             step.alias("a")
             .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"))
+            .select(
+                F.col("a.node").alias("node"),
+                F.col("a.old").alias("old"),
+                F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
+            )
         )
         nxt = _cut(jumped)
         step.unpersist()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = nxt
+        done = nxt.where(F.col("label") < F.col("old")).isEmpty()
+        labels = nxt.drop("old")
         if done:
             break
     else:
@@ -150,8 +164,8 @@ def receiver_pagerank(
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(None).cast("double").alias("score"))
     ranks = _cut(nodes.select("node", "sends", F.lit(1.0 / n).alias("score")))
+    dangling = ranks.where(~F.col("sends")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("sends")).agg(F.sum("score")).first()[0] or 0.0
         incoming = (
             edges.join(ranks.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -166,8 +180,13 @@ def receiver_pagerank(
                 F.col("score").alias("previous"),
             )
         )
-        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
+        # One pass gives both the convergence test and the next round's dangling mass.
+        stats = nxt.agg(
+            F.max(F.abs(F.col("score") - F.col("previous"))).alias("delta"),
+            F.sum(F.when(~F.col("sends"), F.col("score"))).alias("dangling"),
+        ).first()
         ranks = nxt.drop("previous")
-        if delta * n < tolerance:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] * n < tolerance:
             break
     return ranks.select(F.col("node").alias("address"), "score")

@@ -14,17 +14,24 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.schema import RAW_FIELDS
 
+# The parsing functions below run in executors' Python workers. Shipping this
+# module's code by value means workers need only pandas and pyarrow, not an
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MEMBER = "transactions.csv"
 
 # Records are handed back to Spark in batches of at most this many rows.
@@ -82,7 +89,7 @@ def _csv_bytes(path: str, content: bytes, member: str) -> bytes | None:
 
 def _decode(data: bytes) -> str:
     text = data.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("﻿") else text
+    return text[1:] if text.startswith("\ufeff") else text
 
 
 def _records(text: str) -> tuple[list[str], Iterator[list[str]]]:
