@@ -161,6 +161,21 @@ def _member_listing(batches: Iterator[pd.DataFrame], member: str) -> Iterator[pd
         yield pd.DataFrame({"path": batch["path"], "member_found": found})
 
 
+def read_landed_objects(spark, path: str, pattern: str = "*.{csv,zip,CSV,ZIP}") -> DataFrame:
+    """Landed objects under ``path`` (searched recursively) as path, modified_at, length, content.
+
+    Spark's binaryFile source lists the objects on the driver and reads each
+    object's bytes in a task; the result feeds the scans below unchanged.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", True)
+        .load(path)
+        .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    )
+
+
 def csv_objects(objects: DataFrame) -> DataFrame:
     """Objects whose path ends in .csv."""
     return objects.where(F.lower(F.col("path")).endswith(".csv"))

@@ -146,3 +146,21 @@ def test_objects_to_silver_fails_before_writing_on_no_records(spark):
     with pytest.raises(jobs.EmptyInputError):
         jobs.bronze_objects_to_silver(objs, f"{base}/raw", f"{base}/silver")
     assert not os.path.exists(f"{base}/silver")
+
+
+def test_objects_read_from_storage_scan_like_a_table_of_objects(spark, sf001):
+    con = duckdb.connect()
+    landed = tempfile.mkdtemp()
+    for path, content in con.execute(f"SELECT path, content FROM '{sf001}/bronze_files.parquet'").fetchall():
+        name = path.rsplit("/", 2)
+        folder = os.path.join(landed, name[-2])
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name[-1]), "wb") as f:
+            f.write(content)
+    with open(os.path.join(landed, "notes.txt"), "w") as f:
+        f.write("not an object to ingest")
+    objs = bronze.read_landed_objects(spark, landed)
+    assert objs.count() == 4
+    from_files = bronze.bronze_records(objs).records.drop("path")
+    from_table = bronze.bronze_records(runs.bronze_objects(spark, sf001)).records.drop("path")
+    assert normalized(from_files.collect()) == normalized(from_table.collect())
