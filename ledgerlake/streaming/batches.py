@@ -24,12 +24,15 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as batch ``batch_id`` of the table at ``root``; False when already written."""
     folder = batch_folder(root, batch_id)
     if _exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return False
-    df.write.mode("overwrite").parquet(folder)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     return True
 
 

@@ -15,19 +15,21 @@ batch costs work in proportion to its own size, not to the table's.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.casts import epoch_seconds_to_timestamp, lenient_long
-from ledgerlake.functions.predicates import valid_amount
+from ledgerlake.functions.predicates import is_false, valid_amount
 from ledgerlake.operators.dedup import first_per_key, priority_dedup, priority_order
 from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, select_raw_fields
-from ledgerlake.operators.gold import risk_by_region, top_receivers
+from ledgerlake.operators.gold import top_receivers
 from ledgerlake.operators.quality import MIN_CONFORMITY, conformity, raw_flag_expressions
-from ledgerlake.schema import KEY_ADDRESSES, RAW_FIELDS, SILVER_COLUMNS
+from ledgerlake.schema import FLAG_REGION, FLAG_RISK, KEY_ADDRESSES, RAW_FIELDS, SILVER_COLUMNS
 from ledgerlake.streaming.batches import read_batches, write_batch_once
 
 
@@ -51,11 +53,24 @@ def _start(stream: DataFrame, paths: StreamPaths, handler, trigger_once: bool) -
 # Silver, merge-on-read.
 
 
+_KEY = [*KEY_ADDRESSES, "timestamp_unix"]
+# Event week of a key's epoch second; keys without one share a week no real second can have.
+_WEEK_SECONDS = 7 * 86400
+_NO_WEEK = -(2**63)
+
+
 def silver_candidates(batch: DataFrame) -> DataFrame:
-    """One fraud-priority candidate per key of a batch of raw records."""
+    """One fraud-priority candidate per key of a batch of raw records, with its event week.
+
+    The change log is partitioned by event week inside each batch folder, so
+    looking up earlier rows of a batch's keys reads only the weeks it touches
+    (mostly the current one, plus those of late rows).
+    """
     flagged = flag_transactions(select_raw_fields(batch))
-    keys = [*KEY_ADDRESSES, "timestamp_unix"]
-    return first_per_key(flagged, keys, priority_order()).select(*SILVER_COLUMNS, "timestamp_unix")
+    week = F.coalesce(F.floor(F.col("timestamp_unix") / F.lit(_WEEK_SECONDS)), F.lit(_NO_WEEK)).cast("bigint")
+    return first_per_key(flagged, _KEY, priority_order()).select(
+        *SILVER_COLUMNS, "timestamp_unix", week.alias("event_week")
+    )
 
 
 def read_silver_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -65,12 +80,110 @@ def read_silver_log(spark: SparkSession, log_path: str) -> DataFrame:
         from ledgerlake.schema import SILVER_SCHEMA
 
         return spark.createDataFrame([], SILVER_SCHEMA)
-    return priority_dedup(log.drop("batch_id"))
+    return priority_dedup(log.drop("batch_id", "event_week"))
+
+
+def write_candidates(candidates: DataFrame, batch_id: int, log_path: str) -> bool:
+    """Store one batch's candidates in the Silver change log (once per batch id)."""
+    return write_batch_once(candidates, log_path, batch_id, partition_by=("event_week",))
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, log_path: str) -> bool:
     """Apply one micro-batch of raw records to the Silver change log (once per batch id)."""
-    return write_batch_once(silver_candidates(batch), log_path, batch_id)
+    return write_candidates(silver_candidates(batch), batch_id, log_path)
+
+
+def _null_safe_keys(left: DataFrame, right: DataFrame) -> F.Column:
+    return reduce(operator.and_, [left[c].eqNullSafe(right[c]) for c in _KEY])
+
+
+def winner_changes(candidates: DataFrame, batch_id: int, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows a batch adds to Silver and the rows they replace.
+
+    Earlier rows of the batch's keys are read from the change log (batches
+    before ``batch_id``, event weeks the batch touches only). Per key the
+    winner under the full fraud-priority order is taken over the earlier
+    winner and the batch's candidate, exactly as a one-shot ingest would; an
+    earlier row wins ties, so an unchanged key produces no change.
+    Returns (added, replaced).
+    """
+    spark = candidates.sparkSession
+    log = read_batches(spark, log_path)
+    fresh = candidates.withColumn("is_new", F.lit(True))
+    if log is None:
+        return fresh.drop("is_new"), candidates.limit(0)
+    weeks = candidates.select("event_week").distinct()
+    touched = log.where(F.col("batch_id") < F.lit(batch_id)).join(weeks, "event_week", "left_semi")
+    keys = candidates.select(*_KEY)
+    touched = touched.join(keys, _null_safe_keys(touched, keys), "left_semi").drop("batch_id")
+    earlier = first_per_key(touched, _KEY, priority_order()).withColumn("is_new", F.lit(False))
+    both = earlier.unionByName(fresh)
+    winners = first_per_key(both, _KEY, [*priority_order(), F.col("is_new").asc()])
+    added = winners.where("is_new").drop("is_new")
+    replaced = earlier.join(added.select(*_KEY), _null_safe_keys(earlier, added.select(*_KEY)), "left_semi")
+    return added, replaced.drop("is_new")
+
+
+_TOTALS = ("rows", "scored", "finite_sum", "nan_scores", "pos_inf_scores", "neg_inf_scores")
+
+
+def _region_contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Signed per-region parts of the mean risk score (qualifying rows only)."""
+    score = F.col("risk_score")
+    finite = score.isNotNull() & ~F.isnan(score) & (F.abs(score) != F.lit(float("inf")))
+    qualifying = rows.where(is_false(FLAG_RISK) & is_false(FLAG_REGION))
+    return qualifying.groupBy("location_region").agg(
+        (F.lit(sign) * F.count(F.lit(1))).alias("rows"),
+        (F.lit(sign) * F.count(score)).alias("scored"),
+        (F.lit(float(sign)) * F.coalesce(F.sum(F.when(finite, score)), F.lit(0.0))).alias("finite_sum"),
+        (F.lit(sign) * F.count_if(F.isnan(score))).alias("nan_scores"),
+        (F.lit(sign) * F.count_if(score == F.lit(float("inf")))).alias("pos_inf_scores"),
+        (F.lit(sign) * F.count_if(score == F.lit(float("-inf")))).alias("neg_inf_scores"),
+    )
+
+
+def _latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    table = read_batches(spark, root)
+    if table is None:
+        return None
+    earlier = table.where(F.col("batch_id") < F.lit(batch_id))
+    newest = earlier.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return earlier.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
+def update_region_totals(added: DataFrame, replaced: DataFrame, batch_id: int, totals_path: str) -> bool:
+    """Fold one batch's Silver changes into the per-region risk totals (once per batch id).
+
+    The totals table has one row per region, so a batch costs work in
+    proportion to its own changes, whatever the size of Silver.
+    """
+    spark = added.sparkSession
+    parts = _region_contributions(added, 1).unionByName(_region_contributions(replaced, -1))
+    previous = _latest_before(spark, totals_path, batch_id)
+    if previous is not None:
+        parts = previous.select("location_region", *_TOTALS).unionByName(parts)
+    totals = (
+        parts.groupBy("location_region")
+        .agg(*[F.sum(c).alias(c) for c in _TOTALS])
+        .where(F.col("rows") > 0)
+    )
+    return write_batch_once(totals.coalesce(1), totals_path, batch_id)
+
+
+def region_risk_from_totals(totals: DataFrame) -> DataFrame:
+    """risk_by_region from per-region totals: mean of scores, 4 places, highest first."""
+    mean = (
+        F.when(F.col("scored") == 0, F.lit(None).cast("double"))
+        .when((F.col("nan_scores") > 0) | ((F.col("pos_inf_scores") > 0) & (F.col("neg_inf_scores") > 0)), F.lit(float("nan")))
+        .when(F.col("pos_inf_scores") > 0, F.lit(float("inf")))
+        .when(F.col("neg_inf_scores") > 0, F.lit(float("-inf")))
+        .otherwise(F.col("finite_sum") / F.col("scored"))
+    )
+    return totals.select("location_region", F.round(mean, 4).alias("avg_risk_score")).orderBy(
+        F.col("avg_risk_score").desc_nulls_last(), F.col("location_region").asc_nulls_last()
+    )
 
 
 def incremental_bronze_ingest(
@@ -85,24 +198,48 @@ def incremental_bronze_ingest(
     return _start(stream, paths, handle, trigger_once)
 
 
-def streaming_gold(stream: DataFrame, paths: StreamPaths, trigger_once: bool = True, k: int = 3) -> StreamingQuery:
+GOLD_REPORTS = ("risk_by_region", "top_receivers")
+
+
+def streaming_gold(
+    stream: DataFrame,
+    paths: StreamPaths,
+    trigger_once: bool = True,
+    k: int = 3,
+    reports: tuple[str, ...] = GOLD_REPORTS,
+) -> StreamingQuery:
     """Keep Silver and both Gold reports current as raw records stream in.
 
-    After each batch is applied, risk by region and the top receivers are
-    recomputed from the merge-on-read Silver and stored under that batch id;
-    a later scam record that replaces a sale is reflected at once.
+    Risk by region is maintained incrementally: each batch's Silver changes
+    (rows added, rows they replace) are folded into per-region totals
+    (``region_totals``). The top receivers are recomputed from merge-on-read
+    Silver after each batch (``top_receivers``), since retracting a
+    receiver's latest sale needs its earlier sales. A later scam record that
+    replaces a sale is reflected at once in both.
     """
     log = paths.table("silver_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, log)
-        silver = read_silver_log(batch.sparkSession, log)
-        write_batch_once(risk_by_region(silver), paths.table("risk_by_region"), batch_id)
-        write_batch_once(top_receivers(silver, k), paths.table("top_receivers"), batch_id)
+        candidates = silver_candidates(batch).cache()
+        try:
+            if "risk_by_region" in reports:
+                added, replaced = winner_changes(candidates, batch_id, log)
+                update_region_totals(added, replaced, batch_id, paths.table("region_totals"))
+            write_candidates(candidates, batch_id, log)
+        finally:
+            candidates.unpersist()
+        if "top_receivers" in reports:
+            silver = read_silver_log(batch.sparkSession, log)
+            write_batch_once(top_receivers(silver, k), paths.table("top_receivers"), batch_id)
 
     return _start(stream, paths, handle, trigger_once)
 
 
+def read_region_risk(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The current risk by region kept by :func:`streaming_gold`."""
+    return region_risk_from_totals(latest_batch(spark, totals_path))
+
+
 def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     """The rows stored by the newest batch of a per-batch table."""
     table = read_batches(spark, root)
@@ -212,7 +349,7 @@ def streaming_late_row_quarantine(
         try:
             late = checked.where("is_late").select(*RAW_FIELDS, "source_file", "received_at", F.col("lag_seconds").cast("bigint"))
             write_batch_once(late, paths.table("quarantine"), batch_id)
-            write_batch_once(silver_candidates(checked.where(~F.col("is_late"))), paths.table("silver_log"), batch_id)
+            upsert_batch(checked.where(~F.col("is_late")), batch_id, paths.table("silver_log"))
             newest = checked.agg(F.max("event_time").alias("m")).first()["m"]
             top = max([t for t in (prior, newest) if t is not None], default=None)
             write_batch_once(spark.createDataFrame([(top,)], "max_event timestamp"), horizon_root, batch_id)
