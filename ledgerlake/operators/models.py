@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -67,6 +67,26 @@ def _prepare(silver: DataFrame, categorical: Sequence[str], numeric: Sequence[st
     return df, [f"c_{c}" for c in categorical] + hour_cols, num_cols
 
 
+def _fraud_rows(silver: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    labelled = silver.where(F.col("transaction_type").isin(*KNOWN_TYPES)).withColumn(
+        "label", F.col("transaction_type").isin(*FRAUD_TYPES).cast("double")
+    )
+    return _prepare(labelled, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+
+
+def fit_fraud_classifier(silver: DataFrame) -> PipelineModel:
+    """Train the fraud model on every labelled row of ``silver``."""
+    df, cats, nums = _fraud_rows(silver)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    return _feature_pipeline(cats, nums, model).fit(df)
+
+
+def score_fraud(model: PipelineModel, silver: DataFrame) -> DataFrame:
+    """Key and fraud score in [0, 1] of every labelled row of ``silver``."""
+    df, _, _ = _fraud_rows(silver)
+    return model.transform(df).select(*KEY_COLUMNS, vector_to_array("probability")[1].alias("fraud_score"))
+
+
 def fraud_classifier(silver: DataFrame) -> DataFrame:
     """Fraud score in [0, 1] for every row typed exactly sale, purchase, transfer, scam or phishing.
 
@@ -75,14 +95,7 @@ def fraud_classifier(silver: DataFrame) -> DataFrame:
     hour of day, region, pattern, age group and anomaly label. A logistic
     regression is trained on all labelled rows and scores them all.
     """
-    labelled = silver.where(F.col("transaction_type").isin(*KNOWN_TYPES)).withColumn(
-        "label", F.col("transaction_type").isin(*FRAUD_TYPES).cast("double")
-    )
-    df, cats, nums = _prepare(labelled, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    fitted = _feature_pipeline(cats, nums, model).fit(df)
-    scored = fitted.transform(df)
-    return scored.select(*KEY_COLUMNS, vector_to_array("probability")[1].alias("fraud_score"))
+    return score_fraud(fit_fraud_classifier(silver), silver)
 
 
 def roc_auc(scored: DataFrame, score: str, label: str) -> float:

@@ -103,6 +103,18 @@ def test_fraud_classifier_separates_fraud(spark, tables_root):
     assert models.roc_auc(joined, "fraud_score", "y") >= 0.80
 
 
+def test_fraud_classifier_generalises_to_held_out_rows(spark, tables_root):
+    silver = spark.read.parquet(os.path.join(tables_root, "sf0.1", "silver_txn.parquet"))
+    held = F.abs(F.xxhash64("sending_address", "receiving_address", "timestamp")) % 5 == 0
+    model = models.fit_fraud_classifier(silver.where(~held))
+    unseen = silver.where(held)
+    scored = models.score_fraud(model, unseen)
+    labels = unseen.select(*models.KEY_COLUMNS, F.col("transaction_type").isin("scam", "phishing").cast("double").alias("y"))
+    joined = scored.join(labels, [scored[c].eqNullSafe(labels[c]) for c in models.KEY_COLUMNS])
+    assert joined.count() > 5000
+    assert models.roc_auc(joined, "fraud_score", "y") >= 0.80
+
+
 def test_anomaly_classifier_beats_the_majority_label_on_held_out_rows(spark, tables_root):
     silver = spark.read.parquet(os.path.join(tables_root, "sf0.01", "silver_txn.parquet"))
     predictions = models.anomaly_label_classifier(silver)
