@@ -27,7 +27,7 @@ from ledgerlake.functions.casts import epoch_seconds_to_timestamp, lenient_long
 from ledgerlake.functions.predicates import is_false, valid_amount
 from ledgerlake.operators.dedup import first_per_key, priority_dedup, priority_order
 from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, select_raw_fields
-from ledgerlake.operators.gold import top_receivers
+from ledgerlake.operators.gold import valid_sales
 from ledgerlake.operators.quality import MIN_CONFORMITY, conformity, raw_flag_expressions
 from ledgerlake.schema import FLAG_REGION, FLAG_RISK, KEY_ADDRESSES, RAW_FIELDS, SILVER_COLUMNS
 from ledgerlake.streaming.batches import read_batches, write_batch_once
@@ -83,6 +83,12 @@ def read_silver_log(spark: SparkSession, log_path: str) -> DataFrame:
     return priority_dedup(log.drop("batch_id", "event_week"))
 
 
+def read_silver_log_with_keys(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current Silver rows of a change log with each row's ``timestamp_unix`` key part."""
+    log = read_batches(spark, log_path).drop("batch_id", "event_week")
+    return first_per_key(log, _KEY, priority_order()).select(*SILVER_COLUMNS, "timestamp_unix")
+
+
 def write_candidates(candidates: DataFrame, batch_id: int, log_path: str) -> bool:
     """Store one batch's candidates in the Silver change log (once per batch id)."""
     return write_batch_once(candidates, log_path, batch_id, partition_by=("event_week",))
@@ -201,6 +207,49 @@ def incremental_bronze_ingest(
 GOLD_REPORTS = ("risk_by_region", "top_receivers")
 
 
+_LATEST_COLUMNS = ("receiving_address", "amount", "timestamp", "sending_address", "timestamp_unix")
+
+
+def _latest_order() -> list:
+    return [F.col("timestamp").desc_nulls_last(), F.col("amount").desc_nulls_last()]
+
+
+def update_latest_sales(
+    added: DataFrame, replaced: DataFrame, batch_id: int, latest_path: str, log_path: str
+) -> DataFrame:
+    """Fold one batch's Silver changes into the latest valid sale per receiver.
+
+    A receiver's latest sale changes only through its own rows: added valid
+    sales compete with the stored latest one; when the stored latest sale
+    itself was replaced (say, relabelled as a scam), that receiver's latest
+    is looked up again in Silver, for the affected receivers only and only in
+    batches where this happens. The table has one row per receiver and is
+    stored under each batch id; returns the new version.
+    """
+    spark = added.sparkSession
+    fresh = valid_sales(added).select(*_LATEST_COLUMNS)
+    gone = valid_sales(replaced).select(*_LATEST_COLUMNS)
+    previous = _latest_before(spark, latest_path, batch_id)
+    if previous is None:
+        merged = fresh
+    else:
+        match = [previous[c].eqNullSafe(gone[c]) for c in ("receiving_address", "sending_address", "timestamp_unix")]
+        retracted = previous.join(gone, reduce(operator.and_, match), "left_semi").select("receiving_address")
+        kept = previous.join(
+            retracted, previous["receiving_address"].eqNullSafe(retracted["receiving_address"]), "left_anti"
+        )
+        merged = kept.unionByName(fresh)
+        if not retracted.isEmpty():
+            silver_sales = valid_sales(read_silver_log_with_keys(spark, log_path)).select(*_LATEST_COLUMNS)
+            redo = silver_sales.join(
+                retracted, silver_sales["receiving_address"].eqNullSafe(retracted["receiving_address"]), "left_semi"
+            )
+            merged = merged.unionByName(redo)
+    latest = first_per_key(merged, ["receiving_address"], _latest_order())
+    write_batch_once(latest, latest_path, batch_id)
+    return _latest_before(spark, latest_path, batch_id + 1)
+
+
 def streaming_gold(
     stream: DataFrame,
     paths: StreamPaths,
@@ -210,27 +259,32 @@ def streaming_gold(
 ) -> StreamingQuery:
     """Keep Silver and both Gold reports current as raw records stream in.
 
-    Risk by region is maintained incrementally: each batch's Silver changes
-    (rows added, rows they replace) are folded into per-region totals
-    (``region_totals``). The top receivers are recomputed from merge-on-read
-    Silver after each batch (``top_receivers``), since retracting a
-    receiver's latest sale needs its earlier sales. A later scam record that
-    replaces a sale is reflected at once in both.
+    Both are maintained from each batch's Silver changes (rows added, rows
+    they replace): risk by region as per-region totals (``region_totals``),
+    the top receivers from a latest-valid-sale-per-receiver table
+    (``latest_sales``) whose top ``k`` is stored per batch
+    (``top_receivers``). A later scam record that replaces a sale is
+    reflected at once in both.
     """
     log = paths.table("silver_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = silver_candidates(batch).cache()
         try:
+            added, replaced = winner_changes(candidates, batch_id, log)
+            added, replaced = added.cache(), replaced.cache()
             if "risk_by_region" in reports:
-                added, replaced = winner_changes(candidates, batch_id, log)
                 update_region_totals(added, replaced, batch_id, paths.table("region_totals"))
             write_candidates(candidates, batch_id, log)
+            if "top_receivers" in reports:
+                latest = update_latest_sales(added, replaced, batch_id, paths.table("latest_sales"), log)
+                top = latest.orderBy(F.col("amount").desc_nulls_last(), F.col("receiving_address").asc_nulls_last())
+                write_batch_once(top.limit(k).select("receiving_address", "amount", "timestamp"),
+                                 paths.table("top_receivers"), batch_id)
+            added.unpersist()
+            replaced.unpersist()
         finally:
             candidates.unpersist()
-        if "top_receivers" in reports:
-            silver = read_silver_log(batch.sparkSession, log)
-            write_batch_once(top_receivers(silver, k), paths.table("top_receivers"), batch_id)
 
     return _start(stream, paths, handle, trigger_once)
 
