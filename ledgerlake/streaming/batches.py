@@ -24,6 +24,11 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether batch ``batch_id`` of the table at ``root`` was written completely."""
+    return _exists(spark, f"{batch_folder(root, batch_id)}/_SUCCESS")
+
+
 def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as batch ``batch_id`` of the table at ``root``; False when already written."""
     folder = batch_folder(root, batch_id)

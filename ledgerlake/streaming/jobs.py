@@ -25,12 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.casts import epoch_seconds_to_timestamp, lenient_long
 from ledgerlake.functions.predicates import is_false, valid_amount
-from ledgerlake.operators.dedup import first_per_key, priority_dedup, priority_order
+from ledgerlake.operators.dedup import first_per_key, priority_order
 from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, select_raw_fields
 from ledgerlake.operators.gold import valid_sales
 from ledgerlake.operators.quality import MIN_CONFORMITY, conformity, raw_flag_expressions
 from ledgerlake.schema import FLAG_REGION, FLAG_RISK, KEY_ADDRESSES, RAW_FIELDS, SILVER_COLUMNS
-from ledgerlake.streaming.batches import read_batches, write_batch_once
+from ledgerlake.streaming.batches import is_complete, read_batches, write_batch_once
 
 
 @dataclass(frozen=True)
@@ -73,20 +73,64 @@ def silver_candidates(batch: DataFrame) -> DataFrame:
     )
 
 
-def read_silver_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The current Silver table of a change log: fraud-priority dedup over all batches."""
+def compacted_path(log_path: str) -> str:
+    """Where compacted versions of a Silver change log live (``batch_id=M`` holds Silver up to batch M)."""
+    return f"{log_path.rstrip('/')}_compacted"
+
+
+def _silver_parts(spark: SparkSession, log_path: str, before_batch: int | None = None) -> list[DataFrame]:
+    """The newest complete compacted version plus the log batches after it (and before ``before_batch``).
+
+    Each part has the Silver columns, ``timestamp_unix`` and ``event_week``.
+    """
+    parts: list[DataFrame] = []
+    covered = -1
+    base = read_batches(spark, compacted_path(log_path))
+    if base is not None:
+        versions = base if before_batch is None else base.where(F.col("batch_id") < F.lit(before_batch))
+        done = [r[0] for r in versions.select("batch_id").distinct().collect()]
+        complete = [m for m in sorted(done, reverse=True) if is_complete(spark, compacted_path(log_path), m)]
+        if complete:
+            covered = complete[0]
+            parts.append(base.where(F.col("batch_id") == F.lit(covered)).drop("batch_id"))
     log = read_batches(spark, log_path)
-    if log is None:
+    if log is not None:
+        recent = log.where(F.col("batch_id") > F.lit(covered))
+        if before_batch is not None:
+            recent = recent.where(F.col("batch_id") < F.lit(before_batch))
+        parts.append(recent.drop("batch_id"))
+    return parts
+
+
+def read_silver_log(spark: SparkSession, log_path: str, with_keys: bool = False) -> DataFrame:
+    """The current Silver table of a change log: fraud-priority dedup over the
+    newest compacted version and the batches logged after it.
+
+    ``with_keys`` adds each row's ``timestamp_unix`` and ``event_week``.
+    """
+    extra = ("timestamp_unix", "event_week") if with_keys else ()
+    parts = _silver_parts(spark, log_path)
+    if not parts:
         from ledgerlake.schema import SILVER_SCHEMA
 
-        return spark.createDataFrame([], SILVER_SCHEMA)
-    return priority_dedup(log.drop("batch_id", "event_week"))
+        empty = spark.createDataFrame([], SILVER_SCHEMA)
+        return empty.select("*", *[F.lit(None).cast("bigint").alias(c) for c in extra])
+    rows = reduce(DataFrame.unionByName, parts)
+    return first_per_key(rows, _KEY, priority_order()).select(*SILVER_COLUMNS, *extra)
 
 
-def read_silver_log_with_keys(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current Silver rows of a change log with each row's ``timestamp_unix`` key part."""
-    log = read_batches(spark, log_path).drop("batch_id", "event_week")
-    return first_per_key(log, _KEY, priority_order()).select(*SILVER_COLUMNS, "timestamp_unix")
+def compact_silver_log(spark: SparkSession, log_path: str, upto_batch: int) -> bool:
+    """Fold the change log up to ``upto_batch`` into a compacted version (once per batch id).
+
+    Later reads and key lookups start from this version and only the batches
+    logged after it, so their cost stops growing with the number of batches.
+    """
+    parts = _silver_parts(spark, log_path, before_batch=upto_batch + 1)
+    if not parts:
+        return False
+    rows = reduce(DataFrame.unionByName, parts)
+    current = first_per_key(rows, _KEY, priority_order()).select(*SILVER_COLUMNS, "timestamp_unix", "event_week")
+    return write_batch_once(current, compacted_path(log_path), upto_batch, partition_by=("event_week",))
 
 
 def write_candidates(candidates: DataFrame, batch_id: int, log_path: str) -> bool:
@@ -114,14 +158,17 @@ def winner_changes(candidates: DataFrame, batch_id: int, log_path: str) -> tuple
     Returns (added, replaced).
     """
     spark = candidates.sparkSession
-    log = read_batches(spark, log_path)
+    parts = _silver_parts(spark, log_path, before_batch=batch_id)
     fresh = candidates.withColumn("is_new", F.lit(True))
-    if log is None:
+    if not parts:
         return fresh.drop("is_new"), candidates.limit(0)
     weeks = candidates.select("event_week").distinct()
-    touched = log.where(F.col("batch_id") < F.lit(batch_id)).join(weeks, "event_week", "left_semi")
     keys = candidates.select(*_KEY)
-    touched = touched.join(keys, _null_safe_keys(touched, keys), "left_semi").drop("batch_id")
+    # The week filter is applied to each stored part on its own, so Spark
+    # prunes every part's week partitions before anything is read.
+    pruned = [part.join(weeks, "event_week", "left_semi") for part in parts]
+    touched = reduce(DataFrame.unionByName, pruned)
+    touched = touched.join(keys, _null_safe_keys(touched, keys), "left_semi")
     earlier = first_per_key(touched, _KEY, priority_order()).withColumn("is_new", F.lit(False))
     both = earlier.unionByName(fresh)
     winners = first_per_key(both, _KEY, [*priority_order(), F.col("is_new").asc()])
@@ -192,14 +239,23 @@ def region_risk_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def _maybe_compact(spark: SparkSession, log_path: str, batch_id: int, compact_every: int) -> None:
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_silver_log(spark, log_path, batch_id)
+
+
 def incremental_bronze_ingest(
-    stream: DataFrame, paths: StreamPaths, trigger_once: bool = True
+    stream: DataFrame, paths: StreamPaths, trigger_once: bool = True, compact_every: int = 0
 ) -> StreamingQuery:
-    """Ingest a raw-record stream into Silver batch by batch (table ``silver_log``)."""
+    """Ingest a raw-record stream into Silver batch by batch (table ``silver_log``).
+
+    With ``compact_every`` > 0 the log is compacted after every that many batches.
+    """
     log = paths.table("silver_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, batch_id, log)
+        _maybe_compact(batch.sparkSession, log, batch_id, compact_every)
 
     return _start(stream, paths, handle, trigger_once)
 
@@ -240,7 +296,7 @@ def update_latest_sales(
         )
         merged = kept.unionByName(fresh)
         if not retracted.isEmpty():
-            silver_sales = valid_sales(read_silver_log_with_keys(spark, log_path)).select(*_LATEST_COLUMNS)
+            silver_sales = valid_sales(read_silver_log(spark, log_path, with_keys=True)).select(*_LATEST_COLUMNS)
             redo = silver_sales.join(
                 retracted, silver_sales["receiving_address"].eqNullSafe(retracted["receiving_address"]), "left_semi"
             )
@@ -256,6 +312,7 @@ def streaming_gold(
     trigger_once: bool = True,
     k: int = 3,
     reports: tuple[str, ...] = GOLD_REPORTS,
+    compact_every: int = 0,
 ) -> StreamingQuery:
     """Keep Silver and both Gold reports current as raw records stream in.
 
@@ -285,6 +342,7 @@ def streaming_gold(
             replaced.unpersist()
         finally:
             candidates.unpersist()
+        _maybe_compact(batch.sparkSession, log, batch_id, compact_every)
 
     return _start(stream, paths, handle, trigger_once)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from ledgerlake.operators.dedup import priority_dedup
 from ledgerlake.operators.flagging import flag_transactions
 from ledgerlake.operators.gold import risk_by_region, top_receivers
@@ -33,7 +35,7 @@ BATCHES = [
 ]
 
 
-def _apply_batches(spark, root):
+def _apply_batches(spark, root, compact: bool = False):
     log, totals, latest = (os.path.join(root, n) for n in ("log", "totals", "latest"))
     state = None
     for batch_id, rows in enumerate(BATCHES):
@@ -43,12 +45,15 @@ def _apply_batches(spark, root):
         jobs.update_region_totals(added, replaced, batch_id, totals)
         jobs.write_candidates(candidates, batch_id, log)
         state = jobs.update_latest_sales(added, replaced, batch_id, latest, log)
+        if compact:
+            assert jobs.compact_silver_log(spark, log, batch_id)
     return log, totals, state
 
 
-def test_incremental_gold_equals_a_one_shot_rebuild(spark):
+@pytest.mark.parametrize("compact", [False, True])
+def test_incremental_gold_equals_a_one_shot_rebuild(spark, compact):
     root = tempfile.mkdtemp()
-    log, totals, latest = _apply_batches(spark, root)
+    log, totals, latest = _apply_batches(spark, root, compact)
     everything = priority_dedup(flag_transactions(raw_frame(spark, BATCHES[0] + BATCHES[1])))
     assert normalized(jobs.read_silver_log(spark, log).collect()) == normalized(everything.collect())
     want_risk = [(r.location_region, r.avg_risk_score) for r in risk_by_region(everything).collect()]
