@@ -20,7 +20,7 @@ from ledgerlake.operators.gold import risk_by_region, top_receivers
 from ledgerlake.operators.quality import MIN_CONFORMITY, quality_report, with_gate
 from ledgerlake.operators.upsert import silver_upsert
 from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA
-from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_records
+from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_records, raw_line_count
 from ledgerlake.sources.tables import overwrite_json, overwrite_parquet, read_json, read_parquet
 
 
@@ -181,3 +181,24 @@ def upsert_silver(silver: DataFrame, new_flagged: DataFrame, output_path: str) -
     """
     overwrite_parquet(silver_upsert(silver, new_flagged), output_path)
     return read_parquet(silver.sparkSession, output_path)
+
+
+def report_from_objects(
+    objects: DataFrame,
+    staging_path: str,
+    silver_path: str,
+    report_path: str,
+    member: str = DEFAULT_MEMBER,
+    threshold: float = MIN_CONFORMITY,
+) -> DataFrame:
+    """Ingest landed objects into Silver, then report and gate with raw rows
+    counted as physical data lines of the objects read.
+
+    Counting lines rather than parsed records is how a landed file is
+    audited: blank lines and quoted line breaks count, so they show up as
+    removed duplicates. Archives lacking ``member`` are skipped, both in the
+    ingest and in the line count.
+    """
+    result = bronze_objects_to_silver(objects, staging_path, silver_path, member)
+    lines = raw_line_count(objects, member).agg(F.sum("lines").alias("lines")).first()["lines"] or 0
+    return report_and_gate(result.ingest.silver, int(lines), report_path, threshold)

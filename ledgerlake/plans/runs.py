@@ -242,6 +242,13 @@ def bronze_object_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.bronze_object_validation(bronze_objects(spark, tables_dir))
 
 
+def report_from_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "report_from_objects")
+    return jobs.report_from_objects(
+        bronze_objects(spark, tables_dir), f"{out}/raw", f"{out}/silver", f"{out}/report"
+    )
+
+
 def bronze_objects_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "bronze_objects_to_silver")
     result = jobs.bronze_objects_to_silver(bronze_objects(spark, tables_dir), f"{out}/raw", f"{out}/silver")

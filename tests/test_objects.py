@@ -164,3 +164,13 @@ def test_objects_read_from_storage_scan_like_a_table_of_objects(spark, sf001):
     from_files = bronze.bronze_records(objs).records.drop("path")
     from_table = bronze.bronze_records(runs.bronze_objects(spark, sf001)).records.drop("path")
     assert normalized(from_files.collect()) == normalized(from_table.collect())
+
+
+def test_report_from_objects_counts_physical_lines(spark, tables_root):
+    tables = os.path.join(tables_root, "sf0.1")
+    report = runs.report_from_objects(spark, tables).first()
+    lines = sum(r.lines or 0 for r in runs.raw_line_count(spark, tables).collect())
+    silver_rows = runs.bronze_objects_to_silver(spark, tables).count()
+    assert (report.raw_rows, report.clean_rows) == (lines, silver_rows)
+    assert report.duplicates_removed == lines - silver_rows
+    assert report.passed is True and report.band == "ok"
