@@ -78,12 +78,13 @@ def bronze_to_silver(raw: DataFrame, silver_path: str) -> IngestResult:
     )
 
 
-def save_report(report: DataFrame, report_path: str) -> DataFrame:
-    """Save a one-row report as one JSON object (NULLs kept, UTC generation time).
+def save_report(report: DataFrame, report_path: str, generated_at: str | None = None) -> DataFrame:
+    """Save a one-row report as one JSON object (NULLs kept) with its generation time.
 
-    Returns the report read back from the saved file, without ``generated_at``.
+    ``generated_at`` defaults to the current UTC time in ISO format. Returns the
+    report read back from the saved file, without ``generated_at``.
     """
-    stamp = datetime.now(timezone.utc).isoformat()
+    stamp = generated_at or datetime.now(timezone.utc).isoformat()
     overwrite_json(report.withColumn("generated_at", F.lit(stamp)), report_path)
     saved = read_json(report.sparkSession, report_path, REPORT_SCHEMA)
     return saved.select(*REPORT_COLUMNS, "passed")
@@ -94,13 +95,14 @@ def report_and_gate(
     raw_rows: int | None,
     report_path: str,
     threshold: float = MIN_CONFORMITY,
+    generated_at: str | None = None,
 ) -> DataFrame:
     """Measure Silver, save the report, then pass or raise :class:`QualityGateError`.
 
     The report is saved before the gate decides, so a failed run still leaves it.
     """
     report = with_gate(quality_report(silver, raw_rows, threshold), threshold)
-    saved = save_report(report, report_path)
+    saved = save_report(report, report_path, generated_at)
     verdict = saved.select("passed", "conformity_overall").first()
     if verdict is None or not verdict["passed"]:
         conformity = None if verdict is None else verdict["conformity_overall"]

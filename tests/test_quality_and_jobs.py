@@ -99,3 +99,12 @@ def test_passing_run_writes_four_outputs(spark, sf001):
     assert report.problem_rows <= report.errors_amount + report.errors_risk_score + report.errors_region
     assert spark.read.parquet(paths.risk_by_region).count() > 0
     assert spark.read.parquet(paths.top_receivers).count() == 3
+
+
+def test_report_keeps_a_given_generation_time(spark):
+    out = os.path.join(tempfile.mkdtemp(), "report")
+    silver = spark.createDataFrame([(False, False, False)], "dq_flag_amount boolean, dq_flag_risk_score boolean, dq_flag_region boolean")
+    jobs.report_and_gate(silver, 1, out, generated_at="2024-01-01T00:00:00+00:00")
+    files = [f for f in os.listdir(out) if f.endswith(".json")]
+    saved = json.loads(open(os.path.join(out, files[0])).read())
+    assert saved["generated_at"] == "2024-01-01T00:00:00+00:00" and saved["passed"] is True
