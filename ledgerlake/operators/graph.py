@@ -38,6 +38,14 @@ def _cut(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+# Edges per partition of the graph tables; the partition count follows the data.
+EDGES_PER_PARTITION = 2_000_000
+
+
+def _partitions_for(edges: DataFrame) -> int:
+    return max(1, -(-edges.count() // EDGES_PER_PARTITION))
+
+
 def undirected_edges(silver: DataFrame) -> DataFrame:
     """Distinct undirected edges (src, dst) in both directions; self-loops kept once."""
     pairs = _both_addresses(silver).select(
@@ -55,7 +63,13 @@ def address_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
     long chains to logarithmically many rounds. Stops when no label changes.
     """
     edges = _cut(undirected_edges(silver))
-    labels = _cut(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
+    parts = _partitions_for(edges)
+    # Edges and labels are hash-partitioned on the join key with the same
+    # count, so each round's edge join reuses the stored edge layout.
+    edges = _cut(edges.repartition(parts, "src"))
+    labels = _cut(
+        edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).repartition(parts, "node")
+    )
     for _ in range(max_rounds):
         via_edges = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
@@ -76,7 +90,7 @@ def address_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
                 F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
             )
         )
-        nxt = _cut(jumped)
+        nxt = _cut(jumped.repartition(parts, "node"))
         step.unpersist()
         done = nxt.where(F.col("label") < F.col("old")).isEmpty()
         labels = nxt.drop("old")
@@ -153,17 +167,20 @@ def receiver_pagerank(
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_weight = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = _cut(weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
+    parts = _partitions_for(edges)
+    edges = _cut(edges.repartition(parts, "src"))
     nodes = _cut(
         pairs.select(F.col("sending_address").alias("node"))
         .unionByName(pairs.select(F.col("receiving_address").alias("node")))
         .distinct()
         .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("sends")), "node", "left")
         .select("node", F.coalesce("sends", F.lit(False)).alias("sends"))
+        .repartition(parts, "node")
     )
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(None).cast("double").alias("score"))
-    ranks = _cut(nodes.select("node", "sends", F.lit(1.0 / n).alias("score")))
+    ranks = _cut(nodes.select("node", "sends", F.lit(1.0 / n).alias("score")).repartition(parts, "node"))
     dangling = ranks.where(~F.col("sends")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         incoming = (
@@ -178,7 +195,7 @@ def receiver_pagerank(
                 "sends",
                 (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
                 F.col("score").alias("previous"),
-            )
+            ).repartition(parts, "node")
         )
         # One pass gives both the convergence test and the next round's dangling mass.
         stats = nxt.agg(
