@@ -29,11 +29,28 @@ def is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
     return _exists(spark, f"{batch_folder(root, batch_id)}/_SUCCESS")
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write ``df`` as batch ``batch_id`` of the table at ``root``; False when already written."""
+# Rows per written file for per-batch outputs sized from a cached batch.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_batch_once(
+    df: DataFrame,
+    root: str,
+    batch_id: int,
+    partition_by: tuple[str, ...] = (),
+    size_by_count: bool = False,
+) -> bool:
+    """Write ``df`` as batch ``batch_id`` of the table at ``root``; False when already written.
+
+    With ``size_by_count`` (for a cached ``df``, where a count is cheap) the
+    output is merged into one task per ``ROWS_PER_FILE`` rows, so a small
+    batch does not leave one file per shuffle partition.
+    """
     folder = batch_folder(root, batch_id)
     if _exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return False
+    if size_by_count:
+        df = df.coalesce(max(1, -(-df.count() // ROWS_PER_FILE)))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

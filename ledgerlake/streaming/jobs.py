@@ -134,13 +134,20 @@ def compact_silver_log(spark: SparkSession, log_path: str, upto_batch: int) -> b
 
 
 def write_candidates(candidates: DataFrame, batch_id: int, log_path: str) -> bool:
-    """Store one batch's candidates in the Silver change log (once per batch id)."""
-    return write_batch_once(candidates, log_path, batch_id, partition_by=("event_week",))
+    """Store one batch's candidates in the Silver change log (once per batch id).
+
+    ``candidates`` should be cached: the write sizes its files by row count.
+    """
+    return write_batch_once(candidates, log_path, batch_id, partition_by=("event_week",), size_by_count=True)
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, log_path: str) -> bool:
     """Apply one micro-batch of raw records to the Silver change log (once per batch id)."""
-    return write_candidates(silver_candidates(batch), batch_id, log_path)
+    candidates = silver_candidates(batch).cache()
+    try:
+        return write_candidates(candidates, batch_id, log_path)
+    finally:
+        candidates.unpersist()
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame) -> F.Column:
@@ -301,8 +308,11 @@ def update_latest_sales(
                 retracted, silver_sales["receiving_address"].eqNullSafe(retracted["receiving_address"]), "left_semi"
             )
             merged = merged.unionByName(redo)
-    latest = first_per_key(merged, ["receiving_address"], _latest_order())
-    write_batch_once(latest, latest_path, batch_id)
+    latest = first_per_key(merged, ["receiving_address"], _latest_order()).cache()
+    try:
+        write_batch_once(latest, latest_path, batch_id, size_by_count=True)
+    finally:
+        latest.unpersist()
     return _latest_before(spark, latest_path, batch_id + 1)
 
 
@@ -336,7 +346,7 @@ def streaming_gold(
             if "top_receivers" in reports:
                 latest = update_latest_sales(added, replaced, batch_id, paths.table("latest_sales"), log)
                 top = latest.orderBy(F.col("amount").desc_nulls_last(), F.col("receiving_address").asc_nulls_last())
-                write_batch_once(top.limit(k).select("receiving_address", "amount", "timestamp"),
+                write_batch_once(top.limit(k).select("receiving_address", "amount", "timestamp").coalesce(1),
                                  paths.table("top_receivers"), batch_id)
             added.unpersist()
             replaced.unpersist()
@@ -460,7 +470,7 @@ def streaming_late_row_quarantine(
         checked = late_rows(batch, F.lit(prior).cast("timestamp"), late_after_seconds).cache()
         try:
             late = checked.where("is_late").select(*RAW_FIELDS, "source_file", "received_at", F.col("lag_seconds").cast("bigint"))
-            write_batch_once(late, paths.table("quarantine"), batch_id)
+            write_batch_once(late, paths.table("quarantine"), batch_id, size_by_count=True)
             upsert_batch(checked.where(~F.col("is_late")), batch_id, paths.table("silver_log"))
             newest = checked.agg(F.max("event_time").alias("m")).first()["m"]
             top = max([t for t in (prior, newest) if t is not None], default=None)
@@ -493,6 +503,9 @@ def streaming_hourly_volume(
             F.coalesce(F.sum(F.when(valid_amount(), F.col("amount"))), F.lit(0.0)).alias("valid_amount"),
         )
         .select(F.col("w.start").alias("hour"), "rows", "valid_rows", "valid_amount")
+        # The closed hours of a batch are few: one small shuffle to a single
+        # writer keeps the state store's tasks parallel and the sink's files few.
+        .repartition(1)
     )
     writer = (
         hourly.writeStream.outputMode("append")
@@ -539,7 +552,7 @@ def streaming_quality_gate(
             if verdict.first()["passed"]:
                 upsert_batch(batch, batch_id, paths.table("silver_log"))
             else:
-                write_batch_once(batch, paths.table("rejected"), batch_id)
+                write_batch_once(batch, paths.table("rejected"), batch_id, size_by_count=True)
             write_batch_once(verdict.drop("batch_id"), paths.table("batch_verdicts"), batch_id)
         finally:
             batch.unpersist()
