@@ -133,21 +133,19 @@ def compact_silver_log(spark: SparkSession, log_path: str, upto_batch: int) -> b
     return write_batch_once(current, compacted_path(log_path), upto_batch, partition_by=("event_week",))
 
 
-def write_candidates(candidates: DataFrame, batch_id: int, log_path: str) -> bool:
+def write_candidates(candidates: DataFrame, batch_id: int, log_path: str, cached: bool = True) -> bool:
     """Store one batch's candidates in the Silver change log (once per batch id).
 
-    ``candidates`` should be cached: the write sizes its files by row count.
+    Cached candidates keep every shuffle partition of the plan that made them,
+    so their files are sized by row count; uncached ones are left to adaptive
+    execution, which merges small partitions before the write.
     """
-    return write_batch_once(candidates, log_path, batch_id, partition_by=("event_week",), size_by_count=True)
+    return write_batch_once(candidates, log_path, batch_id, partition_by=("event_week",), size_by_count=cached)
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, log_path: str) -> bool:
     """Apply one micro-batch of raw records to the Silver change log (once per batch id)."""
-    candidates = silver_candidates(batch).cache()
-    try:
-        return write_candidates(candidates, batch_id, log_path)
-    finally:
-        candidates.unpersist()
+    return write_candidates(silver_candidates(batch), batch_id, log_path, cached=False)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame) -> F.Column:
