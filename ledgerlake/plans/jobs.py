@@ -114,7 +114,7 @@ def publish_risk_by_region(silver: DataFrame, gold_path: str) -> DataFrame:
     """Replace the Gold risk-by-region table; return its rows, highest first."""
     overwrite_parquet(risk_by_region(silver), gold_path)
     stored = read_parquet(silver.sparkSession, gold_path)
-    # Stored file order is not a contract: sort again after reading.
+    # Files keep no row order: sort again after reading.
     return stored.orderBy(F.col("avg_risk_score").desc_nulls_last(), F.col("location_region").asc_nulls_last())
 
 

@@ -21,7 +21,7 @@ def raw_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-# Ten records that exercise NULL flags, non-sentinel junk, fraud priority and
+# Ten made-up records that exercise NULL flags, non-sentinel junk, fraud priority and
 # fractional or unreadable event times.
 EDGE_ROWS = [
     dict(timestamp="100", sending_address="s1", receiving_address="r1", amount="900",

@@ -11,7 +11,8 @@ from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, se
 from ledgerlake.schema import FLAGGED_SCHEMA
 from rows import EDGE_ROWS, raw_frame
 
-REFERENCE_ROWS = [
+# Four made-up records: one clean, one per flag, one scam.
+SAMPLE_ROWS = [
     dict(timestamp="1609459200", sending_address="0xA1", receiving_address="0xB1", amount="100.0",
          transaction_type="sale", location_region="North America", risk_score="30.0"),
     dict(timestamp="1609459200", sending_address="0xA2", receiving_address="0xB2", amount="none",
@@ -24,7 +25,7 @@ REFERENCE_ROWS = [
 
 
 def test_flags_mark_exactly_the_sentinel_rows(spark):
-    out = flag_transactions(raw_frame(spark, REFERENCE_ROWS)).orderBy("sending_address").collect()
+    out = flag_transactions(raw_frame(spark, SAMPLE_ROWS)).orderBy("sending_address").collect()
     assert [r.dq_flag_amount for r in out] == [False, True, False, False]
     assert [r.dq_flag_region for r in out] == [False, True, False, False]
     assert [r.dq_flag_risk_score for r in out] == [False, False, True, False]
@@ -34,7 +35,7 @@ def test_flags_mark_exactly_the_sentinel_rows(spark):
 
 
 def test_schema_is_the_seventeen_typed_columns(spark):
-    df = flag_transactions(raw_frame(spark, REFERENCE_ROWS))
+    df = flag_transactions(raw_frame(spark, SAMPLE_ROWS))
     assert [(f.name, f.dataType) for f in df.schema.fields] == [
         (f.name, f.dataType) for f in FLAGGED_SCHEMA.fields
     ]
@@ -75,7 +76,7 @@ def test_epoch_milliseconds_give_null_timestamp_but_keep_seconds(spark):
 
 
 def test_fields_bind_by_name_and_extras_are_dropped(spark):
-    raw = raw_frame(spark, REFERENCE_ROWS)
+    raw = raw_frame(spark, SAMPLE_ROWS)
     shuffled = raw.select(*reversed(raw.columns), F.lit("x").alias("channel"))
     a = flag_transactions(select_raw_fields(raw)).collect()
     b = flag_transactions(select_raw_fields(shuffled)).collect()

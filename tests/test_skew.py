@@ -14,6 +14,7 @@ from rows import raw_frame
 
 
 def _skewed_rows(n: int = 6000, seed: int = 3) -> list[dict]:
+    # Made-up records: a third share one key, two thirds one receiving wallet.
     rng = random.Random(seed)
     rows = []
     for i in range(n):

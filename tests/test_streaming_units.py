@@ -14,6 +14,7 @@ from ledgerlake.streaming import jobs
 from oracle import normalized
 from rows import raw_frame
 
+# Two made-up micro-batches of raw records.
 BATCHES = [
     [
         dict(timestamp="100", sending_address="s1", receiving_address="A", amount="10", transaction_type="sale",
