@@ -454,8 +454,9 @@ def streaming_late_row_quarantine(
     """Divert records more than a day behind the stream's event time to ``quarantine``;
     pass on-time records to the Silver change log ``silver_log``.
 
-    The largest event time seen so far is stored per batch (``event_horizon``),
-    so a replayed batch reads exactly the horizon it saw the first time.
+    The largest event time seen so far is stored per batch as epoch seconds
+    (``event_horizon``), so a replayed batch reads exactly the horizon it saw
+    the first time, whatever the time zone of the process running it.
     """
     horizon_root = paths.table("event_horizon")
 
@@ -464,15 +465,16 @@ def streaming_late_row_quarantine(
         history = read_batches(spark, horizon_root)
         prior = None
         if history is not None:
-            prior = history.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
-        checked = late_rows(batch, F.lit(prior).cast("timestamp"), late_after_seconds).cache()
+            prior = history.where(F.col("batch_id") < batch_id).agg(F.max("max_event_seconds")).first()[0]
+        prior_event = F.timestamp_seconds(F.lit(prior).cast("bigint"))
+        checked = late_rows(batch, prior_event, late_after_seconds).cache()
         try:
             late = checked.where("is_late").select(*RAW_FIELDS, "source_file", "received_at", F.col("lag_seconds").cast("bigint"))
             write_batch_once(late, paths.table("quarantine"), batch_id, size_by_count=True)
             upsert_batch(checked.where(~F.col("is_late")), batch_id, paths.table("silver_log"))
-            newest = checked.agg(F.max("event_time").alias("m")).first()["m"]
+            newest = checked.agg(F.max(F.unix_seconds("event_time")).alias("m")).first()["m"]
             top = max([t for t in (prior, newest) if t is not None], default=None)
-            write_batch_once(spark.createDataFrame([(top,)], "max_event timestamp"), horizon_root, batch_id)
+            write_batch_once(spark.createDataFrame([(top,)], "max_event_seconds bigint"), horizon_root, batch_id)
         finally:
             checked.unpersist()
 
