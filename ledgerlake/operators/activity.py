@@ -6,7 +6,7 @@ so an address holding a tenth of all rows still ships one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.predicates import is_fraud, round_half_up, unix_day, unix_hour, valid_amount
@@ -200,12 +200,12 @@ GROUP BY 1, 2
 def anomaly_type_crosstab(silver: DataFrame) -> DataFrame:
     """Rows per anomaly label and transaction type, and their share of all rows.
 
-    The total comes from a window over the aggregated cells, whose number is
-    bounded by the distinct label and type values, not by the table size.
+    The total is one global count (a scalar), so no step gathers the cells
+    into a single task.
     """
+    total = silver.count()
     cells = silver.groupBy("anomaly", "transaction_type").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return cells.withColumn("share", round_half_up(F.col("rows") / total, 6))
+    return cells.withColumn("share", round_half_up(F.col("rows") / F.lit(float(total) if total else None), 6))
 
 
 ANOMALY_TYPE_CROSSTAB_SQL = """

@@ -88,10 +88,12 @@ def _silver_parts(spark: SparkSession, log_path: str, before_batch: int | None =
     base = read_batches(spark, compacted_path(log_path))
     if base is not None:
         versions = base if before_batch is None else base.where(F.col("batch_id") < F.lit(before_batch))
-        done = [r[0] for r in versions.select("batch_id").distinct().collect()]
-        complete = [m for m in sorted(done, reverse=True) if is_complete(spark, compacted_path(log_path), m)]
-        if complete:
-            covered = complete[0]
+        newest = versions.agg(F.max("batch_id")).first()[0]
+        # Walk down from the newest version to the newest one written completely.
+        while newest is not None and not is_complete(spark, compacted_path(log_path), newest):
+            newest = versions.where(F.col("batch_id") < F.lit(newest)).agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            covered = newest
             parts.append(base.where(F.col("batch_id") == F.lit(covered)).drop("batch_id"))
     log = read_batches(spark, log_path)
     if log is not None:
