@@ -193,3 +193,24 @@ SELECT source_file, count(*)::BIGINT AS records,
 FROM txn_raw
 GROUP BY source_file
 """
+
+
+def flag_combinations(silver: DataFrame) -> DataFrame:
+    """Silver rows per combination of the three flags (true, false or NULL each), with their share.
+
+    Shows how rule violations overlap: problem rows are the rows of every
+    combination with at least one true flag.
+    """
+    total = silver.count()
+    cells = silver.groupBy(*FLAGS).agg(F.count(F.lit(1)).alias("rows"))
+    share = round_half_up(F.col("rows") / F.lit(float(total) if total else None), 6)
+    return cells.withColumn("share", share).withColumn("problem", any_flag())
+
+
+FLAG_COMBINATIONS_SQL = """
+SELECT dq_flag_amount, dq_flag_risk_score, dq_flag_region, count(*)::BIGINT AS rows,
+       round(CAST(count(*) / (SELECT count(*) FROM silver_txn) AS DECIMAL(38, 12)), 6)::DOUBLE AS share,
+       coalesce(dq_flag_amount, false) OR coalesce(dq_flag_risk_score, false)
+         OR coalesce(dq_flag_region, false) AS problem
+FROM silver_txn GROUP BY 1, 2, 3
+"""

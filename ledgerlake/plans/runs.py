@@ -134,6 +134,10 @@ def daily_conformity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.daily_conformity(silver_table(spark, tables_dir))
 
 
+def flag_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.flag_combinations(silver_table(spark, tables_dir))
+
+
 def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_by_source_file(raw_table(spark, tables_dir))
 

@@ -108,3 +108,14 @@ def test_report_keeps_a_given_generation_time(spark):
     files = [f for f in os.listdir(out) if f.endswith(".json")]
     saved = json.loads(open(os.path.join(out, files[0])).read())
     assert saved["generated_at"] == "2024-01-01T00:00:00+00:00" and saved["passed"] is True
+
+
+def test_flag_combinations_add_up_to_the_report(spark, sf001):
+    from ledgerlake.operators.quality import flag_combinations
+
+    silver = spark.read.parquet(f"{sf001}/silver_txn.parquet")
+    cells = flag_combinations(silver).collect()
+    report = quality_report(silver).first()
+    assert sum(c.rows for c in cells) == report.clean_rows
+    assert sum(c.rows for c in cells if c.problem) == report.problem_rows
+    assert sum(c.rows for c in cells if c.dq_flag_amount) == report.errors_amount
