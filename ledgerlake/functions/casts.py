@@ -3,8 +3,10 @@
 Raw fields arrive as text. Typing must never fail the job: unreadable text
 becomes NULL. Whole-number fields accept a decimal fraction and truncate it
 toward zero ('3.7' -> 3, '-3.7' -> -3, '.5' -> 0), the rule of Spark's
-non-ANSI cast; ``try_cast`` alone would return NULL for them. Surrounding
-white space is ignored.
+non-ANSI cast; ``try_cast`` alone would return NULL for them. Only ASCII
+digits count. Surrounding white space is ignored: for whole numbers the
+characters U+0000..U+0020 and U+007F (space, tab, line breaks and other
+control characters, as Spark's own cast trims them); for decimals U+0000..U+0020.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, integer digits, optional fraction, white space around.
-_WHOLE_TEXT = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
+# Optional sign, ASCII digits, optional fraction, white space around; \z is the
+# very end of the text (Java's $ would also accept a trailing line terminator).
+_WHOLE_TEXT = r"^[\x00-\x20\x7f]*([+-]?)([0-9]*)(\.[0-9]*)?[\x00-\x20\x7f]*\z"
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
 MIN_EPOCH_SECONDS = -62135596800

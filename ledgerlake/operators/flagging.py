@@ -99,10 +99,11 @@ def parse_epoch_text(raw: DataFrame) -> DataFrame:
 
 
 # DuckDB statements that restate the typing rules, used as independent checks.
-# A whole-number text: optional sign, digits, optional fraction, spaces around.
-_WHOLE_SQL = r"'^\s*([+-]?)(\d*)(\.\d*)?\s*$'"
-# A decimal or scientific number, or NaN / Infinity, spaces around.
-_DOUBLE_SQL = r"'^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$'"
+# A whole-number text: optional sign, ASCII digits, optional fraction, white space around.
+_WHOLE_SQL = r"'^[\x00-\x20\x7f]*([+-]?)([0-9]*)(\.[0-9]*)?[\x00-\x20\x7f]*$'"
+# A decimal or scientific number, or NaN / Infinity, white space around.
+_DOUBLE_SQL = r"'^[\x00-\x20]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)[\x00-\x20]*$'"
+_EDGE_SPACE_SQL = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
 
 
 def whole_number_sql(col: str, type_name: str) -> str:
@@ -117,7 +118,8 @@ def whole_number_sql(col: str, type_name: str) -> str:
 
 def double_number_sql(col: str) -> str:
     """DuckDB text -> DOUBLE for decimal, scientific, NaN or Infinity text, else NULL."""
-    return f"CASE WHEN regexp_matches({col}, {_DOUBLE_SQL}) THEN TRY_CAST(trim({col}) AS DOUBLE) END"
+    stripped = f"regexp_replace({col}, {_EDGE_SPACE_SQL}, '', 'g')"
+    return f"CASE WHEN regexp_matches({col}, {_DOUBLE_SQL}) THEN TRY_CAST({stripped} AS DOUBLE) END"
 
 
 FLAGGED_SELECT_SQL = f"""

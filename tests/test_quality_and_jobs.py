@@ -119,3 +119,13 @@ def test_flag_combinations_add_up_to_the_report(spark, sf001):
     assert sum(c.rows for c in cells) == report.clean_rows
     assert sum(c.rows for c in cells if c.problem) == report.problem_rows
     assert sum(c.rows for c in cells if c.dq_flag_amount) == report.errors_amount
+
+
+def test_gate_at_99_percent_fails_on_real_data_and_publishes_nothing(spark, sf001):
+    base = tempfile.mkdtemp()
+    paths = jobs.RunPaths(*(os.path.join(base, p) for p in ("silver", "report", "risk", "top")))
+    with pytest.raises(jobs.QualityGateError) as failure:
+        jobs.gated_run(spark.read.parquet(f"{sf001}/txn_raw.parquet"), paths, threshold=99.0)
+    assert 95.0 <= failure.value.conformity < 99.0
+    assert os.path.exists(paths.silver) and os.path.exists(paths.report)
+    assert not os.path.exists(paths.risk_by_region) and not os.path.exists(paths.top_receivers)
