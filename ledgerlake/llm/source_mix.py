@@ -144,6 +144,16 @@ def mix_sources(
     )
 
 
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of the mix: each document as often as ``copies`` says, none for 0.
+
+    Rows that share a doc_id, null included, are taken equally often.
+    """
+    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
+    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of all documents, half as large again as the corpus, takes from each."""
     return mix_sources(spark.read.parquet(f"{tables}/documents.parquet")).select(

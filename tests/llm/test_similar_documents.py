@@ -3,24 +3,12 @@
 import random
 import re
 
+from graph_groups import roots
+
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.similar_documents import link_similar
 
 
-def roots(nodes, links):
-    root = {n: n for n in nodes}
-
-    def find(n):
-        while root[n] != n:
-            n = root[n]
-        return n
-
-    for a, b in links:
-        a, b = sorted((find(a), find(b)))
-        root[b] = a
-    return {n: find(n) for n in nodes}
-
-
 def shingles(text, size=5):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
