@@ -4,8 +4,8 @@ A document is the set of its shingles, runs of ``words`` consecutive words. Two
 documents are linked if the Jaccard similarity of their sets reaches
 ``percent``. In one order of all shingles, rare ones first, linked documents
 share a shingle among the first few of each set: only these prefixes are
-joined. Set sizes, the places of the shared shingle and the spread of the other
-shingles over the order then exclude most pairs, and what is left is compared
+joined. Set sizes, the places of the shared shingle and a lower bound on how many
+shingles only one of the two has then exclude most pairs, and what is left is compared
 in full, once per pair.
 
 Equal documents count as one. In a large group of near copies most pairs need
@@ -30,8 +30,9 @@ from ledgerlake.plans.workspace import new_run_dir
 #: Size of the table of shingle frequencies; a fixed size, whatever the corpus.
 COUNTERS = 1 << 20
 _COUNTER_ROWS = 256
-#: Sections of the order over which a set's spread is described.
-SECTIONS = 32
+#: Sections that a set's shingles fall into, a multiple of 64. For each it is
+#: noted whether their number is odd.
+SECTIONS = 512
 _CLASS_BITS = np.uint64(58)
 
 
@@ -77,28 +78,29 @@ def shingle_rarity(docs: DataFrame, words: int) -> np.ndarray:
     return np.frombuffer(found, np.uint8) if found else np.zeros(COUNTERS, np.uint8)
 
 
-_PREFIX = "doc_id long, n int, whole long, other long, sections array<int>, prefix binary"
+_PREFIX = "doc_id long, n int, whole long, other long, odd array<long>, prefix binary"
 
 
 def _prefixes(rarity: np.ndarray, words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets, whole, other = shingle_sets(batch.column("text"), words)
-            sizes, sections, parts = [], np.zeros((len(sets), SECTIONS), np.int32), []
+            sizes, odd, parts = [], np.zeros((len(sets), SECTIONS), np.uint8), []
             for i, keys in enumerate(sets):
                 classes = rarity[(keys % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
                 ordered = np.sort((classes << _CLASS_BITS) | (keys >> np.uint64(6)))
-                sections[i] = np.bincount((ordered % np.uint64(SECTIONS)).astype(np.int64), minlength=SECTIONS)
+                odd[i] = np.bincount((ordered % np.uint64(SECTIONS)).astype(np.int64), minlength=SECTIONS) & 1
                 sizes.append(len(keys))
                 parts.append(ordered[: len(keys) + (percent * len(keys) // -100) + 1] if len(keys) else ordered)
             ends = np.cumsum([0] + [len(p) for p in parts])
+            marks = np.packbits(odd.ravel()).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(whole.view(np.int64)), pa.array(other.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SECTIONS), pa.array(sections.ravel())),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SECTIONS // 64)), pa.array(marks)),
                     binary_rows(np.concatenate(parts), ends),
                 ],
-                ["doc_id", "n", "whole", "other", "sections", "prefix"],
+                ["doc_id", "n", "whole", "other", "odd", "prefix"],
             )
 
     return prefixes
@@ -135,6 +137,14 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * overlap >= percent * (n + m))
 
 
+def _near(a: str, b: str, n: str, m: str, percent: int) -> Column:
+    """Suffix filter: a section that is odd in one set only holds a shingle that the other
+    lacks, and there are too many of these for the similarity."""
+    apart = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SECTIONS // 64))
+    total = F.col(n) + F.col(m)
+    return (100 + percent) * (total - apart) >= 2 * percent * total
+
+
 def _verify(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a"), "text_b"):
@@ -179,13 +189,12 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     )
     involved = rows.select("doc_id").distinct()
     texts = written(docs.join(involved, "doc_id", "left_semi"), "texts")
-    spread = sets.select("doc_id", "n", "sections").join(involved, "doc_id", "left_semi")
+    spread = sets.select("doc_id", "n", "odd").join(involved, "doc_id", "left_semi")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """Suffix filter, then the comparison in full."""
         side = lambda frame, s: frame.select(*(F.col(c).alias(s if c == "doc_id" else f"{c}_{s}") for c in frame.columns))
-        apart = F.aggregate(F.zip_with("sections_a", "sections_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
-        near = (100 + percent) * (F.col("n_a") + F.col("n_b") - apart) >= 2 * percent * (F.col("n_a") + F.col("n_b"))
+        near = _near("odd_a", "odd_b", "n_a", "n_b", percent)
         left = written(pairs.join(side(spread, "a"), "a").join(side(spread, "b"), "b").filter(near).select("a", "b").distinct(), f"{name}-pairs")
         both = left.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
         return written(both.mapInArrow(_verify(words, percent), "a long, b long"), name)
@@ -207,12 +216,12 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     main = named.groupBy("shingle").agg(
         F.max(F.struct("size", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members")
     ).filter("members > 2 and low <> high").select("shingle", F.col("main.group").alias("main"))
-    open_rows = written(named.join(main, "shingle"), "open")
-    member = F.struct("doc_id", "n", "place", "group", "main")
+    open_rows = written(named.join(main, "shingle").join(spread.select("doc_id", "odd").distinct(), "doc_id"), "open")
+    member = F.struct("doc_id", "n", "place", "group", "main", "odd")
     x = open_rows.filter(F.col("group") != F.col("main")).select("shingle", member.alias("x"))
     y = open_rows.select("shingle", member.alias("y"))
     across = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    second = x.join(y, (x.shingle == y.shingle) & across & _may_link("x", "y", percent)).select(*ordered)
+    second = x.join(y, (x.shingle == y.shingle) & across & _may_link("x", "y", percent) & _near("x.odd", "y.odd", "x.n", "y.n", percent)).select(*ordered)
     rest = links(second.distinct().join(first, ["a", "b"], "left_anti"), "other-links")
 
     groups = connected_components(copies.unionByName(found).unionByName(rest))
