@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # very end of the text (Java's $ would also accept a trailing line terminator).
 _WHOLE_TEXT = r"^[\x00-\x20\x7f]*([+-]?)([0-9]*)(\.[0-9]*)?[\x00-\x20\x7f]*\z"
 
+# What a plain cast takes for a number although it is Java notation only.
+_JAVA_NUMBER = r"0[xX]|[0-9.][dDfF][\x00-\x20]*\z"
+
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
@@ -45,8 +48,13 @@ def lenient_int(text: Column | str) -> Column:
 
 
 def lenient_double(text: Column | str) -> Column:
-    """Text -> DOUBLE; decimal or scientific notation, NaN and Infinity kept, else NULL."""
-    return (F.col(text) if isinstance(text, str) else text).try_cast("double")
+    """Text -> DOUBLE; decimal or scientific notation, NaN and Infinity kept, else NULL.
+
+    Hexadecimal text and numbers with a type letter ('12d'), which the cast
+    alone would read, are NULL.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(~text.rlike(_JAVA_NUMBER), text.try_cast("double"))
 
 
 def sentinel_double(text: Column | str, sentinel: str) -> Column:

@@ -6,6 +6,8 @@ aggregates merge across tasks (HyperLogLog++ registers, quantile summaries).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,18 +87,21 @@ APPROX_HEAVY_RECEIVERS_SQL = approx_heavy_receivers_sql()
 
 
 def sampled_conformity_estimate(
-    raw: DataFrame, fraction: float = 0.01, seed: int = 7, max_attempts: int = 20
+    raw: DataFrame, fraction: float = 0.01, seed: int = 7
 ) -> DataFrame:
     """Raw overall conformity estimated from a Bernoulli sample of records.
 
     Each record enters the sample independently with probability ``fraction``;
-    an empty sample is drawn again with the next seed. The estimate is within
+    an empty sample is drawn again with the next seed, and only an empty table is
+    an error. The estimate is within
     3 standard errors, 100 * 3 * sqrt(p (1 - p) / n), of the exact figure with
     probability about 99.7 percent. The sample is aggregated where it lies;
     only its two counts reach the driver.
     """
     problem = any_flag_raw()
-    for attempt in range(max_attempts):
+    if fraction <= 0 or raw.isEmpty():
+        raise ValueError("there is no record to sample")
+    for attempt in count():
         sample = raw.sample(withReplacement=False, fraction=fraction, seed=seed + attempt)
         stats = sample.agg(
             F.count(F.lit(1)).alias("sample_rows"),
@@ -105,8 +110,6 @@ def sampled_conformity_estimate(
         row = stats.first()
         if row["sample_rows"] > 0:
             break
-    else:
-        raise ValueError("no record was sampled; raise the fraction")
     n = F.lit(row["sample_rows"]).cast("bigint")
     p = F.lit(row["problem_rows"] / row["sample_rows"])
     return raw.sparkSession.range(1).select(

@@ -54,7 +54,7 @@ def undirected_edges(silver: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def address_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
+def address_components(silver: DataFrame) -> DataFrame:
     """Connected clusters of the undirected sender-receiver graph.
 
     Each address is labelled with the smallest address (byte order) it is
@@ -70,7 +70,7 @@ def address_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = _cut(
         edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).repartition(parts, "node")
     )
-    for _ in range(max_rounds):
+    while True:
         via_edges = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -96,8 +96,6 @@ def address_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = nxt.drop("old")
         if done:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("component_size"))
     return labels.select(F.col("node").alias("address"), F.col("label").alias("component")).join(
         sizes, "component"
@@ -206,4 +204,6 @@ def receiver_pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] * n < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by more than {tolerance} after {max_rounds} rounds")
     return ranks.select(F.col("node").alias("address"), "score")

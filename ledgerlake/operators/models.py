@@ -105,24 +105,26 @@ def roc_auc(scored: DataFrame, score: str, label: str) -> float:
 
 
 def anomaly_label_classifier(silver: DataFrame, seed: int = 7, holdout: float = 0.2) -> DataFrame:
-    """Predicted anomaly label for every row with a known label, from its other columns.
+    """Predicted anomaly label for every row, labelled or not, from its other columns.
 
     A multinomial logistic regression on the transaction's amount, risk
     score, behaviour, type, region, pattern and age group, trained on a
-    random ``1 - holdout`` share of labelled rows; every row is scored, and
-    ``held_out`` marks the rows the model never saw (for honest accuracy).
+    random ``1 - holdout`` share of the rows with a known label; every row is
+    scored, and ``held_out`` marks the labelled rows the model never saw (for
+    honest accuracy). Only labels that occur in training are predicted.
     Output: key, anomaly, predicted_anomaly, confidence, held_out.
     """
     labels = ("low_risk", "moderate_risk", "high_risk")
-    labelled = silver.where(F.col("anomaly").isin(*labels))
     categorical = ("transaction_type", "location_region", "purchase_pattern", "age_group")
-    df, cats, nums = _prepare(labelled, categorical, NUMERIC_FEATURES)
-    df = df.withColumn("held_out", F.rand(seed) < F.lit(holdout))
+    df, cats, nums = _prepare(silver, categorical, NUMERIC_FEATURES)
+    known = F.coalesce(F.col("anomaly").isin(*labels), F.lit(False))
+    df = df.withColumn("known", known).withColumn("held_out", F.col("known") & (F.rand(seed) < F.lit(holdout)))
     indexer = StringIndexer(inputCol="anomaly", outputCol="label", stringOrderType="alphabetAsc")
-    df = indexer.fit(df).transform(df)
+    training = df.where(F.col("known") & ~F.col("held_out"))
+    index = indexer.fit(training)
     model = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=100, regParam=0.001)
-    fitted = _feature_pipeline(cats, nums, model).fit(df.where(~F.col("held_out")))
-    names = F.array(*[F.lit(x) for x in sorted(labels)])
+    fitted = _feature_pipeline(cats, nums, model).fit(index.transform(training))
+    names = F.array(*[F.lit(x) for x in index.labels])
     scored = fitted.transform(df)
     return scored.select(
         *KEY_COLUMNS,
@@ -146,8 +148,9 @@ def amount_outlier_scores(silver: DataFrame, threshold: float = 3.5, accuracy: i
     median absolute deviation of the group's valid amounts (approximate
     quantiles with rank error 1/accuracy, merged across tasks). Groups are
     summarised first and joined back, so a busy sender is one row of the
-    summary, not one task holding all its rows. NULL score when the group
-    has no spread. ``is_outlier``: |score| above ``threshold``.
+    summary, not one task holding all its rows. A group without spread is
+    measured by the median and deviation of its transaction type; if that has no
+    spread either, the score is 0 at the median and infinite elsewhere. ``is_outlier``: |score| above ``threshold``.
     """
     from ledgerlake.functions.predicates import valid_amount
 
@@ -166,8 +169,20 @@ def amount_outlier_scores(silver: DataFrame, threshold: float = 3.5, accuracy: i
     mads = with_median.groupBy(*group).agg(
         F.percentile_approx(F.abs(F.col("amount") - F.col("median_amount")), 0.5, accuracy).alias("mad")
     )
-    scored = attach(with_median, mads)
-    z = F.when(F.col("mad") > 0, F.lit(0.6745) * (F.col("amount") - F.col("median_amount")) / F.col("mad"))
+    kind = F.col("transaction_type").alias("kind")
+    by_type = valid.groupBy(kind).agg(F.percentile_approx("amount", 0.5, accuracy).alias("type_median"))
+    same_type = F.col("transaction_type").eqNullSafe(F.col("kind"))
+    off_type = valid.join(by_type, same_type).groupBy("kind", "type_median").agg(
+        F.percentile_approx(F.abs(F.col("amount") - F.col("type_median")), 0.5, accuracy).alias("type_mad")
+    )
+    scored = attach(with_median, mads).join(off_type, same_type)
+    off = F.col("amount") - F.col("type_median")
+    z = (
+        F.when(F.col("mad") > 0, F.lit(0.6745) * (F.col("amount") - F.col("median_amount")) / F.col("mad"))
+        .when(F.col("type_mad") > 0, F.lit(0.6745) * off / F.col("type_mad"))
+        .when(off == 0, F.lit(0.0))
+        .otherwise(F.signum(off) * F.lit(float("inf")))
+    )
     return scored.select(
         *KEY_COLUMNS,
         "transaction_type",

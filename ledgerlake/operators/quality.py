@@ -53,11 +53,7 @@ def error_aggregates(flags: Sequence[str] = FLAGS) -> list[Column]:
     ]
 
 
-def quality_report(
-    silver: DataFrame,
-    raw_rows: int | None = None,
-    threshold: float = MIN_CONFORMITY,
-) -> DataFrame:
+def quality_report(silver: DataFrame, raw_rows: int | None = None) -> DataFrame:
     """Measure a Silver table (one row).
 
     ``raw_rows`` is the record count before de-duplication; by default the
@@ -75,7 +71,7 @@ def quality_report(
         F.col("problem_rows"),
         *[conformity(F.col(e), F.col("clean_rows")).alias(c) for e, c in zip(_ERROR_NAMES, _CONFORMITY_NAMES)],
         conformity(F.col("problem_rows"), F.col("clean_rows")).alias("conformity_overall"),
-    ).withColumn("band", band(F.col("conformity_overall"), ok=threshold))
+    ).withColumn("band", band(F.col("conformity_overall")))
 
 
 QUALITY_REPORT_SQL = """

@@ -8,6 +8,7 @@ tasks or stages are retried after an executor is lost.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -20,9 +21,11 @@ from ledgerlake.operators.gold import risk_by_region, top_receivers
 from ledgerlake.operators.quality import MIN_CONFORMITY, quality_report, with_gate
 from ledgerlake.operators.upsert import silver_upsert
 from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA
-from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_records, raw_line_count
+from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_object_validation, bronze_records, raw_line_count
 from ledgerlake.sources.tables import overwrite_json, overwrite_parquet, read_json, read_parquet
 
+_LOG = logging.getLogger(__name__)
+
 
 class EmptyInputError(ValueError):
     """The raw input holds no records; nothing was written."""
@@ -101,7 +104,7 @@ def report_and_gate(
 
     The report is saved before the gate decides, so a failed run still leaves it.
     """
-    report = with_gate(quality_report(silver, raw_rows, threshold), threshold)
+    report = with_gate(quality_report(silver, raw_rows), threshold)
     saved = save_report(report, report_path, generated_at)
     verdict = saved.select("passed", "conformity_overall").first()
     if verdict is None or not verdict["passed"]:
@@ -165,9 +168,18 @@ def bronze_objects_to_silver(
     (so the Python parse is not repeated by the count and the write, and a
     lost executor re-reads Parquet instead of re-parsing); that table then
     goes through :func:`bronze_to_silver`. Archives lacking ``member`` are
-    skipped and reported; no records at all raises :class:`EmptyInputError`.
+    skipped and logged by name. An object with records but without one of the
+    raw fields is an error that names it, and no records at all raises
+    :class:`EmptyInputError`; both before anything is written.
     """
+    broken = bronze_object_validation(objects, member).where("records > 0 and size(missing_columns) > 0")
+    if names := [r.path for r in broken.select("path").toLocalIterator()]:
+        raise ValueError(f"objects without all raw fields: {', '.join(names)}")
     scanned = bronze_records(objects, member)
+    if scanned.records.isEmpty():
+        raise EmptyInputError("the landed objects hold no records")
+    for row in scanned.skipped.toLocalIterator():
+        _LOG.warning("skipped %s: it has no member %s", row.path, member)
     overwrite_parquet(scanned.records, staging_path)
     ingest = bronze_to_silver(read_parquet(objects.sparkSession, staging_path), silver_path)
     return ObjectIngestResult(ingest=ingest, skipped_archives=scanned.skipped)

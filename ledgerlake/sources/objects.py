@@ -97,6 +97,7 @@ def _records(text: str) -> tuple[list[str], Iterator[list[str]]]:
 
     Quoted fields keep their commas and line breaks; CR LF ends a line like LF.
     """
+    csv.field_size_limit(max(len(text), 1 << 17))  # no field is too long
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None) or []
     return header, (rec for rec in reader if rec)

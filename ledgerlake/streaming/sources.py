@@ -28,5 +28,6 @@ def raw_record_stream(spark: SparkSession, landing_path: str, max_files_per_trig
         spark.readStream.schema(RAW_RECORD_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")  # Spark would pass over files a week older than the newest
         .parquet(landing_path)
     )

@@ -81,16 +81,16 @@ def test_dedup_is_idempotent_and_partition_independent(spark, sf001):
     assert normalized(timed.collect()) == normalized(again.where(F.col("timestamp").isNotNull()).collect())
 
 
-def test_latest_sale_is_not_the_largest(spark):
+def test_ranking_uses_each_receivers_newest_sale(spark):
+    # Sales shrink tenfold every hour; a later purchase must not count.
     rows = [
-        dict(timestamp="1704067200", sending_address="x", receiving_address="A", amount="9000", transaction_type="sale"),
-        dict(timestamp="1717200000", sending_address="x", receiving_address="A", amount="100", transaction_type="sale"),
-        dict(timestamp="1709251200", sending_address="x", receiving_address="B", amount="5000", transaction_type="sale"),
-        dict(timestamp="1720000000", sending_address="x", receiving_address="B", amount="99999", transaction_type="purchase"),
+        dict(timestamp=str(3600 * hour), sending_address=f"s{hour}", receiving_address=f"r{n}",
+             amount=str(n * 10 ** (4 - hour)), transaction_type="sale" if hour < 4 else "purchase")
+        for n in range(1, 6) for hour in range(5)
     ]
-    out = [(r.receiving_address, r.amount) for r in top_receivers(_silver(spark, rows)).collect()]
-    assert out == [("B", 5000.0), ("A", 100.0)]
-    assert latest_sale_per_receiver(_silver(spark, rows)).count() == 2
+    silver = _silver(spark, rows)
+    assert [(r.receiving_address, r.amount) for r in top_receivers(silver).collect()] == [("r5", 50.0), ("r4", 40.0), ("r3", 30.0)]
+    assert latest_sale_per_receiver(silver).count() == 5
 
 
 def test_flagged_sale_is_excluded_and_ties_break_by_address(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -11,31 +12,20 @@ from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, se
 from ledgerlake.schema import FLAGGED_SCHEMA
 from rows import EDGE_ROWS, raw_frame
 
-# Four made-up records: one clean, one per flag, one scam.
-SAMPLE_ROWS = [
-    dict(timestamp="1609459200", sending_address="0xA1", receiving_address="0xB1", amount="100.0",
-         transaction_type="sale", location_region="North America", risk_score="30.0"),
-    dict(timestamp="1609459200", sending_address="0xA2", receiving_address="0xB2", amount="none",
-         transaction_type="purchase", location_region="0", risk_score="45.0"),
-    dict(timestamp="1609459300", sending_address="0xA3", receiving_address="0xB3", amount="50.0",
-         transaction_type="transfer", location_region="Europe", risk_score="none"),
-    dict(timestamp="1609459400", sending_address="0xA4", receiving_address="0xB4", amount="200.0",
-         transaction_type="scam", location_region="Asia", risk_score="60.0"),
-]
-
-
-def test_flags_mark_exactly_the_sentinel_rows(spark):
-    out = flag_transactions(raw_frame(spark, SAMPLE_ROWS)).orderBy("sending_address").collect()
-    assert [r.dq_flag_amount for r in out] == [False, True, False, False]
-    assert [r.dq_flag_region for r in out] == [False, True, False, False]
-    assert [r.dq_flag_risk_score for r in out] == [False, False, True, False]
-    assert out[1].amount is None and out[0].amount == 100.0
-    assert out[0].timestamp == dt.datetime(2021, 1, 1, 0, 0, 0)
-    assert out[0].timestamp_unix == 1609459200
+
+def test_flags_follow_the_exact_sentinels(spark):
+    choices = list(product(("none", "None", "7.5"), ("0", "00", "Asia"), ("none", "12")))
+    rows = [dict(timestamp=str(i), amount=a, location_region=g, risk_score=r) for i, (a, g, r) in enumerate(choices)]
+    for out in flag_transactions(raw_frame(spark, rows)).collect():
+        amount, region, risk = choices[out.timestamp_unix]
+        flags = (out.dq_flag_amount, out.dq_flag_region, out.dq_flag_risk_score)
+        assert flags == (amount == "none", region == "0", risk == "none")
+        assert out.amount == (7.5 if amount == "7.5" else None)
+        assert out.timestamp == dt.datetime(1970, 1, 1) + dt.timedelta(seconds=out.timestamp_unix)
 
 
 def test_schema_is_the_seventeen_typed_columns(spark):
-    df = flag_transactions(raw_frame(spark, SAMPLE_ROWS))
+    df = flag_transactions(raw_frame(spark, EDGE_ROWS))
     assert [(f.name, f.dataType) for f in df.schema.fields] == [
         (f.name, f.dataType) for f in FLAGGED_SCHEMA.fields
     ]
@@ -76,11 +66,11 @@ def test_epoch_milliseconds_give_null_timestamp_but_keep_seconds(spark):
 
 
 def test_fields_bind_by_name_and_extras_are_dropped(spark):
-    raw = raw_frame(spark, SAMPLE_ROWS)
+    raw = raw_frame(spark, EDGE_ROWS)
     shuffled = raw.select(*reversed(raw.columns), F.lit("x").alias("channel"))
     a = flag_transactions(select_raw_fields(raw)).collect()
     b = flag_transactions(select_raw_fields(shuffled)).collect()
-    assert sorted(a) == sorted(b)
+    assert sorted(a, key=str) == sorted(b, key=str)
 
 
 def test_raw_flag_counts_ignore_case_and_space_variants(spark):
@@ -93,3 +83,10 @@ def test_raw_flag_counts_ignore_case_and_space_variants(spark):
 def test_counts_are_zero_not_null_on_empty_input(spark):
     r = raw_flag_counts(raw_frame(spark, [])).first()
     assert (r.raw_rows, r.flagged_amount, r.flagged_risk_score, r.flagged_region) == (0, 0, 0, 0)
+
+
+def test_java_number_notation_is_not_a_number(spark):
+    texts = ["12d", "12.5F ", "0x1p3", "1e3", "-.5", "NaN", "Infinity", "inf", "12"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [str(r[0]) for r in frame.select(lenient_double("t")).collect()]
+    assert got == ["None", "None", "None", "1000.0", "-0.5", "nan", "inf", "inf", "12.0"]

@@ -136,3 +136,25 @@ def test_outlier_scores_match_brute_force_median_and_mad(spark, tables_root):
         values = sorted(groups[(r.sending_address, r.transaction_type)])
         assert r.group_rows == len(values)
         assert r.median_amount in values
+
+
+def test_outlier_scores_by_hand(spark):
+    rows = [("s1", "sale", a) for a in (10.0, 12.0, 14.0, 16.0, 100.0)] + [("s2", "sale", 30.0), ("s3", "gift", 5.0), ("s4", "gift", 5.0), ("s5", "gift", 9.0)]
+    full = [(i, s, "r", k, a, False) for i, (s, k, a) in enumerate(rows)]
+    schema = "id long, sending_address string, receiving_address string, transaction_type string, amount double, dq_flag_amount boolean"
+    silver = spark.createDataFrame(full, schema).withColumn("timestamp", F.timestamp_seconds("id"))
+    got = {(r.sending_address, r.amount): (round(r.robust_z, 3), r.is_outlier) for r in models.amount_outlier_scores(silver).collect()}
+    # s1: median 14, deviation 2. s2 has one sale: all sales have median 14 and deviation 4.
+    # Gifts: median 5, no spread.
+    assert got["s1", 100.0] == (round(0.6745 * 86 / 2, 3), True) and got["s1", 14.0] == (0.0, False)
+    assert got["s2", 30.0] == (round(0.6745 * 16 / 4, 3), False)
+    assert got["s3", 5.0] == (0.0, False) and got["s5", 9.0] == (float("inf"), True)
+
+
+def test_anomaly_labels_keep_their_names_when_one_is_absent(spark, tables_root):
+    silver = spark.read.parquet(os.path.join(tables_root, "sf0.01", "silver_txn.parquet"))
+    without = silver.where("anomaly is null or lower(anomaly) <> 'high_risk'")
+    predictions = models.anomaly_label_classifier(without)
+    assert predictions.count() == without.count()
+    assert predictions.where("predicted_anomaly = 'high_risk' or predicted_anomaly is null").count() == 0
+    assert models.holdout_accuracy(predictions) > 0.5

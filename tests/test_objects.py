@@ -174,3 +174,18 @@ def test_report_from_objects_counts_physical_lines(spark, tables_root):
     assert (report.raw_rows, report.clean_rows) == (lines, silver_rows)
     assert report.duplicates_removed == lines - silver_rows
     assert report.passed is True and report.band == "ok"
+
+
+def test_long_field_is_read_and_object_without_a_field_is_named(spark, tmp_path):
+    long_text = "x" * 200_000
+    data = (HEADER + "\n" + _line({"timestamp": "1", "purchase_pattern": long_text}) + "\n").encode()
+    good = ("a.csv", None, len(data), data)
+    row = bronze.csv_object_scan(spark.createDataFrame([good], OBJECT_SCHEMA)).first()
+    assert row.purchase_pattern == long_text
+    bad = ("short.csv", None, 20, b"timestamp,amount\n1,2\n")
+    both = spark.createDataFrame([good, bad], OBJECT_SCHEMA)
+    empty = spark.createDataFrame([("none.csv", None, 1, HEADER.encode())], OBJECT_SCHEMA)
+    for objects, error, text in ((both, ValueError, "short.csv"), (empty, jobs.EmptyInputError, "no records")):
+        with pytest.raises(error, match=text):
+            jobs.bronze_objects_to_silver(objects, f"{tmp_path}/staging", f"{tmp_path}/silver")
+    assert not os.listdir(tmp_path)

@@ -11,6 +11,7 @@ from ledgerlake.operators.dedup import priority_dedup
 from ledgerlake.operators.flagging import flag_transactions
 from ledgerlake.operators.gold import risk_by_region, top_receivers
 from ledgerlake.streaming import jobs
+from ledgerlake.streaming.sources import RAW_RECORD_SCHEMA, raw_record_stream
 from oracle import normalized
 from rows import raw_frame
 
@@ -73,3 +74,16 @@ def test_replayed_batch_changes_nothing(spark):
     again = jobs.silver_candidates(raw_frame(spark, BATCHES[1]))
     assert jobs.write_candidates(again, 1, log) is False
     assert normalized(jobs.read_silver_log(spark, log).collect()) == before
+
+
+def test_old_landing_files_are_read_too(spark, tmp_path):
+    for name, age_days in (("new", 0), ("old", 60)):
+        folder = tmp_path / "landing" / name
+        record = ("x",) * (len(RAW_RECORD_SCHEMA) - 1) + (None,)
+        spark.createDataFrame([record], RAW_RECORD_SCHEMA).coalesce(1).write.parquet(str(folder))
+        for path in folder.glob("*.parquet"):
+            os.utime(path, (path.stat().st_mtime - 86_400 * age_days,) * 2)
+        stream = raw_record_stream(spark, f"{tmp_path}/landing/*").select("amount")
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state")
+        writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 2
