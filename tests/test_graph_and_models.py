@@ -144,10 +144,11 @@ def test_outlier_scores_by_hand(spark):
     schema = "id long, sending_address string, receiving_address string, transaction_type string, amount double, dq_flag_amount boolean"
     silver = spark.createDataFrame(full, schema).withColumn("timestamp", F.timestamp_seconds("id"))
     got = {(r.sending_address, r.amount): (round(r.robust_z, 3), r.is_outlier) for r in models.amount_outlier_scores(silver).collect()}
-    # s1: median 14, deviation 2. s2 has one sale: all sales have median 14 and deviation 4.
+    # s1: median 14, deviation 2. s2 has one sale: all sales have deviations 0, 2, 2, 4, 16, 86 from
+    # their lower median 14, whose own lower median is 2.
     # Gifts: median 5, no spread.
     assert got["s1", 100.0] == (round(0.6745 * 86 / 2, 3), True) and got["s1", 14.0] == (0.0, False)
-    assert got["s2", 30.0] == (round(0.6745 * 16 / 4, 3), False)
+    assert got["s2", 30.0] == (round(0.6745 * 16 / 2, 3), True)
     assert got["s3", 5.0] == (0.0, False) and got["s5", 9.0] == (float("inf"), True)
 
 
