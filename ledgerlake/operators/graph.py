@@ -17,27 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.predicates import is_fraud
-from ledgerlake.plans.workspace import ensure_checkpoint_dir
+from ledgerlake.plans.workspace import cut_lineage
 
 
 def _both_addresses(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("sending_address").isNotNull() & F.col("receiving_address").isNotNull())
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
-
-    Persisting first lets the checkpoint write reuse the computed partitions
-    instead of running the plan a second time.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 # Edges per partition of the graph tables; the partition count follows the data.
 EDGES_PER_PARTITION = 2_000_000
 
@@ -62,12 +48,12 @@ def address_components(silver: DataFrame) -> DataFrame:
     pointer jumping (a label takes its own label's label), which shortens
     long chains to logarithmically many rounds. Stops when no label changes.
     """
-    edges = _cut(undirected_edges(silver))
+    edges = cut_lineage(undirected_edges(silver))
     parts = _partitions_for(edges)
     # Edges and labels are hash-partitioned on the join key with the same
     # count, so each round's edge join reuses the stored edge layout.
-    edges = _cut(edges.repartition(parts, "src"))
-    labels = _cut(
+    edges = cut_lineage(edges.repartition(parts, "src"))
+    labels = cut_lineage(
         edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).repartition(parts, "node")
     )
     while True:
@@ -90,7 +76,7 @@ def address_components(silver: DataFrame) -> DataFrame:
                 F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
             )
         )
-        nxt = _cut(jumped.repartition(parts, "node"))
+        nxt = cut_lineage(jumped.repartition(parts, "node"))
         step.unpersist()
         done = nxt.where(F.col("label") < F.col("old")).isEmpty()
         labels = nxt.drop("old")
@@ -109,7 +95,7 @@ def fraud_exposure_hops(silver: DataFrame, max_hops: int = 3) -> DataFrame:
     each round joins the newest frontier to the edges and keeps addresses not
     reached before, so every address gets its fewest hops.
     """
-    edges = _cut(
+    edges = cut_lineage(
         _both_addresses(silver)
         .select(F.col("sending_address").alias("src"), F.col("receiving_address").alias("dst"))
         .distinct()
@@ -117,7 +103,7 @@ def fraud_exposure_hops(silver: DataFrame, max_hops: int = 3) -> DataFrame:
     seeds = silver.where(is_fraud() & F.col("receiving_address").isNotNull()).select(
         F.col("receiving_address").alias("address")
     ).distinct()
-    reached = _cut(seeds.withColumn("hops", F.lit(0)))
+    reached = cut_lineage(seeds.withColumn("hops", F.lit(0)))
     frontier = reached.select("address")
     for hop in range(1, max_hops + 1):
         nxt = (
@@ -126,10 +112,10 @@ def fraud_exposure_hops(silver: DataFrame, max_hops: int = 3) -> DataFrame:
             .distinct()
             .join(reached, "address", "left_anti")
         )
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
-        reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
+        reached = cut_lineage(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
         frontier = nxt
     return reached.select("address", F.col("hops").cast("int"))
 
@@ -164,10 +150,10 @@ def receiver_pagerank(
         F.col("sending_address").alias("src"), F.col("receiving_address").alias("dst")
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_weight = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = _cut(weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
+    edges = cut_lineage(weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
     parts = _partitions_for(edges)
-    edges = _cut(edges.repartition(parts, "src"))
-    nodes = _cut(
+    edges = cut_lineage(edges.repartition(parts, "src"))
+    nodes = cut_lineage(
         pairs.select(F.col("sending_address").alias("node"))
         .unionByName(pairs.select(F.col("receiving_address").alias("node")))
         .distinct()
@@ -178,7 +164,7 @@ def receiver_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(None).cast("double").alias("score"))
-    ranks = _cut(nodes.select("node", "sends", F.lit(1.0 / n).alias("score")).repartition(parts, "node"))
+    ranks = cut_lineage(nodes.select("node", "sends", F.lit(1.0 / n).alias("score")).repartition(parts, "node"))
     dangling = ranks.where(~F.col("sends")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         incoming = (
@@ -187,7 +173,7 @@ def receiver_pagerank(
             .agg(F.sum(F.col("score") * F.col("share")).alias("incoming"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        nxt = _cut(
+        nxt = cut_lineage(
             ranks.join(incoming, "node", "left").select(
                 "node",
                 "sends",

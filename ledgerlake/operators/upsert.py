@@ -1,7 +1,7 @@
 """Merging newly landed records into an existing Silver table.
 
 Existing rows and new records are unioned and one row per key (sender,
-receiver, epoch second; NULLs equal) is kept by one rank:
+receiver, typed timestamp; NULLs equal) is kept by one rank:
 
     0  an existing scam or phishing row
     1  a new scam or phishing record (latest arrival first)
@@ -23,20 +23,18 @@ from ledgerlake.functions.predicates import is_fraud
 from ledgerlake.operators.dedup import TIE_BREAK_COLUMNS, first_per_key
 from ledgerlake.schema import KEY_ADDRESSES, SILVER_COLUMNS
 
-_KEY = [*KEY_ADDRESSES, "key_second"]
+_KEY = [*KEY_ADDRESSES, "timestamp"]
 
 
 def merge_candidates(silver: DataFrame, new_flagged: DataFrame) -> DataFrame:
-    """Existing Silver rows and new flagged records (with ``received_at``), keyed and ranked."""
+    """Existing Silver rows and new flagged records (with ``received_at``), ranked."""
     existing = silver.select(
         *SILVER_COLUMNS,
-        F.unix_seconds("timestamp").alias("key_second"),
         F.lit(False).alias("is_new"),
         F.lit(None).cast("timestamp").alias("received_at"),
     )
     incoming = new_flagged.select(
         *SILVER_COLUMNS,
-        F.col("timestamp_unix").alias("key_second"),
         F.lit(True).alias("is_new"),
         F.col("received_at"),
     )
@@ -103,10 +101,10 @@ def _upsert_sql() -> tuple[str, str]:
     candidates = f"""
 WITH new AS ({flagged}),
 cand AS (
-  SELECT {silver_cols}, epoch(timestamp)::BIGINT AS key_second, false AS is_new, NULL::TIMESTAMPTZ AS received_at
+  SELECT {silver_cols}, false AS is_new, NULL::TIMESTAMPTZ AS received_at
   FROM silver_txn
   UNION ALL
-  SELECT {cols}, timestamp_unix AS key_second, true AS is_new, received_at FROM new),
+  SELECT {cols}, true AS is_new, received_at FROM new),
 ranked AS (
   SELECT *, CASE WHEN coalesce(transaction_type IN ('scam', 'phishing'), false) AND NOT is_new THEN 0
                  WHEN coalesce(transaction_type IN ('scam', 'phishing'), false) THEN 1
@@ -114,7 +112,7 @@ ranked AS (
   FROM cand)"""
     merged = candidates + f"""
 SELECT {cols} FROM (
-  SELECT *, row_number() OVER (PARTITION BY sending_address, receiving_address, key_second
+  SELECT *, row_number() OVER (PARTITION BY sending_address, receiving_address, timestamp
                                ORDER BY merge_rank, received_at DESC NULLS LAST, {ties}) AS rn
   FROM ranked) AS t
 WHERE rn = 1
@@ -122,7 +120,7 @@ WHERE rn = 1
     summary = candidates + """,
 per_key AS (
   SELECT min(merge_rank) AS best, bool_or(NOT is_new) AS has_existing, count(*) FILTER (WHERE is_new) AS n_new
-  FROM ranked GROUP BY sending_address, receiving_address, key_second)
+  FROM ranked GROUP BY sending_address, receiving_address, timestamp)
 SELECT coalesce(sum(n_new), 0)::BIGINT AS new_records,
        count(*) FILTER (WHERE NOT has_existing)::BIGINT AS inserted,
        count(*) FILTER (WHERE has_existing AND best IN (1, 2))::BIGINT AS replaced,

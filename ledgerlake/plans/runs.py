@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import activity, approx, audit, flagging, gold, graph, models, quality, upsert
+from ledgerlake.operators import (
+    activity,
+    approx,
+    audit,
+    distributions,
+    flagging,
+    gold,
+    graph,
+    history,
+    models,
+    quality,
+    upsert,
+)
 from ledgerlake.operators.dedup import priority_dedup as _priority_dedup
 from ledgerlake.plans import jobs
 from ledgerlake.plans.workspace import new_run_dir
@@ -276,6 +288,25 @@ def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.upsert_change_summary(silver_table(spark, tables_dir), _new_records(spark, tables_dir))
 
 
+# The past of transactions and wallets, and shifts in values.
+
+
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.transaction_history(raw_table(spark, tables_dir))
+
+
+def prior_wallet_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.prior_wallet_activity(silver_table(spark, tables_dir))
+
+
+def risk_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.risk_threshold_curve(silver_table(spark, tables_dir))
+
+
+def load_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.load_drift_report(silver_table(spark, tables_dir), flag_transactions(spark, tables_dir))
+
+
 # The payment graph.
 
 

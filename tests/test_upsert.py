@@ -30,13 +30,8 @@ def test_merge_laws_and_rerun(spark, sf001):
     assert s.inserted + s.replaced + s.kept_existing == n_merged
     assert s.replaced + s.kept_existing == silver.count()
     assert s.new_records == runs.raw_table(spark, sf001).count()
-    # Silver keys rows by the seconds of their timestamp, so a row whose event
-    # time was unreadable or out of range (NULL timestamp) cannot be matched
-    # again on a rerun; every row with a timestamp must be unchanged.
     merged.cache()
-    again = silver_upsert(merged, new)
-    timed = F.col("timestamp").isNotNull()
-    assert normalized(again.where(timed).collect()) == normalized(merged.where(timed).collect())
+    assert normalized(silver_upsert(merged, new).collect()) == normalized(merged.collect())
     merged.unpersist()
 
 
