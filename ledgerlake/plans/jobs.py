@@ -19,13 +19,16 @@ from ledgerlake.operators.dedup import priority_dedup
 from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, select_raw_fields
 from ledgerlake.operators.gold import risk_by_region, top_receivers
 from ledgerlake.operators.quality import MIN_CONFORMITY, quality_report, with_gate
-from ledgerlake.operators.upsert import silver_upsert
-from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from ledgerlake.operators.upsert import silver_upsert, upsert_change_summary
+from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA, SILVER_COLUMNS
 from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_object_validation, bronze_records, raw_line_count
 from ledgerlake.sources.tables import overwrite_json, overwrite_parquet, read_json, read_parquet
 
 _LOG = logging.getLogger(__name__)
 
+# Event week of rows without a timestamp; no real week is that early.
+_NO_WEEK = -(2**31)
+
 
 class EmptyInputError(ValueError):
     """The raw input holds no records; nothing was written."""
@@ -185,16 +188,96 @@ def bronze_objects_to_silver(
     return ObjectIngestResult(ingest=ingest, skipped_archives=scanned.skipped)
 
 
-def upsert_silver(silver: DataFrame, new_flagged: DataFrame, output_path: str) -> DataFrame:
-    """Write the merge of ``new_flagged`` into ``silver`` as a new table version.
+def _by_week(silver: DataFrame) -> DataFrame:
+    """Silver rows with the week of their timestamp; rows without one share a week of their own."""
+    week = F.floor(F.unix_seconds("timestamp") / F.lit(7 * 86400)).cast("int")
+    return silver.select(*SILVER_COLUMNS, F.coalesce(week, F.lit(_NO_WEEK)).alias("event_week"))
+
+
+def _write_weeks(silver: DataFrame, silver_path: str, replace: str) -> None:
+    # Rebalancing gives a week few files, yet splits one that is large.
+    writer = silver.hint("rebalance", "event_week").write.mode("overwrite").partitionBy("event_week")
+    writer.option("partitionOverwriteMode", replace).parquet(silver_path)
+
+
+def store_silver_by_week(silver: DataFrame, silver_path: str) -> DataFrame:
+    """Replace the table at ``silver_path`` with ``silver``, one folder per event week."""
+    _write_weeks(_by_week(silver), silver_path, "static")
+    return read_parquet(silver.sparkSession, silver_path).select(*SILVER_COLUMNS)
+
+
+def _touched_weeks(silver_path: str, new_flagged: DataFrame) -> DataFrame:
+    """Stored Silver rows of the event weeks that new records fall into."""
+    weeks = _by_week(new_flagged).select("event_week").distinct()  # as many as the calendar has, at most
+    stored = read_parquet(new_flagged.sparkSession, silver_path)
+    return stored.join(F.broadcast(weeks), "event_week", "left_semi")
+
+
+def merge_into_silver(silver_path: str, new_flagged: DataFrame) -> DataFrame:
+    """Merge ``new_flagged`` (with ``received_at``) into the table at ``silver_path``, in place.
 
-    Spark cannot overwrite a Parquet table while reading it, so the merged
-    table is written to ``output_path`` (the next version of Silver) and read
-    back; readers switch to it once the write has succeeded, and the previous
-    version stays intact until its owner removes it.
+    The table is one that :func:`store_silver_by_week` wrote. A key's timestamp
+    fixes its week, so only the weeks of new records are read and replaced; the
+    files of all others stay. New files are complete before any old one goes,
+    but weeks are swapped one after another: keep readers away meanwhile.
+    Merging the same records again changes nothing.
     """
-    overwrite_parquet(silver_upsert(silver, new_flagged), output_path)
-    return read_parquet(silver.sparkSession, output_path)
+    merged = silver_upsert(_touched_weeks(silver_path, new_flagged), new_flagged)
+    _write_weeks(_by_week(merged), silver_path, "dynamic")
+    return read_parquet(new_flagged.sparkSession, silver_path).select(*SILVER_COLUMNS)
+
+
+def landing_update_run(
+    objects: DataFrame,
+    paths: RunPaths,
+    staging_path: str,
+    member: str = DEFAULT_MEMBER,
+    threshold: float = MIN_CONFORMITY,
+) -> DataFrame:
+    """Merge newly landed objects into Silver, report, gate, and publish Gold.
+
+    Invalid objects are logged with their fault and left out; if no other holds
+    a record, :class:`EmptyInputError` is raised before any write. A record's
+    arrival is its object's ``modified_at``. The report is saved before the gate
+    decides; a failed gate raises :class:`QualityGateError` and leaves both Gold
+    tables as they were. Returns one row: objects, rejected paths, records
+    read, keys inserted, and the merged table's measures.
+    """
+    spark = objects.sparkSession
+    checks = bronze_object_validation(objects, member)
+    bad = checks.where(~F.col("valid")).orderBy("path").collect()  # one short row per faulty object
+    for row in bad:
+        fault = (
+            f"it has no member {member}" if row.member_found is False
+            else f"it lacks {', '.join(row.missing_columns)}" if row.missing_columns
+            else "it has no records"
+        )
+        _LOG.warning("rejected %s: %s", row.path, fault)
+    rejected = spark.createDataFrame([(r.path,) for r in bad], "path string")
+    accepted = objects.join(rejected, "path", "left_anti")
+    records = bronze_records(accepted, member).records
+    if records.isEmpty():
+        raise EmptyInputError("no accepted object holds a record; Silver was not changed")
+    arrivals = accepted.select("path", F.col("modified_at").alias("received_at"))
+    overwrite_parquet(records.join(arrivals, "path"), staging_path)
+    landed = read_parquet(spark, staging_path)
+    new = flag_transactions(select_raw_fields(landed, keep=("received_at",)), keep=("received_at",))
+
+    changes = upsert_change_summary(_touched_weeks(paths.silver, new), new).first()
+    silver = merge_into_silver(paths.silver, new)
+    report = report_and_gate(silver, None, paths.report, threshold)
+    publish_risk_by_region(silver, paths.risk_by_region)
+    publish_top_receivers(silver, paths.top_receivers)
+    return report.select(
+        F.lit(objects.count()).cast("bigint").alias("objects"),
+        F.array(*[F.lit(r.path) for r in bad]).cast("array<string>").alias("rejected"),
+        F.lit(changes["new_records"]).cast("bigint").alias("raw_rows"),
+        F.lit(changes["inserted"]).cast("bigint").alias("inserted"),
+        "clean_rows",
+        "problem_rows",
+        "conformity_overall",
+        "passed",
+    )
 
 
 def report_from_objects(

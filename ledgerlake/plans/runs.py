@@ -281,7 +281,20 @@ def _new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "silver_upsert")
-    return jobs.upsert_silver(silver_table(spark, tables_dir), _new_records(spark, tables_dir), f"{out}/silver")
+    jobs.store_silver_by_week(silver_table(spark, tables_dir), f"{out}/silver")
+    return jobs.merge_into_silver(f"{out}/silver", _new_records(spark, tables_dir))
+
+
+def landing_update_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "landing_update_run")
+    paths = jobs.RunPaths(
+        silver=f"{out}/silver",
+        report=f"{out}/report",
+        risk_by_region=f"{out}/gold/risk_by_region",
+        top_receivers=f"{out}/gold/top_receivers",
+    )
+    jobs.store_silver_by_week(silver_table(spark, tables_dir), paths.silver)
+    return jobs.landing_update_run(bronze_objects(spark, tables_dir), paths, f"{out}/landed")
 
 
 def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
