@@ -487,24 +487,36 @@ def streaming_late_row_quarantine(
 
 
 def streaming_hourly_volume(
-    stream: DataFrame, paths: StreamPaths, trigger_once: bool = True, lateness: str = "1 day"
+    stream: DataFrame, paths: StreamPaths, trigger_once: bool = True, late_after_seconds: int = 86400
 ) -> StreamingQuery:
     """Records and valid amount per event hour, each hour emitted once it closes.
 
-    An hour closes when the stream's event-time watermark (latest event time
-    minus ``lateness``) passes its end; records for a closed hour are dropped
-    as too late. Output: ``hourly_volume`` appended with Spark's exactly-once file sink.
+    A record counts in its event hour (``rows``, ``valid_rows``, ``valid_amount``)
+    if it arrives within ``late_after_seconds``. Any other counts in the hour it
+    arrived in: as one of ``late_rows``, or of ``misdated_rows`` when its time is
+    unreadable or after its arrival. So no event time can move the watermark past
+    records still due, and with files in order of arrival none is dropped.
+    An hour closes when records are that much newer than its end. Output:
+    ``hourly_volume``, appended with Spark's exactly-once file sink.
     """
-    flagged = flag_transactions(select_raw_fields(stream)).where(F.col("timestamp").isNotNull())
+    flagged = flag_transactions(select_raw_fields(stream, keep=("received_at",)), keep=("received_at",))
+    age = F.unix_seconds("received_at") - F.unix_seconds("timestamp")
+    dated = F.coalesce(F.col("timestamp") <= F.col("received_at"), F.lit(False))
+    late = dated & (age > F.lit(late_after_seconds))
+    timely = dated & ~late
+    valid = timely & valid_amount()
     hourly = (
-        flagged.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 hour").alias("w"))
+        flagged.withColumn("clock", F.when(timely, F.col("timestamp")).otherwise(F.col("received_at")))
+        .withWatermark("clock", f"{late_after_seconds} seconds")
+        .groupBy(F.window("clock", "1 hour").alias("w"))
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(valid_amount()).alias("valid_rows"),
-            F.coalesce(F.sum(F.when(valid_amount(), F.col("amount"))), F.lit(0.0)).alias("valid_amount"),
+            F.count_if(timely).alias("rows"),
+            F.count_if(valid).alias("valid_rows"),
+            F.coalesce(F.sum(F.when(valid, F.col("amount"))), F.lit(0.0)).alias("valid_amount"),
+            F.count_if(late).alias("late_rows"),
+            F.count_if(~dated).alias("misdated_rows"),
         )
-        .select(F.col("w.start").alias("hour"), "rows", "valid_rows", "valid_amount")
+        .select(F.col("w.start").alias("hour"), "rows", "valid_rows", "valid_amount", "late_rows", "misdated_rows")
         # The closed hours of a batch are few: one small shuffle to a single
         # writer keeps the state store's tasks parallel and the sink's files few.
         .repartition(1)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import priority_dedup
 from ledgerlake.operators.flagging import flag_transactions
@@ -87,3 +90,25 @@ def test_old_landing_files_are_read_too(spark, tmp_path):
         writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state")
         writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
+def test_no_event_time_closes_hours_early(spark, tmp_path):
+    """A far-future time is counted where it arrived, and later hours stay open."""
+    landing, arrivals = f"{tmp_path}/landing", [(1, 0, 1), (1, 5, 200 * 365 * 24), (2, 1, 0), (2, 2, -30), (9, 0, 0), (20, 0, 0)]
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for n, (day, hour, ahead) in enumerate(arrivals):
+        at = start + dt.timedelta(days=day, hours=hour)
+        event = int(at.timestamp()) + 3600 * (ahead if n else -1)
+        rows = raw_frame(spark, [dict(timestamp=str(event), amount="2", transaction_type="sale")])
+        rows = rows.withColumn("source_file", F.lit("x")).withColumn("received_at", F.lit(at))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        newest = max(glob.glob(f"{landing}/*.parquet"), key=os.path.getmtime)
+        os.utime(newest, (at.timestamp(), at.timestamp()))
+    paths = jobs.StreamPaths(f"{tmp_path}/checkpoint", f"{tmp_path}/tables")
+    jobs.streaming_hourly_volume(raw_record_stream(spark, landing, 1), paths).awaitTermination()
+    hours = spark.read.parquet(paths.table("hourly_volume")).orderBy("hour")
+    since = (F.unix_seconds("hour") - int(start.timestamp())) / 3600
+    found = hours.select(since.cast("int"), "rows", "valid_amount", "late_rows", "misdated_rows").collect()
+    assert [tuple(r) for r in found] == [
+        (23, 1, 2.0, 0, 0), (29, 0, 0.0, 0, 1), (49, 1, 2.0, 0, 0), (50, 0, 0.0, 1, 0), (216, 1, 2.0, 0, 0),
+    ]
