@@ -6,13 +6,15 @@ joins and aggregations: a frontier or a per-node value is joined to the edge
 list on the node, then re-aggregated per node. Every round's per-node result
 is cut from its lineage with ``checkpoint()`` in the session's shared
 checkpoint folder, so plans stay short and a lost executor recomputes one
-round, not all of them. A hub address is handled by partial aggregation
-(per-node minima and sums are pre-combined in every map task) and by AQE's
-skew-join splitting on the edge side.
+round, not all of them. Values sent to a hub are pre-combined in every map
+task; the edges that leave a hub are spread over all tasks and meet its value
+by broadcast.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,39 @@ def _both_addresses(silver: DataFrame) -> DataFrame:
 EDGES_PER_PARTITION = 2_000_000
 
 
-def _partitions_for(edges: DataFrame) -> int:
-    return max(1, -(-edges.count() // EDGES_PER_PARTITION))
+class SpreadEdges(NamedTuple):
+    """Edges laid out for joins with per-node values on ``src``.
+
+    ``light`` edges are hash-partitioned by ``src`` into ``parts``. A node with
+    more than EDGES_PER_PARTITION edges is a hub: its edges are in ``heavy``,
+    spread by ``dst``. There are at most ``parts`` hubs, so their values can be
+    broadcast. ``heavy`` is None without hubs.
+    """
+
+    parts: int
+    light: DataFrame
+    heavy: DataFrame | None
+    hubs: DataFrame
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """Every edge with the columns that ``values`` holds for its ``src``."""
+        joined = self.light.join(values, "src")
+        if self.heavy is None:
+            return joined
+        of_hubs = values.join(F.broadcast(self.hubs), "src", "left_semi")
+        return joined.unionByName(self.heavy.join(F.broadcast(of_hubs), "src"))
+
+
+def spread_edges(edges: DataFrame) -> SpreadEdges:
+    """Lay out stored ``edges`` (src, dst, ...) so that no task holds all edges of a hub."""
+    parts = max(1, -(-edges.count() // EDGES_PER_PARTITION))
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    hubs = cut_lineage(degrees.where(F.col("degree") > EDGES_PER_PARTITION).select("src"))
+    if hubs.isEmpty():
+        return SpreadEdges(parts, cut_lineage(edges.repartition(parts, "src")), None, hubs)
+    light = edges.join(F.broadcast(hubs), "src", "left_anti").repartition(parts, "src")
+    heavy = edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts, "dst")
+    return SpreadEdges(parts, cut_lineage(light), cut_lineage(heavy), hubs)
 
 
 def undirected_edges(silver: DataFrame) -> DataFrame:
@@ -48,17 +81,17 @@ def address_components(silver: DataFrame) -> DataFrame:
     pointer jumping (a label takes its own label's label), which shortens
     long chains to logarithmically many rounds. Stops when no label changes.
     """
-    edges = cut_lineage(undirected_edges(silver))
-    parts = _partitions_for(edges)
-    # Edges and labels are hash-partitioned on the join key with the same
+    pairs = cut_lineage(undirected_edges(silver))
+    edges = spread_edges(pairs)
+    parts = edges.parts
+    # Light edges and labels are hash-partitioned on the join key with the same
     # count, so each round's edge join reuses the stored edge layout.
-    edges = cut_lineage(edges.repartition(parts, "src"))
     labels = cut_lineage(
-        edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).repartition(parts, "node")
+        pairs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).repartition(parts, "node")
     )
     while True:
         via_edges = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
+            edges.join(labels.withColumnRenamed("node", "src"))
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("neighbour_label"))
         )
@@ -150,9 +183,9 @@ def receiver_pagerank(
         F.col("sending_address").alias("src"), F.col("receiving_address").alias("dst")
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_weight = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = cut_lineage(weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    parts = _partitions_for(edges)
-    edges = cut_lineage(edges.repartition(parts, "src"))
+    shares = weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+    edges = spread_edges(cut_lineage(shares))
+    parts = edges.parts
     nodes = cut_lineage(
         pairs.select(F.col("sending_address").alias("node"))
         .unionByName(pairs.select(F.col("receiving_address").alias("node")))
@@ -168,7 +201,7 @@ def receiver_pagerank(
     dangling = ranks.where(~F.col("sends")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         incoming = (
-            edges.join(ranks.select(F.col("node").alias("src"), "score"), "src")
+            edges.join(ranks.select(F.col("node").alias("src"), "score"))
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("incoming"))
         )

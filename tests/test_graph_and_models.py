@@ -159,3 +159,16 @@ def test_anomaly_labels_keep_their_names_when_one_is_absent(spark, tables_root):
     assert predictions.count() == without.count()
     assert predictions.where("predicted_anomaly = 'high_risk' or predicted_anomaly is null").count() == 0
     assert models.holdout_accuracy(predictions) > 0.5
+
+
+def test_edges_of_a_hub_are_spread_over_tasks(spark, monkeypatch):
+    pairs = [("hub", f"n{i}") for i in range(150)] + [(f"n{i}", f"m{i}") for i in range(0, 150, 3)] + [("q", "r")]
+    silver = spark.createDataFrame(pairs, "sending_address string, receiving_address string")
+    scores = {r.address: r.score for r in graph.receiver_pagerank(silver).collect()}
+    monkeypatch.setattr(graph, "EDGES_PER_PARTITION", 60)
+    edges = graph.spread_edges(graph.undirected_edges(silver))
+    assert [r.src for r in edges.hubs.collect()] == ["hub"] and edges.light.where("src = 'hub'").isEmpty()
+    assert edges.heavy.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
+    got = sorted((r.address, r.component, r.component_size) for r in graph.address_components(silver).collect())
+    assert got == _components_brute_force(pairs)
+    assert {r.address: r.score for r in graph.receiver_pagerank(silver).collect()} == pytest.approx(scores)
