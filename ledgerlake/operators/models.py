@@ -4,7 +4,8 @@ The classifiers are Spark ML pipelines (feature assembly, one-hot encoding,
 logistic regression), so training is a distributed optimisation over all
 labelled rows and scoring is a per-row map with no shuffle. NULLs are
 handled, not dropped: numeric NULLs become 0 with a missing-value indicator,
-and NULL or unseen categories get their own one-hot slot.
+and categories have one slot per known value, one for any other text and one
+for NULL.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.schema import FRAUD_TYPES
+from ledgerlake.schema import FRAUD_TYPES, KNOWN_CATEGORIES
 
 KEY_COLUMNS = ("timestamp", "sending_address", "receiving_address")
-KNOWN_TYPES = ("sale", "purchase", "transfer", *FRAUD_TYPES)
+KNOWN_TYPES = KNOWN_CATEGORIES["transaction_type"]
 
 NUMERIC_FEATURES = ("amount", "risk_score", "login_frequency", "session_duration", "ip_prefix")
 CATEGORICAL_FEATURES = ("location_region", "purchase_pattern", "age_group", "anomaly")
@@ -61,7 +62,9 @@ def _feature_pipeline(categorical: Sequence[str], numeric: Sequence[str], model)
 def _prepare(silver: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
     df = silver
     for c in categorical:
-        df = df.withColumn(f"c_{c}", F.coalesce(F.col(c), F.lit("<null>")))
+        # Unknown texts share one slot, so the model's size does not grow with the data.
+        known = F.when(F.col(c).isin(*KNOWN_CATEGORIES[c]), F.col(c)).when(F.col(c).isNotNull(), F.lit("<other>"))
+        df = df.withColumn(f"c_{c}", F.coalesce(known, F.lit("<null>")))
     df, num_cols = _numeric_features(df, numeric)
     df, hour_cols = _hour_feature(df)
     return df, [f"c_{c}" for c in categorical] + hour_cols, num_cols

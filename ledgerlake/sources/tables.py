@@ -39,8 +39,3 @@ def overwrite_json(df: DataFrame, path: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """JSON lines with a declared schema (no inference pass)."""
     return spark.read.schema(schema).json(path)
-
-
-def table_input(spark: SparkSession, name: str) -> DataFrame:
-    """A registered table or temporary view, for jobs that run on a named relation."""
-    return spark.table(name)

@@ -172,3 +172,10 @@ def test_edges_of_a_hub_are_spread_over_tasks(spark, monkeypatch):
     got = sorted((r.address, r.component, r.component_size) for r in graph.address_components(silver).collect())
     assert got == _components_brute_force(pairs)
     assert {r.address: r.score for r in graph.receiver_pagerank(silver).collect()} == pytest.approx(scores)
+
+
+def test_model_size_does_not_grow_with_category_texts(spark, tables_root):
+    silver = spark.read.parquet(os.path.join(tables_root, "sf0.001", "silver_txn.parquet"))
+    many = silver.withColumn("purchase_pattern", F.concat_ws("-", "purchase_pattern", F.monotonically_increasing_id()))
+    sizes = [models.fit_fraud_classifier(df).stages[-1].numFeatures for df in (silver, many)]
+    assert sizes[1] <= sizes[0]
