@@ -20,17 +20,21 @@ def drop_site_lines(docs: DataFrame, host: str = "source", ratio: float = 0.01,
     """Every row, its text without lines that stand on more than ``ratio`` of the host's
     pages and on ``least_pages`` pages or more; ``dropped_lines`` counts them.
 
+    Copies of a page count as one page, or a text that a host holds often enough
+    would pass for boilerplate. Pages with the same set of lines are copies.
+
     Lines are compared without surrounding spaces; lines of spaces only always
     stay. A null host is a host of its own, a null text stays null, and a text
-    of nothing but dropped lines becomes empty. Repeated rows count as pages.
+    of nothing but dropped lines becomes empty.
     At most (lines per page / ratio) lines of a host can be dropped, so the
     lists joined back are short however large the host is.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "site-lines")
-    pages = docs.groupBy(F.col(host).alias("_host")).agg(F.count("*").alias("_pages"))
-    lines = F.array_distinct(F.transform(F.split("text", "\n", -1), _line_key))
+    lines = F.sort_array(F.array_distinct(F.transform(F.split("text", "\n", -1), _line_key)))
+    distinct = docs.select(F.col(host).alias("_host"), lines.alias("_lines")).distinct()
+    pages = distinct.groupBy("_host").agg(F.count("*").alias("_pages"))
     repeated = (
-        docs.select(F.col(host).alias("_host"), F.explode(lines).alias("_line"))
+        distinct.select("_host", F.explode("_lines").alias("_line"))
         .groupBy("_host", "_line")
         .agg(F.count("*").alias("_found"))
         .filter(F.col("_found") >= least_pages)
