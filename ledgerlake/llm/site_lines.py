@@ -16,12 +16,13 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def drop_site_lines(docs: DataFrame, host: str = "source", ratio: float = 0.01, least_pages: int = 5) -> DataFrame:
+def drop_site_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05, least_pages: int = 5) -> DataFrame:
     """Every row, its text without lines that stand on more than ``ratio`` of the host's
     pages and on ``least_pages`` pages or more; ``dropped_lines`` counts them.
 
     Copies of a page count as one page, or a text that a host holds often enough
-    would pass for boilerplate. Pages with the same set of lines are copies.
+    would pass for boilerplate. Pages with the same set of lines are copies. Near
+    copies count each, so ``ratio`` must exceed their share of the host's pages.
 
     Lines are compared without surrounding spaces; lines of spaces only always
     stay. A null host is a host of its own, a null text stays null, and a text

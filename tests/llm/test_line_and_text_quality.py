@@ -23,6 +23,23 @@ def test_lines_that_a_site_repeats_go(spark, make_docs):
     assert drop_site_lines(make_docs([])).count() == 0
 
 
+def test_copies_of_a_page_count_once(spark, make_docs):
+    text = "\n".join(f"sentence {i} of the copied page" for i in range(35))
+    rows = [(i, f"Menu\npage {i}") for i in range(20)] + [(100 + i, text) for i in range(30)]
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in drop_site_lines(make_docs(rows)).collect()}
+    assert all(found[100 + i] == (text, 0) for i in range(30))
+    assert found[3] == ("page 3", 1)
+
+
+def test_near_copies_keep_their_prose(spark, make_docs):
+    lines = [f"sentence {i} of the copied page" for i in range(35)]
+    rows = [(i, f"page {i}" + "\nMenu" * (i % 10 == 0)) for i in range(490)]
+    near = [(1000 + i, "\n".join([*lines[:i], f"edit {i}", *lines[i + 1 :]])) for i in range(10)]
+    found = {r.doc_id: r.text for r in drop_site_lines(make_docs(rows + near)).collect()}
+    assert all(found[i] == text for i, text in near)
+    assert found[20] == "page 20"
+
+
 def test_base_counts_match_plain_counting(spark, make_docs):
     pick = random.Random(1)
     texts = [None, "", "a b c a b c", "x\nx \nx\n\n\n", "#*$%&|<> é中", "the cat sat " * 30]
