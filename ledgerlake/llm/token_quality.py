@@ -4,7 +4,8 @@ Text like that a vocabulary was made for needs few tokens. Junk needs many, or
 falls back to single bytes, or repeats few tokens. Three measures show this:
 characters per token, the share of byte tokens, and the entropy of the text's
 tokens. Their usual ranges differ between languages and scripts, so each
-language's band is taken from all of its own documents.
+language's limits are taken from its own good texts: they are set where a
+stated share of those would be rejected.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,11 @@ _LETTERS = ~WHITE_SPACE & ((np.arange(256) & 0xC0) != 0x80)  # first bytes of ch
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_byte_tokens")
 _MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
+#: Labelled good texts from which a language's limits are taken; with fewer, all its texts stand in.
+LEAST_GOOD = 20
+#: A few rare characters are no sign of junk, even where good texts have none.
+BYTE_SHARE_ALLOWED = 0.0175
+
 
 class WordPieces(dict):
     """Piece ids of single words, as bytes."""
@@ -105,33 +112,52 @@ def measure_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(measure, schema)
 
 
-def judge_tokens(docs: DataFrame, model_path: str, width: float = 3.5) -> DataFrame:
+def _lower_limit(value: Column, share: float) -> Column:
+    """The value that ``share`` of the values lie below.
+
+    Too few values to hold such a share say little about the tail, so there the
+    limit is at most where a normal distribution has it.
+    """
+    found = F.percentile_approx(value, share, 10_000)
+    tail = F.avg(value) + NormalDist().inv_cdf(share) * F.stddev_samp(value)
+    return F.when(F.count(value) * share < 1, F.least(found, tail)).otherwise(found)
+
+
+def judge_tokens(docs: DataFrame, model_path: str, labels: DataFrame | None = None, share: float = 0.03) -> DataFrame:
     """Every row's measures with ``base_failed`` and the verdict ``kept``.
 
     A text fails the base rules with fewer than 50 words or when more than half
-    of its words stand in repeated three-word windows. Of the others each
-    language keeps those whose measures lie within ``width`` times the quartile
-    distance of its median: not too few characters per token, not too many byte
-    tokens, and no entropy far below the usual. A null language is one of its own.
+    of its words stand in repeated three-word windows. The others are kept unless
+    they have too few characters per token, too many byte tokens or too low an
+    entropy for their language. ``share`` of a language's good texts may be
+    rejected by these limits, a third of it by each. Good are the texts with
+    ``quality`` 1 in ``labels`` (doc_id, quality); a language without enough of
+    them is judged by all its texts. A null language is one of its own.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "token-quality")
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measure_tokens(docs, model_path).withColumn("base_failed", base).write.parquet(path)
     found = spark.read.parquet(path)
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"_{m}") for m in _MEASURES]
-    bands = found.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("_lang")).agg(*quartiles)
-
-    def limit(measure: str, side: int, least: float) -> Column:
-        low, middle, high = (F.col(f"_{measure}")[i] for i in range(3))
-        return middle + side * width * F.greatest(high - low, F.lit(least))
-
+    texts = found.filter(~F.col("base_failed")).withColumn("_good", F.lit(None).cast("boolean"))
+    if labels is not None:
+        good = labels.filter("quality = 1").select(F.col("doc_id").cast("long")).distinct().withColumn("_good", F.lit(True))
+        texts = texts.drop("_good").join(good, "doc_id", "left")
+
+    signed = {"chars_per_token": F.col("chars_per_token"), "byte_share": -F.col("byte_share"), "token_entropy": F.col("token_entropy")}
+    enough = F.count("_good") >= LEAST_GOOD
+    limits = texts.groupBy(F.col("lang").alias("_lang")).agg(
+        *(
+            F.when(enough, _lower_limit(F.when(F.col("_good"), value), share / 3)).otherwise(_lower_limit(value, share / 3)).alias(f"_{m}")
+            for m, value in signed.items()
+        )
+    )
     usual = (
-        (F.col("chars_per_token") >= limit("chars_per_token", -1, 0.02))
-        & (F.col("byte_share") <= limit("byte_share", 1, 0.005))
-        & (F.col("token_entropy") >= limit("token_entropy", -1, 0.05))
+        (F.col("chars_per_token") >= F.col("_chars_per_token"))
+        & (F.col("byte_share") <= F.greatest(-F.col("_byte_share"), F.lit(BYTE_SHARE_ALLOWED)))
+        & (F.col("token_entropy") >= F.col("_token_entropy"))
     )
     return (
-        found.join(bands, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        found.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))
         .select(*found.columns, "kept")
     )
@@ -139,5 +165,5 @@ def judge_tokens(docs: DataFrame, model_path: str, width: float = 3.5) -> DataFr
 
 def token_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, token measures and verdict of every document, with the 32,000-piece vocabulary."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return judge_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
+    return judge_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), labels)

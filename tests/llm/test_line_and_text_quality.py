@@ -59,6 +59,16 @@ def test_base_counts_match_plain_counting(spark, make_docs):
     assert judge_tokens(make_docs([]), MODEL).count() == 0
 
 
+def test_token_limits_reject_a_stated_share_of_good_texts(spark, tables_root):
+    folder = os.path.join(tables_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    judged = judge_tokens(docs, MODEL, labels, share=0.03).filter("not base_failed").join(labels, "doc_id")
+    kept = {(r.lang, r.quality): r.rate for r in judged.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")).alias("rate")).collect()}
+    assert all(kept[lang, 1] >= 0.97 for lang in ("de", "en", "es", "fr"))
+    assert kept["en", 0] < 0.1 and kept["de", 0] < 0.1
+    assert kept["es", 0] < 0.8 and kept["fr", 0] < 0.8  # there junk splits much like good text
+
+
 def test_classifier_on_held_out_documents(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
