@@ -29,8 +29,9 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordIds(dict):
-    """Ids of lower-cased, white-space-separated words under a ``tokenizers`` file, as bytes.
+    """Ids of white-space-separated words under a ``tokenizers`` file, as bytes.
 
+    Words are lower-cased, except those with ``<|``, which may hold a special token.
     Holds for tokenizers that lower-case the text, drop white space and split
     letters from punctuation, as the word-level BPE vocabularies do.
     """
@@ -66,4 +67,10 @@ class WordIds(dict):
         """Ids of a text; none for a null text."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.encode().lower().split())) if text else b""
+        if not text:
+            return b""
+        if "<|" in text:  # special tokens are matched as they are written, before lower-casing
+            words = [w if b"<|" in w else w.lower() for w in text.encode().split()]
+        else:
+            words = text.encode().lower().split()
+        return b"".join(map(self.__getitem__, words))

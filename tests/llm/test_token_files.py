@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.token_files import read_token_files, write_token_files
+from ledgerlake.llm.vocabularies import WordIds
 from ledgerlake.plans.workspace import new_run_dir
 
 ODD = [
@@ -30,6 +31,13 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, make_docs, tokenizers):
         position += len(row.token_ids) // 4
 
 
+def test_special_tokens_count_only_as_written(tokenizers):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    words, encode = WordIds(path, "I"), Tokenizer.from_file(path).encode
+    for text in ("<|ENDOFTEXT|>", "End <|EndOfText|>. A<|endoftext|>B <|endoftext|>", "x <| Y <|STARTOFTEXT|>Z!"):
+        assert np.frombuffer(words.encode(text), np.uint32).tolist() == encode(text, add_special_tokens=False).ids
+
+
 def test_wide_ids_and_empty_table(spark, make_docs, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     for rows in ([], ODD):
