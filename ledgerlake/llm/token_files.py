@@ -93,7 +93,7 @@ def _mapped(store: fs.FileSystem, path: str, dtype: str) -> np.ndarray:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a data set: doc_id, index (documents before it), start (ids before
+    """Every document of a data set: doc_id, position (documents before it), start (ids before
     it), and token_ids as the bytes of little-endian unsigned 32-bit integers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +114,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         pa.array(starts[rows] + part["tokens_before"]),
                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[rows], ends[rows])], pa.binary()),
                     ],
-                    ["doc_id", "index", "start", "token_ids"],
+                    ["doc_id", "position", "start", "token_ids"],
                 )
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     parts = (manifest.agg(F.max("part")).first()[0] or 0) + 1
     return manifest.repartitionById(parts, "part").mapInArrow(
-        read, "doc_id long, index long, start long, token_ids binary"
+        read, "doc_id long, position long, start long, token_ids binary"
     )
 
 

@@ -20,7 +20,7 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, make_docs, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     folder = new_run_dir(spark, "test-token-files")
     write_token_files(make_docs(ODD).withColumn("part", F.lit("clashes with the manifest")), path, folder, 1)
-    rows = sorted(read_token_files(spark, folder).collect(), key=lambda r: r.index)
+    rows = sorted(read_token_files(spark, folder).collect(), key=lambda r: r.position)
     encode = Tokenizer.from_file(path).encode
     ordered = sorted(ODD, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     assert [r.doc_id for r in rows] == [r[0] for r in ordered]
