@@ -76,15 +76,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text, at least one row each."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, or one row."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes)
         row = 0
         while row < batch.num_rows:
             before = total[row - 1] if row else 0
-            end = max(row + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
+            end = max(row + 1, int(np.searchsorted(total, before + size, "right")))
             yield batch.slice(row, end - row)
             row = end
 
