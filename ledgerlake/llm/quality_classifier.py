@@ -12,6 +12,9 @@ rates differ beyond chance.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerlake.llm.words import slices, split_words, word_hashes
+from ledgerlake.llm.words import binary_rows, slices, split_words, word_hashes
 from ledgerlake.plans.workspace import new_run_dir
 
 #: Labelled documents the classifier is fitted on; any more are not used.
@@ -62,69 +65,115 @@ def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np
     return pairs // _FEATURES, pairs % _FEATURES
 
 
-def fit_weights(text_of: np.ndarray, features: np.ndarray, answers: np.ndarray) -> np.ndarray:
-    """Logistic regression on the features that differ most between the answers; the last
-    weight is the constant. The weights of all other features are zero."""
-    weights = np.zeros(_FEATURES + 1)
-    n, share = len(answers), answers.mean() if len(answers) else 0.0
+class Weights(NamedTuple):
+    """Log-odds that an answer is yes: a constant, and what each of a few features adds."""
+
+    features: np.ndarray
+    values: np.ndarray
+    constant: float
+
+
+def fit_weights(has: np.ndarray, features: np.ndarray, answers: np.ndarray) -> Weights:
+    """Logistic regression; ``has[i, k]`` tells whether text i has ``features[k]``."""
+    share = answers.mean() if len(answers) else 0.0
     if not 0 < share < 1:
-        weights[-1] = -5.0 if share == 0 else 5.0
-        return weights
-    count = np.bincount(features, minlength=_FEATURES)
-    excess = np.bincount(features, answers[text_of], _FEATURES) - count * share
-    contrast = np.abs(excess) / np.sqrt(np.maximum(count * share * (1 - share) * (1 - count / n), 1e-9))
-    contrast[(count < LEAST_DOCUMENTS) | (count == n)] = 0
-    chosen = np.argsort(-contrast, kind="stable")[:CHOSEN_FEATURES]
-    column = np.full(_FEATURES, -1)
-    column[chosen] = np.arange(len(chosen))
-    used = column[features] >= 0
-    table = np.zeros((n, len(chosen) + 1))
-    table[text_of[used], column[features[used]]] = 1
-    table[:, -1] = 1
-    fitted, penalty = np.zeros(len(chosen) + 1), np.append(np.ones(len(chosen)), 1e-6)
+        return Weights(features[:0], np.zeros(0), -5.0 if share == 0 else 5.0)
+    fitted, penalty = np.zeros(len(features) + 1), np.append(np.ones(len(features)), 1e-6)
     for _ in range(15):  # Newton's method
-        chance = 1 / (1 + np.exp(-np.clip(table @ fitted, -30, 30)))
-        bend = (table * (chance * (1 - chance))[:, None]).T @ table + np.diag(penalty)
-        fitted -= np.linalg.solve(bend, table.T @ (chance - answers) + penalty * fitted)
-    weights[chosen], weights[-1] = fitted[:-1], fitted[-1]
-    return weights
+        bend, slope = np.diag(penalty), penalty * fitted
+        for rows in range(0, len(has), 500):
+            table = np.pad(has[rows : rows + 500].astype(float), ((0, 0), (0, 1)), constant_values=1)
+            chance = 1 / (1 + np.exp(-np.clip(table @ fitted, -30, 30)))
+            bend += (table * (chance * (1 - chance))[:, None]).T @ table
+            slope += table.T @ (chance - answers[rows : rows + 500])
+        fitted -= np.linalg.solve(bend, slope)
+    return Weights(features, fitted[:-1], float(fitted[-1]))
 
 
 def bad_evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Log-odds that each text is of low quality or toxic, or both; one row of weights for either."""
+    """Log-odds that each text is of low quality or toxic, or both; one row of weights for either,
+    with a column per feature and the constant last."""
     text_of, features = text_features(texts, weights[:, :-1].any(0))
     odds = [np.bincount(text_of, w[features], len(texts)) + w[-1] for w in weights]
     good = -sum(np.logaddexp(0, np.clip(o, -30, 30)) for o in odds)  # log of the chance of neither
     return np.log(-np.expm1(good)) - good
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """Weights from up to ``limit`` labelled documents, picked by a hash of doc_id.
+_ANSWERS = ("bad", "toxic")
+
+
+def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        text_of, features = text_features(batch.column("text"))
+        packed = binary_rows(features.astype(np.int32), np.searchsorted(text_of, np.arange(batch.num_rows + 1)))
+        yield batch.drop_columns("text").append_column("features", packed)
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((3, _FEATURES), np.int32)
+    for batch in batches:
+        for bad, toxic, features in zip(*(batch.column(c) for c in (*_ANSWERS, "features"))):
+            counts[np.flatnonzero([True, bad.as_py(), toxic.as_py()])[:, None], np.frombuffer(features.as_buffer(), np.int32)] += 1
+    found = np.flatnonzero(counts[0])
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (found, *counts[:, found])], ["feature", "n", *_ANSWERS])
 
-    Rows with a null label are not used. Without labelled documents, or with
-    one answer only, the constant alone decides.
+
+def train(docs: DataFrame, labels: DataFrame, folder: str, limit: int = TRAINING_DOCUMENTS) -> list[Weights]:
+    """What tells bad and what tells toxic texts, from up to ``limit`` labelled documents, picked by a hash of doc_id.
+
+    Features are listed, counted and chosen by tasks. The driver gets the chosen
+    ones only, as a bit per document and feature: about a megabyte, however long the
+    texts are. Rows with a null label are not used. Without labelled documents, or
+    with one answer only, the constant alone decides.
     """
-    known = labels.filter("quality is not null and toxic is not null").select("doc_id", "quality", "toxic")
+    spark = docs.sparkSession
+    known = labels.filter("quality is not null and toxic is not null").select(
+        "doc_id", (F.col("quality") == 0).alias("bad"), (F.col("toxic") == 1).alias("toxic")
+    )
     sample = known.orderBy(F.xxhash64("doc_id"), *known.columns).limit(limit)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text", "quality", "toxic").limit(limit).toArrow()
-    parts, seen = [(np.empty(0, np.int64),) * 2], 0
-    for batch in slices(rows.to_batches()):
-        text_of, features = text_features(batch.column("text"))
-        parts.append((text_of + seen, features))
-        seen += batch.num_rows
-    text_of, features = map(np.concatenate, zip(*parts))
-    answers = rows.column("quality").to_numpy() == 0, rows.column("toxic").to_numpy() == 1
-    return np.stack([fit_weights(text_of, features, a.astype(float)) for a in answers])
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
+    texts.mapInArrow(_list_features, "doc_id long, bad boolean, toxic boolean, features binary").write.parquet(f"{folder}/features")
+    listed = spark.read.parquet(f"{folder}/features")
+    counted = listed.drop("doc_id").mapInArrow(_count_features, "feature long, n int, bad int, toxic int")
+    counted.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("n", *_ANSWERS))).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts").filter(F.col("n") >= LEAST_DOCUMENTS)
+    texts, *yes = listed.agg(F.count("*"), *(F.count_if(c) for c in _ANSWERS)).first()
+
+    chosen = []
+    for answer, positive in zip(_ANSWERS, yes):
+        share = positive / texts if texts else 0.0
+        spread = F.col("n") * share * (1 - share) * (1 - F.col("n") / max(texts, 1))
+        contrast = F.abs(F.col(answer) - F.col("n") * share) / F.sqrt(F.greatest(spread, F.lit(1e-9)))
+        best = counts.filter(F.col("n") < texts).orderBy(contrast.desc(), "feature").limit(CHOSEN_FEATURES)
+        chosen.append(np.sort(np.array([r.feature for r in best.select("feature").collect()], np.int64)))
+    features = np.unique(np.concatenate(chosen))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [np.packbits(np.isin(features, np.frombuffer(x.as_buffer(), np.int32))).tobytes() for x in batch.column("features")]
+            yield batch.drop_columns("features").append_column("bits", pa.array(bits, pa.binary()))
+
+    rows = (
+        listed.mapInArrow(mark, "doc_id long, bad boolean, toxic boolean, bits binary")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "bits", *_ANSWERS).limit(limit).toArrow()
+    )
+    has = np.zeros((rows.num_rows, len(features)), bool)
+    for row, bits in zip(has, rows.column("bits")):
+        row[:] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=len(features))
+    answers = [np.array(rows.column(c).to_pylist(), float) for c in _ANSWERS]
+    return [fit_weights(has[:, np.isin(features, c)], c, a) for c, a in zip(chosen, answers)]
 
 
-def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, weights: Sequence[Weights]) -> DataFrame:
     """Every row with ``evidence``: the log-odds, from its text alone, that it is bad."""
     kept = docs.drop("evidence")
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread = np.zeros((len(weights), _FEATURES + 1))
+        for row, w in zip(spread, weights):
+            row[w.features], row[-1] = w.values, w.constant
         for batch in slices(batches):
-            evidence = pa.array(bad_evidence(batch.column("text"), shared.value), pa.float64())
+            evidence = pa.array(bad_evidence(batch.column("text"), spread), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, evidence], [*batch.schema.names, "evidence"])
 
     return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("evidence", DoubleType())]))
@@ -160,6 +209,9 @@ def site_rates(scored: DataFrame, levels: Sequence[str]) -> tuple[DataFrame, flo
     return rates.select(*(F.col(c).alias(f"_{c}") for c in levels), above.alias("site_rate")), overall
 
 
+_JUDGED = ("site_rate", "bad_odds", "kept")
+
+
 def judge(scored: DataFrame, folder: str, levels: Sequence[str] = ("source", "lang")) -> DataFrame:
     """Scored rows with ``site_rate``, ``bad_odds`` (log-odds of text and site together) and ``kept``.
 
@@ -169,21 +221,17 @@ def judge(scored: DataFrame, folder: str, levels: Sequence[str] = ("source", "la
     spark = scored.sparkSession
     rates, overall = site_rates(scored, levels)
     rates.write.parquet(f"{folder}/rates")
-    same = F.lit(True)
-    for c in levels:
-        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-    odds = F.col("evidence") + _logit(F.col("site_rate")) - _logit(F.lit(overall))
-    return (
-        scored.drop("site_rate", "bad_odds", "kept").join(spark.read.parquet(f"{folder}/rates"), same)
-        .drop(*(f"_{c}" for c in levels)).withColumn("bad_odds", odds).withColumn("kept", F.col("bad_odds") < 0)
-    )
+    rates, packed = spark.read.parquet(f"{folder}/rates"), scored.select(F.struct(*scored.drop(*_JUDGED).columns).alias("row"))
+    same = reduce(and_, (F.col("row")[c].eqNullSafe(F.col(f"_{c}")) for c in levels))
+    odds = F.col("row.evidence") + _logit(F.col("site_rate")) - _logit(F.lit(overall))
+    return packed.join(rates, same).select("row.*", "site_rate", odds.alias("bad_odds"), (odds < 0).alias("kept"))
 
 
 def classify(docs: DataFrame, labels: DataFrame, with_text: bool = True) -> DataFrame:
     """Fit on the labelled documents, then judge every document; all columns pass through,
     the text only if asked for."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "quality-classifier")
-    scored = score_texts(docs, train(docs, labels))
+    scored = score_texts(docs, train(docs, labels, folder))
     (scored if with_text else scored.drop("text")).write.parquet(f"{folder}/scored")
     return judge(spark.read.parquet(f"{folder}/scored"), folder)
 

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,13 @@ from ledgerlake.plans.workspace import new_run_dir
 #: Size of the table of shingle frequencies; a fixed size, whatever the corpus.
 COUNTERS = 1 << 20
 _COUNTER_ROWS = 256
+#: Tasks whose counts are added up together, before those of all are.
+_TASKS_TOGETHER = 256
 #: Sections that a set's shingles fall into, a multiple of 64. For each it is
 #: noted whether their number is odd.
 SECTIONS = 512
+#: Text worked on at a time: sets and hashes take many times its size.
+_SLICE_BYTES = 1 << 20
 _CLASS_BITS = np.uint64(58)
 
 
@@ -51,31 +56,35 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[list[np.ndarray], np.ndar
 def _count_shingles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             for keys in shingle_sets(batch.column("text"), words)[0]:
                 counts[(keys % np.uint64(COUNTERS)).astype(np.int64)] += np.uint32(1)
-        rows = counts.reshape(_COUNTER_ROWS, -1)
+        rows, near = counts.reshape(_COUNTER_ROWS, -1), TaskContext.get().partitionId() // _TASKS_TOGETHER
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_COUNTER_ROWS), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())], ["row", "counts"]
+            [pa.array(range(_COUNTER_ROWS), pa.int32()), pa.array([near] * _COUNTER_ROWS, pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())],
+            ["row", "near", "counts"],
         )
 
     return count
 
 
 def _add_counts(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c, np.uint32).astype(np.uint64) for c in table.column("counts").to_pylist())
-    rarity = np.ceil(np.log2(total + 1.0)).astype(np.uint8)
-    return pa.table({"row": table.column("row").slice(0, 1), "rarity": pa.array([rarity.tobytes()], pa.binary())})
+    """Sum of the counts, which stay below the largest number they can hold."""
+    total = np.zeros(COUNTERS // _COUNTER_ROWS, np.uint64)
+    for counts in table.column("counts"):
+        total += np.frombuffer(counts.as_buffer(), np.uint32)
+    total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
+    return pa.table({"row": table.column("row").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
 def shingle_rarity(docs: DataFrame, words: int) -> np.ndarray:
     """Order of magnitude of every shingle's frequency, by its hash modulo COUNTERS."""
-    rows = (
-        docs.select("text").mapInArrow(_count_shingles(words), "row int, counts binary")
-        .groupBy("row").applyInArrow(_add_counts, "row int, rarity binary").collect()  # COUNTERS bytes in all
-    )
-    found = b"".join(bytes(r.rarity) for r in sorted(rows))
-    return np.frombuffer(found, np.uint8) if found else np.zeros(COUNTERS, np.uint8)
+    counts = docs.select("text").mapInArrow(_count_shingles(words), "row int, near int, counts binary")
+    for keys in (["row", "near"], ["row"]):
+        counts = counts.groupBy(*keys).applyInArrow(_add_counts, "row int, counts binary")
+    rows = counts.collect()  # 4 * COUNTERS bytes in all
+    total = np.frombuffer(b"".join(bytes(r.counts) for r in sorted(rows)), np.uint32) if rows else np.zeros(COUNTERS)
+    return np.ceil(np.log2(total + 1.0)).astype(np.uint8)
 
 
 _PREFIX = "doc_id long, n int, whole long, other long, odd array<long>, prefix binary"
@@ -83,7 +92,7 @@ _PREFIX = "doc_id long, n int, whole long, other long, odd array<long>, prefix b
 
 def _prefixes(rarity: np.ndarray, words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             sets, whole, other = shingle_sets(batch.column("text"), words)
             sizes, odd, parts = [], np.zeros((len(sets), SECTIONS), np.uint8), []
             for i, keys in enumerate(sets):
@@ -147,7 +156,7 @@ def _near(a: str, b: str, n: str, m: str, percent: int) -> Column:
 
 def _verify(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "text_a"), "text_b"):
+        for batch in slices(slices(batches, "text_a", _SLICE_BYTES), "text_b", _SLICE_BYTES):
             linked = []
             for x, y in zip(*(shingle_sets(batch.column(c), words)[0] for c in ("text_a", "text_b"))):
                 both = len(np.intersect1d(x, y, assume_unique=True))

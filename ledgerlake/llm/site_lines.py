@@ -16,45 +16,60 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def drop_site_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05, least_pages: int = 5) -> DataFrame:
-    """Every row, its text without lines that stand on more than ``ratio`` of the host's
-    pages and on ``least_pages`` pages or more; ``dropped_lines`` counts them.
+def _of_host(rows: DataFrame, hosts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join what is known of each host; a null host is one too."""
+    hosts = hosts.withColumnRenamed("host", "of")
+    return rows.join(hosts, F.col("host").eqNullSafe(F.col("of")), how).drop("of")
 
-    Copies of a page count as one page, or a text that a host holds often enough
-    would pass for boilerplate. Pages with the same set of lines are copies. Near
-    copies count each, so ``ratio`` must exceed their share of the host's pages.
+
+def drop_site_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05) -> DataFrame:
+    """Every row, its text without the lines that stand on more than ``ratio`` of
+    the host's pages; ``dropped_lines`` counts them.
+
+    Pages with the same set of lines count once. Of the others, one with fewer
+    lines of its own than repeated ones counts for the ratio of the two. Near copies
+    have hardly any of their own, so a text that a host holds in many versions
+    doesn't pass for boilerplate, while a menu stands on pages that differ. On a small
+    site a line may be found twice by chance, so the number of its pages must
+    exceed the ratio by its own standard error, which no single page does.
 
     Lines are compared without surrounding spaces; lines of spaces only always
-    stay. A null host is a host of its own, a null text stays null, and a text
-    of nothing but dropped lines becomes empty.
-    At most (lines per page / ratio) lines of a host can be dropped, so the
-    lists joined back are short however large the host is.
+    stay. A null host is a host of its own, a null text stays null, and a text of
+    nothing but dropped lines becomes empty. If no page of a host has a line of
+    its own, nothing is dropped there. At most (lines per page / ratio) lines of a
+    host can be dropped, so the lists joined back are short however large it is.
     """
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "site-lines")
-    lines = F.sort_array(F.array_distinct(F.transform(F.split("text", "\n", -1), _line_key)))
-    distinct = docs.select(F.col(host).alias("_host"), lines.alias("_lines")).distinct()
-    pages = distinct.groupBy("_host").agg(F.count("*").alias("_pages"))
-    repeated = (
-        distinct.select("_host", F.explode("_lines").alias("_line"))
-        .groupBy("_host", "_line")
-        .agg(F.count("*").alias("_found"))
-        .filter(F.col("_found") >= least_pages)
-        .withColumnRenamed("_host", "_of")
-        .join(pages, F.col("_of").eqNullSafe(F.col("_host")))
-        .filter(F.col("_found") > F.col("_pages") * ratio)
-    )
-    repeated.groupBy("_host").agg(F.collect_set("_line").alias("_drop")).write.parquet(path)
-    drop = spark.read.parquet(path)  # written first, so that its size decides how it is joined
-    text = F.split("text", "\n", -1)
-    kept = F.filter(text, lambda line: (F.trim(line) == "") | ~F.array_contains("_drop", _line_key(line)))
-    return (
-        docs.drop("dropped_lines")
-        .join(drop, F.col(host).eqNullSafe(F.col("_host")), "left")
-        .withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-        .withColumn("dropped_lines", F.coalesce(F.size(text) - F.size("_kept"), F.lit(0)))
-        .withColumn("text", F.when(F.col("dropped_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_host", "_drop", "_kept")
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "site-lines")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")  # written first, so that its size decides how it is joined
+
+    filled = F.filter(F.split("text", "\n", -1), lambda line: F.trim(line) != "")
+    lines = F.sort_array(F.array_distinct(F.transform(filled, _line_key)))
+    pages = written(docs.select(F.col(host).alias("host"), lines.alias("lines")).distinct(), "pages")
+    total = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    found = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("found")).filter("found > 1")
+    often = _of_host(found, total).filter(F.col("found") - F.sqrt("found") > ratio * F.col("pages"))
+    repeated = written(often.groupBy("host").agg(F.collect_set("line").alias("repeated")), "repeated")
+
+    own = F.size(F.array_except("lines", "repeated")) / F.greatest(F.size(F.array_intersect("lines", "repeated")), F.lit(1))
+    weighed = _of_host(pages.filter(F.size("lines") > 0), repeated).select("host", F.array_intersect("lines", "repeated").alias("lines"), F.least(own, F.lit(1.0)).alias("own"))
+    total = weighed.groupBy("host").agg(F.sum("own").alias("all"))
+    shares = weighed.select("host", "own", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.sum("own").alias("own"))
+    common = _of_host(shares, total).filter(F.col("own") > ratio * F.col("all"))
+    drop = written(common.groupBy("host").agg(F.collect_set("line").alias("drop")), "drop")
+
+    names = [c for c in docs.columns if c != "dropped_lines"]
+    text = F.split("row.text", "\n", -1)
+    kept = F.filter(text, lambda line: (F.trim(line) == "") | ~F.array_contains("drop", _line_key(line)))
+    rows = (
+        _of_host(docs.select(F.struct(*names).alias("row"), F.col(host).alias("host")), drop, "left")
+        .withColumn("kept", F.when(F.col("drop").isNotNull(), kept))
+        .withColumn("dropped", F.coalesce(F.size(text) - F.size("kept"), F.lit(0)))
     )
+    left = F.when(F.col("dropped") > 0, F.array_join("kept", "\n")).otherwise(F.col("row.text"))
+    return rows.select(*((left if c == "text" else F.col("row")[c]).alias(c) for c in names), F.col("dropped").alias("dropped_lines"))
 
 
 def documents_without_site_lines(spark: SparkSession, tables: str) -> DataFrame:

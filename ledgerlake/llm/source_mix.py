@@ -149,9 +149,10 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     Rows that share a doc_id, null included, are taken equally often.
     """
-    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    packed = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = packed.join(copies, F.col("row.doc_id").eqNullSafe(copies.doc_id))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

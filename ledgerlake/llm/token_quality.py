@@ -1,11 +1,10 @@
 """Quality rules from how a public vocabulary splits a text.
 
 Text like that a vocabulary was made for needs few tokens. Junk needs many, or
-falls back to single bytes, or repeats few tokens. Three measures show this:
-characters per token, the share of byte tokens, and the entropy of the text's
-tokens. Their usual ranges differ between languages and scripts, so each
-language's limits are taken from its own good texts: they are set where a
-stated share of those would be rejected.
+falls back to single bytes, or repeats few tokens. Four measures show this:
+characters per token, tokens per word, the share of byte tokens, and the entropy
+of the text's tokens. Their usual ranges differ between languages and scripts, so
+each language's limits follow from the mean and spread of its own good texts.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 from statistics import NormalDist
 
 import numpy as np
@@ -29,12 +30,13 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _LETTERS = ~WHITE_SPACE & ((np.arange(256) & 0xC0) != 0x80)  # first bytes of characters in words
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_byte_tokens")
-_MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+_MEASURES = ("chars_per_token", "byte_share", "token_entropy", "tokens_per_word")
 
-#: Labelled good texts from which a language's limits are taken; with fewer, all its texts stand in.
-LEAST_GOOD = 20
-#: A few rare characters are no sign of junk, even where good texts have none.
-BYTE_SHARE_ALLOWED = 0.0175
+#: A language's limits start from this many texts' worth of all languages' figures, which count
+#: for less the more good texts of its own it has.
+SHARED_TEXTS = 20
+#: UTF-8 spells a character with up to four bytes: one rare character is no sign of junk.
+ONE_CHARACTER = 4
 
 
 class WordPieces(dict):
@@ -83,7 +85,7 @@ def _repeated_words(first: np.ndarray, text_of: np.ndarray, hashes: np.ndarray)
 
 
 def measure_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and lang of every row with its word, line and token counts and the three measures.
+    """doc_id and lang of every row with its word, line and token counts and the four measures.
 
     A null text counts as empty; without tokens the measures are 0.
     """
@@ -101,7 +103,7 @@ def measure_tokens(docs: DataFrame, model_path: str) -> DataFrame:
             columns = [
                 np.diff(words.first), chars, per_text(SYMBOLS), np.array([repeated_lines(t) for t in texts]),
                 _repeated_words(words.first, words.text_of(), word_hashes(words)), n_tokens, n_bytes,
-                chars / most, n_bytes / most, np.array([_entropy(t) for t in tokens]),
+                chars / most, n_bytes / most, np.array([_entropy(t) for t in tokens]), n_tokens / np.maximum(np.diff(words.first), 1),
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), *map(pa.array, columns)],
@@ -112,52 +114,44 @@ def measure_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(measure, schema)
 
 
-def _lower_limit(value: Column, share: float) -> Column:
-    """The value that ``share`` of the values lie below.
-
-    Too few values to hold such a share say little about the tail, so there the
-    limit is at most where a normal distribution has it.
-    """
-    found = F.percentile_approx(value, share, 10_000)
-    tail = F.avg(value) + NormalDist().inv_cdf(share) * F.stddev_samp(value)
-    return F.when(F.count(value) * share < 1, F.least(found, tail)).otherwise(found)
-
-
-def judge_tokens(docs: DataFrame, model_path: str, labels: DataFrame | None = None, share: float = 0.03) -> DataFrame:
+def judge_tokens(docs: DataFrame, model_path: str, labels: DataFrame | None = None, share: float = 0.01) -> DataFrame:
     """Every row's measures with ``base_failed`` and the verdict ``kept``.
 
     A text fails the base rules with fewer than 50 words or when more than half
     of its words stand in repeated three-word windows. The others are kept unless
-    they have too few characters per token, too many byte tokens or too low an
-    entropy for their language. ``share`` of a language's good texts may be
-    rejected by these limits, a third of it by each. Good are the texts with
-    ``quality`` 1 in ``labels`` (doc_id, quality); a language without enough of
-    them is judged by all its texts. A null language is one of its own.
+    they have too few characters per token, too many tokens per word, too many
+    byte tokens or too low an entropy for their language. Each limit lies where a
+    normal distribution of its good texts has a quarter of ``share`` beyond it.
+    Good are the texts with ``quality`` 1 in ``labels`` (doc_id, quality), or all
+    texts without ``labels``. A null language is one of its own. Where no text is
+    known to be good, the base rules alone decide.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "token-quality")
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measure_tokens(docs, model_path).withColumn("base_failed", base).write.parquet(path)
     found = spark.read.parquet(path)
-    texts = found.filter(~F.col("base_failed")).withColumn("_good", F.lit(None).cast("boolean"))
+    good = found.filter(~F.col("base_failed"))
     if labels is not None:
-        good = labels.filter("quality = 1").select(F.col("doc_id").cast("long")).distinct().withColumn("_good", F.lit(True))
-        texts = texts.drop("_good").join(good, "doc_id", "left")
-
-    signed = {"chars_per_token": F.col("chars_per_token"), "byte_share": -F.col("byte_share"), "token_entropy": F.col("token_entropy")}
-    enough = F.count("_good") >= LEAST_GOOD
-    limits = texts.groupBy(F.col("lang").alias("_lang")).agg(
-        *(
-            F.when(enough, _lower_limit(F.when(F.col("_good"), value), share / 3)).otherwise(_lower_limit(value, share / 3)).alias(f"_{m}")
-            for m, value in signed.items()
-        )
-    )
-    usual = (
-        (F.col("chars_per_token") >= F.col("_chars_per_token"))
-        & (F.col("byte_share") <= F.greatest(-F.col("_byte_share"), F.lit(BYTE_SHARE_ALLOWED)))
-        & (F.col("token_entropy") >= F.col("_token_entropy"))
-    )
+        good = good.join(labels.filter("quality = 1").select(F.col("doc_id").cast("long")).distinct(), "doc_id", "left_semi")
+
+    rare = F.greatest(F.col("n_byte_tokens") - ONE_CHARACTER, F.lit(0)) / F.greatest("n_tokens", F.lit(1))
+    low = {"chars_per_token": F.col("chars_per_token"), "byte_share": -rare, "token_entropy": F.col("token_entropy"), "tokens_per_word": -F.col("tokens_per_word")}
+    figures = [f(value).alias(f"{f.__name__}_{m}") for m, value in low.items() for f in (F.avg, F.var_pop)]
+    overall = good.agg(*figures).first()
+    own = good.groupBy("lang").agg(F.count("*").alias("texts"), *figures)
+    reach = -NormalDist().inv_cdf(share / len(low))
+
+    def limit(measure: str) -> Column:
+        mean, spread = (F.lit(overall[f"{f}_{measure}"]).cast("double") for f in ("avg", "var_pop"))
+        texts, own_mean, own_spread = (F.coalesce(c, F.lit(0.0)) for c in ("texts", f"avg_{measure}", f"var_pop_{measure}"))
+        weight = texts / (texts + SHARED_TEXTS)
+        both = weight * own_mean + (1 - weight) * mean
+        apart = weight * (1 - weight) * (own_mean - mean) ** 2
+        return both - reach * F.sqrt(weight * own_spread + (1 - weight) * spread + apart)
+
+    usual = reduce(and_, (value >= limit(measure) for measure, value in low.items()))
     return (
-        found.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        found.join(own.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))
         .select(*found.columns, "kept")
     )

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -33,13 +34,48 @@ def test_copies_of_a_page_count_once(spark, make_docs):
 
 def test_near_copies_keep_their_prose(spark, make_docs):
     lines = [f"sentence {i} of the copied page" for i in range(35)]
-    rows = [(i, f"page {i}" + "\nMenu" * (i % 10 == 0)) for i in range(490)]
-    near = [(1000 + i, "\n".join([*lines[:i], f"edit {i}", *lines[i + 1 :]])) for i in range(10)]
+    rows = [(i, f"page {i}" + "\nMenu" * (i % 10 == 0)) for i in range(470)]
+    near = [(1000 + i, "\n".join([*lines[:i], f"edit {i}", *lines[i + 1 :]])) for i in range(30)]
     found = {r.doc_id: r.text for r in drop_site_lines(make_docs(rows + near)).collect()}
     assert all(found[i] == text for i, text in near)
     assert found[20] == "page 20"
 
 
+def test_small_sites_lose_their_menu_and_single_pages_nothing(spark, make_docs):
+    rows = [(i, f"Menu\nstory {i} of four", "en", "small") for i in range(4)] + [(9, "Menu\nonly page", "en", "single")]
+    docs = make_docs(rows).selectExpr("*", "1 as drop", "2 as host", "3 as of", "4 as dropped_lines")
+    found = {r.doc_id: r for r in drop_site_lines(docs).collect()}
+    assert [found[i].text for i in (0, 3, 9)] == ["story 0 of four", "story 3 of four", "Menu\nonly page"]
+    assert (found[0].drop, found[0].host, found[0].of, found[0].dropped_lines) == (1, 2, 3, 1)
+
+
+def plain_site_lines(rows, ratio):
+    """Lines to drop per site, by the rule in plain Python."""
+    pages, dropped = {}, {}
+    for _, text, _, site in rows:
+        lines = frozenset(line.strip(" ") for line in (text or "").split("\n") if line.strip(" "))
+        pages.setdefault(site, set()).add(lines if text is not None else None)
+    for site, found in pages.items():
+        count = Counter(line for page in found for line in page or ())
+        often = {line for line, n in count.items() if n > 1 and n - n**0.5 > ratio * len(found)}
+        own = {page: min(1, len(page - often) / max(1, len(page & often))) for page in found if page} if often else {}
+        dropped[site] = {line for line in often if sum(w for page, w in own.items() if line in page) > ratio * sum(own.values())}
+    return dropped
+
+
+def test_site_lines_match_the_plain_rule(spark, make_docs):
+    pick = random.Random(9)
+    rows = []
+    for i in range(600):
+        lines = [pick.choice(["Menu", " Home ", "rare line", "", "  ", f"own {i}", f"shared {pick.randrange(40)}"]) for _ in range(pick.randrange(7))]
+        rows.append((i, None if i % 50 == 0 else "\n".join(lines), "en", pick.choice(["a", "b", None, f"tiny {i % 60}"])))
+    drop = plain_site_lines(rows, 0.1)
+    found = {r.doc_id: r.text for r in drop_site_lines(make_docs(rows), ratio=0.1).collect()}
+    for i, text, _, site in rows:
+        assert found[i] == (None if text is None else "\n".join(x for x in text.split("\n") if x.strip(" ") not in drop[site])), i
+    assert drop["a"] and drop[None]
+
+
 def test_base_counts_match_plain_counting(spark, make_docs):
     pick = random.Random(1)
     texts = [None, "", "a b c a b c", "x\nx \nx\n\n\n", "#*$%&|<> é中", "the cat sat " * 30]
@@ -59,14 +95,14 @@ def test_base_counts_match_plain_counting(spark, make_docs):
     assert judge_tokens(make_docs([]), MODEL).count() == 0
 
 
-def test_token_limits_reject_a_stated_share_of_good_texts(spark, tables_root):
+def test_token_limits_reject_junk_and_few_good_texts(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    judged = judge_tokens(docs, MODEL, labels, share=0.03).filter("not base_failed").join(labels, "doc_id")
+    judged = judge_tokens(docs, MODEL, labels).filter("not base_failed").join(labels, "doc_id")
     kept = {(r.lang, r.quality): r.rate for r in judged.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")).alias("rate")).collect()}
     assert all(kept[lang, 1] >= 0.97 for lang in ("de", "en", "es", "fr"))
     assert kept["en", 0] < 0.1 and kept["de", 0] < 0.1
-    assert kept["es", 0] < 0.8 and kept["fr", 0] < 0.8  # there junk splits much like good text
+    assert kept["es", 0] < 0.25 and kept["fr", 0] < 0.25
 
 
 def test_classifier_on_held_out_documents(spark, tables_root):
@@ -82,5 +118,7 @@ def test_classifier_on_held_out_documents(spark, tables_root):
 
 def test_classifier_without_labels_or_documents(spark, make_docs):
     docs, labels = make_docs([(1, None, None, None), (2, "", "en", "a"), (2, "fine words", "en", "a")]), "doc_id long, quality int, toxic int"
-    assert classify(docs, spark.createDataFrame([(1, None, 0)], labels)).filter("kept").count() == 3
+    docs = docs.selectExpr("*", "1 as _source", "2 as row", "3 as bad_odds", "4 as site_rate")
+    found = classify(docs, spark.createDataFrame([(1, None, 0)], labels))
+    assert found.filter("kept and _source = 1 and row = 2").count() == 3 and found.columns.count("bad_odds") == 1
     assert classify(make_docs([]), spark.createDataFrame([], labels)).count() == 0
