@@ -23,6 +23,7 @@ from ledgerlake.operators.upsert import silver_upsert, upsert_change_summary
 from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA, SILVER_COLUMNS
 from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_object_validation, bronze_records, raw_line_count
 from ledgerlake.sources.tables import overwrite_json, overwrite_parquet, read_json, read_parquet
+from ledgerlake.sources.versions import read_table, replace_parts, replace_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -72,8 +73,7 @@ def bronze_to_silver(raw: DataFrame, silver_path: str) -> IngestResult:
     counts = raw_flag_counts(fields).first()
     if counts is None or counts["raw_rows"] == 0:
         raise EmptyInputError("raw input has no records; Silver was not written")
-    overwrite_parquet(priority_dedup(flag_transactions(fields)), silver_path)
-    silver = read_parquet(raw.sparkSession, silver_path)
+    silver = replace_table(priority_dedup(flag_transactions(fields)), silver_path)
     return IngestResult(
         silver=silver,
         raw_rows=int(counts["raw_rows"]),
@@ -118,16 +118,14 @@ def report_and_gate(
 
 def publish_risk_by_region(silver: DataFrame, gold_path: str) -> DataFrame:
     """Replace the Gold risk-by-region table; return its rows, highest first."""
-    overwrite_parquet(risk_by_region(silver), gold_path)
-    stored = read_parquet(silver.sparkSession, gold_path)
+    stored = replace_table(risk_by_region(silver), gold_path)
     # Files keep no row order: sort again after reading.
     return stored.orderBy(F.col("avg_risk_score").desc_nulls_last(), F.col("location_region").asc_nulls_last())
 
 
 def publish_top_receivers(silver: DataFrame, gold_path: str, k: int = 3) -> DataFrame:
     """Replace the Gold top-receivers table; return its rows in rank order."""
-    overwrite_parquet(top_receivers(silver, k), gold_path)
-    stored = read_parquet(silver.sparkSession, gold_path)
+    stored = replace_table(top_receivers(silver, k), gold_path)
     return stored.orderBy(F.col("amount").desc_nulls_last(), F.col("receiving_address").asc_nulls_last())
 
 
@@ -194,37 +192,28 @@ def _by_week(silver: DataFrame) -> DataFrame:
     return silver.select(*SILVER_COLUMNS, F.coalesce(week, F.lit(_NO_WEEK)).alias("event_week"))
 
 
-def _write_weeks(silver: DataFrame, silver_path: str, replace: str) -> None:
-    # Rebalancing gives a week few files, yet splits one that is large.
-    writer = silver.hint("rebalance", "event_week").write.mode("overwrite").partitionBy("event_week")
-    writer.option("partitionOverwriteMode", replace).parquet(silver_path)
-
-
 def store_silver_by_week(silver: DataFrame, silver_path: str) -> DataFrame:
-    """Replace the table at ``silver_path`` with ``silver``, one folder per event week."""
-    _write_weeks(_by_week(silver), silver_path, "static")
-    return read_parquet(silver.sparkSession, silver_path).select(*SILVER_COLUMNS)
+    """Replace the table at ``silver_path`` with ``silver``, one part per event week."""
+    return replace_parts(_by_week(silver), silver_path, "event_week", keep_others=False)
 
 
 def _touched_weeks(silver_path: str, new_flagged: DataFrame) -> DataFrame:
     """Stored Silver rows of the event weeks that new records fall into."""
-    weeks = _by_week(new_flagged).select("event_week").distinct()  # as many as the calendar has, at most
-    stored = read_parquet(new_flagged.sparkSession, silver_path)
-    return stored.join(F.broadcast(weeks), "event_week", "left_semi")
+    weeks = _by_week(new_flagged).select("event_week").distinct().collect()  # as many as the calendar has, at most
+    return read_table(new_flagged.sparkSession, silver_path, [r.event_week for r in weeks])
 
 
 def merge_into_silver(silver_path: str, new_flagged: DataFrame) -> DataFrame:
-    """Merge ``new_flagged`` (with ``received_at``) into the table at ``silver_path``, in place.
+    """Merge ``new_flagged`` (with ``received_at``) into the table at ``silver_path``.
 
     The table is one that :func:`store_silver_by_week` wrote. A key's timestamp
-    fixes its week, so only the weeks of new records are read and replaced; the
-    files of all others stay. New files are complete before any old one goes,
-    but weeks are swapped one after another: keep readers away meanwhile.
-    Merging the same records again changes nothing.
+    fixes its week, so only the weeks of new records are read and written anew;
+    the files of all others stay. All weeks change at once: readers see the table
+    before or after the merge, also if it stops on the way. Merging the same
+    records again changes nothing.
     """
     merged = silver_upsert(_touched_weeks(silver_path, new_flagged), new_flagged)
-    _write_weeks(_by_week(merged), silver_path, "dynamic")
-    return read_parquet(new_flagged.sparkSession, silver_path).select(*SILVER_COLUMNS)
+    return replace_parts(_by_week(merged), silver_path, "event_week")
 
 
 def landing_update_run(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.flagging import flag_transactions, select_raw_fields
 from ledgerlake.plans import jobs, runs
 from ledgerlake.schema import RAW_FIELDS
+from ledgerlake.sources.versions import read_table
 from oracle import normalized
 from rows import raw_frame
 
@@ -29,17 +30,17 @@ def _sale(second, amount):
 
 
 def _files(path):
-    return set(glob.glob(f"{path}/event_week=*/*.parquet"))
+    return set(glob.glob(f"{path}/*/event_week=*/*.parquet"))
 
 
 def test_merge_replaces_only_touched_weeks(spark, tmp_path):
     path = f"{tmp_path}/silver"
     jobs.store_silver_by_week(_flagged(spark, [_sale(5, 1), _sale(WEEK + 5, 2), _sale("unreadable", 3)]), path)
-    before = _files(path)
+    before = read_table(spark, path, [0]).inputFiles()
     new = _flagged(spark, [_sale(WEEK + 5, 20), _sale(WEEK + 6, 21), _sale("unreadable", 30)])
     merged = jobs.merge_into_silver(path, new).collect()
     assert sorted(r.amount for r in merged) == [1.0, 20.0, 21.0, 30.0]
-    assert {f for f in before if "event_week=0" in f} == before & _files(path)
+    assert before and before == read_table(spark, path, [0]).inputFiles()
     assert normalized(jobs.merge_into_silver(path, new).collect()) == normalized(merged)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.quality import quality_report, with_gate
 from ledgerlake.plans import jobs
 from ledgerlake.schema import SILVER_SCHEMA
+from ledgerlake.sources.versions import read_table
 from oracle import normalized
 from rows import EDGE_ROWS, raw_frame
 
@@ -104,8 +105,8 @@ def test_passing_run_writes_four_outputs(spark, sf001):
     assert report.passed is True and report.raw_rows == 13000
     assert report.problem_rows >= max(report.errors_amount, report.errors_risk_score, report.errors_region)
     assert report.problem_rows <= report.errors_amount + report.errors_risk_score + report.errors_region
-    assert spark.read.parquet(paths.risk_by_region).count() > 0
-    assert spark.read.parquet(paths.top_receivers).count() == 3
+    assert read_table(spark, paths.risk_by_region).count() > 0
+    assert read_table(spark, paths.top_receivers).count() == 3
 
 
 def test_report_keeps_a_given_generation_time(spark):
