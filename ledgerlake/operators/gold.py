@@ -219,13 +219,18 @@ GROUP BY 1, 2
 
 
 def risk_score_histogram(silver: DataFrame, width: int = 10) -> DataFrame:
-    """Valid risk scores per region in ``width``-point bins (bin = floor(score / width) * width)."""
+    """Valid risk scores per region in ``width``-point bins (bin = floor(score / width) * width).
+
+    Scores beyond the integers, infinite ones included, fall into the outermost bins.
+    """
+    last = (2**31 - 1) // width * width
+    score = F.greatest(F.least(F.col("risk_score"), F.lit(float(last))), F.lit(float(-last)))
     return (
         _risk_rows(silver)
         .where(F.col("risk_score").isNotNull() & ~F.isnan("risk_score"))
         .groupBy(
             "location_region",
-            (F.floor(F.col("risk_score") / F.lit(width)) * F.lit(width)).cast("int").alias("bin"),
+            (F.floor(score / F.lit(width)) * F.lit(width)).cast("int").alias("bin"),
         )
         .agg(F.count(F.lit(1)).alias("rows"))
     )

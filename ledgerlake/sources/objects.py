@@ -16,8 +16,10 @@ import csv
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -56,9 +58,8 @@ _FACTS_SCHEMA = T.StructType(
 class MissingMemberError(FileNotFoundError):
     """A ZIP archive lacks the CSV member the ingest expects."""
 
-    def __init__(self, member: str, archives: list[str], more: int = 0):
-        listed = ", ".join(archives) + (f" and {more} more" if more else "")
-        super().__init__(f"member '{member}' not found in archive(s): {listed}")
+    def __init__(self, member: str, archives: list[str]):
+        super().__init__(f"member '{member}' not found in archive(s): {', '.join(archives)}")
         self.member = member
         self.archives = archives
 
@@ -71,66 +72,78 @@ def _is_csv(path: str) -> bool:
     return path.lower().endswith(".csv")
 
 
-def _member_bytes(content: bytes, member: str) -> bytes | None:
-    """The named member of an archive, or None when it has no such member."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        try:
-            return archive.read(member)
-        except KeyError:
-            return None
+#: What reading a damaged archive or member raises.
+BROKEN = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
 
 
-def _csv_bytes(path: str, content: bytes, member: str) -> bytes | None:
-    """The CSV text of an object: the object itself or its archive member."""
-    if _is_zip(path):
-        return _member_bytes(content, member)
-    return content
+def _open_csv(path: str, content: bytes, member: str) -> BinaryIO | None:
+    """The CSV of an object, to be read piece by piece: the object itself or its
+    archive member, None when it has no such member."""
+    if not _is_zip(path):
+        return io.BytesIO(content)
+    try:
+        return zipfile.ZipFile(io.BytesIO(content)).open(member)
+    except KeyError:
+        return None
 
 
-def _decode(data: bytes) -> str:
-    text = data.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("\ufeff") else text
+def open_text(data: BinaryIO) -> io.TextIOWrapper:
+    """UTF-8 text with line ends as they are, without a byte order mark."""
+    return io.TextIOWrapper(data, encoding="utf-8-sig", errors="replace", newline="")
 
 
-def _records(text: str) -> tuple[list[str], Iterator[list[str]]]:
+def _records(text: Iterable[str]) -> tuple[list[str], Iterator[list[str]]]:
     """Header names and the data records that follow; blank lines give no record.
 
     Quoted fields keep their commas and line breaks; CR LF ends a line like LF.
     """
-    csv.field_size_limit(max(len(text), 1 << 17))  # no field is too long
-    reader = csv.reader(io.StringIO(text, newline=""))
+    csv.field_size_limit(sys.maxsize)  # no field is too long
+    reader = csv.reader(text)
     header = next(reader, None) or []
     return header, (rec for rec in reader if rec)
 
 
-def physical_lines(data: bytes) -> int:
-    """Data lines of a CSV text: LF-ended lines (plus an unended last one) minus the header."""
-    if not data:
-        return 0
-    lines = data.count(b"\n") + (0 if data.endswith(b"\n") else 1)
-    return max(lines - 1, 0)
+def field_records(text: Iterable[str]) -> Iterator[tuple[str | None, ...]]:
+    """The raw fields of each record, found by header name; an empty field is None."""
+    header, records = _records(text)
+    position = {}
+    for i, name in enumerate(header):
+        position.setdefault(name, i)
+    index = [position.get(c) for c in RAW_FIELDS]
+    for rec in records:
+        width = len(rec)
+        yield tuple((rec[i] or None) if i is not None and i < width else None for i in index)
+
+
+class _Lines(io.RawIOBase):
+    """Counts physical data lines of what is read through it: LF-ended ones and an
+    unended last one, minus the header."""
+
+    def __init__(self, data: BinaryIO):
+        self.data, self.ended, self.last = data, 0, b"\n"
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        piece = self.data.read(len(buffer))
+        buffer[: len(piece)] = piece
+        self.ended, self.last = self.ended + piece.count(b"\n"), piece[-1:] or self.last
+        return len(piece)
+
+    def count(self) -> int:
+        return max(self.ended + (self.last != b"\n") - 1, 0)
 
 
 def _scan_objects(batches: Iterator[pd.DataFrame], member: str) -> Iterator[pd.DataFrame]:
     out: list[tuple] = []
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            data = _csv_bytes(path, content, member)
+            data = _open_csv(path, content, member)
             if data is None:
                 raise MissingMemberError(member, [path])
-            header, records = _records(_decode(data))
-            position = {}
-            for i, name in enumerate(header):
-                position.setdefault(name, i)
-            index = [position.get(c) for c in RAW_FIELDS]
-            for rec in records:
-                width = len(rec)
-                out.append(
-                    tuple(
-                        (rec[i] or None) if i is not None and i < width else None for i in index
-                    )
-                    + (path,)
-                )
+            for rec in field_records(open_text(data)):
+                out.append((*rec, path))
                 if len(out) >= _BATCH_ROWS:
                     yield pd.DataFrame(out, columns=SCAN_SCHEMA.fieldNames())
                     out = []
@@ -142,23 +155,33 @@ def _object_facts(batches: Iterator[pd.DataFrame], member: str) -> Iterator[pd.D
     for batch in batches:
         rows = []
         for path, content in zip(batch["path"], batch["content"]):
-            data = _csv_bytes(path, content, member)
-            found = (data is not None) if _is_zip(path) else None
-            if data is None:
-                rows.append((path, found, None, None, None))
-                continue
-            header, records = _records(_decode(data))
-            rows.append((path, found, header, sum(1 for _ in records), physical_lines(data)))
+            try:
+                data = _open_csv(path, content, member)
+                if data is None:
+                    rows.append((path, False, None, None, None))
+                    continue
+                lines = _Lines(data)
+                header, records = _records(open_text(io.BufferedReader(lines, 1 << 16)))
+                rows.append((path, True if _is_zip(path) else None, header, sum(1 for _ in records), lines.count()))
+            except BROKEN:
+                rows.append((path, False, None, None, None))
         yield pd.DataFrame(rows, columns=_FACTS_SCHEMA.fieldNames())
 
 
+def _readable(content: bytes, member: str) -> bool:
+    """Whether an archive holds the member, whole."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as data:
+            while data.read(1 << 20):
+                pass
+        return True
+    except (KeyError, *BROKEN):
+        return False
+
+
 def _member_listing(batches: Iterator[pd.DataFrame], member: str) -> Iterator[pd.DataFrame]:
-    # Reads only each archive's central directory.
     for batch in batches:
-        found = []
-        for content in batch["content"]:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                found.append(member in archive.namelist())
+        found = [_readable(content, member) for content in batch["content"]]
         yield pd.DataFrame({"path": batch["path"], "member_found": found})
 
 
@@ -203,7 +226,7 @@ def csv_object_scan(objects: DataFrame) -> DataFrame:
 
 
 def archives_missing_member(objects: DataFrame, member: str = DEFAULT_MEMBER) -> DataFrame:
-    """Paths of ZIP archives that lack ``member``."""
+    """Paths of ZIP archives that lack ``member`` or can't be read."""
     schema = T.StructType(
         [T.StructField("path", T.StringType(), True), T.StructField("member_found", T.BooleanType(), True)]
     )
@@ -227,15 +250,13 @@ def zip_member_scan(objects: DataFrame, member: str = DEFAULT_MEMBER, skip_missi
     Other members (a manifest, say) are ignored. An archive without the member
     raises :class:`MissingMemberError` naming the member and the archive,
     unless ``skip_missing``, in which case it is left out and listed in
-    ``skipped``. The check reads only archive directories and runs before the scan.
+    ``skipped``; so is one that is damaged. The check runs before the scan.
     """
     zips = zip_objects(objects)
     missing = archives_missing_member(zips, member)
     if not skip_missing:
-        shown = [r["path"] for r in missing.limit(20).collect()]
-        if shown:
-            more = missing.count() - len(shown) if len(shown) == 20 else 0
-            raise MissingMemberError(member, shown, more)
+        if shown := [r["path"] for r in missing.collect()]:  # a short text per faulty archive
+            raise MissingMemberError(member, shown)
         return ZipScan(records=_scan(zips, member), skipped=missing)
     kept = zips.join(missing, "path", "left_anti")
     return ZipScan(records=_scan(kept, member), skipped=missing)
@@ -269,7 +290,8 @@ def bronze_object_validation(objects: DataFrame, member: str = DEFAULT_MEMBER) -
     kind is csv or zip; member_found is NULL for CSV; missing_columns lists the
     raw fields absent from the header (in field order) and extra_columns the
     header names that are not fields (in header order); valid means the member
-    is not missing, no field is missing and there is at least one record.
+    is not missing, no field is missing and there is at least one record. An
+    archive that can't be read counts as lacking the member.
     """
     fields = F.array(*[F.lit(c) for c in RAW_FIELDS])
     kind = F.when(F.lower(F.col("path")).endswith(".zip"), F.lit("zip")).when(
