@@ -10,11 +10,13 @@ in full, once per pair.
 
 Equal documents count as one. In a large group of near copies most pairs need
 no look either: every document is first compared with a few leaders of its
-shingles, and after that only documents that are not yet in one component.
+shingles, those that stay apart with a few more, and after that only documents
+that are not yet in one component.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -166,6 +168,17 @@ def _verify(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return verify
 
 
+def forget_finished_shuffles(spark: SparkSession) -> None:
+    """Free the disks of shuffles that nothing will read again.
+
+    Spark deletes a shuffle's files when its description is collected as garbage on
+    the driver. A driver with little to do hardly ever collects, and a job of many
+    steps would keep the files of all of them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Shingle count and group of every document: doc_id, n_shingles, component_id.
 
@@ -180,8 +193,11 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
+        forget_finished_shuffles(spark)
         return spark.read.parquet(f"{folder}/{name}")
 
+    forget_finished_shuffles(spark)
+
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rarity = shingle_rarity(docs, words)
     sets = written(docs.mapInArrow(_prefixes(rarity, words, percent), _PREFIX), "sets")
@@ -217,15 +233,27 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     first = written(first.filter(_may_link("x", "y", percent)).select(*ordered).distinct(), "leader-pairs")
     found = links(first, "leader-links")
 
-    groups = connected_components(found)
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    named = rows.join(groups.join(sizes, "component"), rows.doc_id == groups.node, "left").select(
-        "shingle", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group"), F.coalesce("size", F.lit(1)).alias("size")
+    def still_open(links: DataFrame, name: str) -> DataFrame:
+        """Rows of shingles whose documents aren't all in one group yet, with the largest group there."""
+        groups = connected_components(links)
+        sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+        named = rows.join(groups.join(sizes, "component"), rows.doc_id == groups.node, "left").select(
+            "shingle", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group"), F.coalesce("size", F.lit(1)).alias("size")
+        )
+        main = named.groupBy("shingle").agg(
+            F.max(F.struct("size", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members")
+        ).filter("members > 2 and low <> high").select("shingle", F.col("main.group").alias("main"))
+        return written(named.join(main, "shingle"), name)
+
+    # A document unlike the first leader is often like another one of the group.
+    left = still_open(found, "left")
+    leaders = left.filter("group = main").groupBy("shingle").agg(
+        F.min_by(member, F.struct(F.xxhash64("doc_id", F.col("shingle") % 4, F.lit(1)), "doc_id")).alias("y")
     )
-    main = named.groupBy("shingle").agg(
-        F.max(F.struct("size", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members")
-    ).filter("members > 2 and low <> high").select("shingle", F.col("main.group").alias("main"))
-    open_rows = written(named.join(main, "shingle").join(spread.select("doc_id", "odd").distinct(), "doc_id"), "open")
+    tried = left.filter("group <> main").select("shingle", member.alias("x")).join(leaders, "shingle").filter(_may_link("x", "y", percent))
+    tried = written(tried.select(*ordered).distinct().join(first, ["a", "b"], "left_anti"), "more-leader-pairs")
+    found, first = found.unionByName(links(tried, "more-leader-links")), first.unionByName(tried)
+    open_rows = written(still_open(found, "still-left").join(spread.select("doc_id", "odd").distinct(), "doc_id"), "open")
     member = F.struct("doc_id", "n", "place", "group", "main", "odd")
     x = open_rows.filter(F.col("group") != F.col("main")).select("shingle", member.alias("x"))
     y = open_rows.select("shingle", member.alias("y"))
