@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import (
     activity,
+    alarms,
     approx,
     audit,
     distributions,
@@ -20,7 +21,9 @@ from ledgerlake.operators import (
     graph,
     history,
     models,
+    payments,
     quality,
+    spelling,
     upsert,
 )
 from ledgerlake.operators.dedup import priority_dedup as _priority_dedup
@@ -308,6 +311,22 @@ def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.transaction_history(raw_table(spark, tables_dir))
 
 
+def risk_by_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.risk_by_region_history(transaction_history(spark, tables_dir))
+
+
+def distinct_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.distinct_payments(flag_transactions(spark, tables_dir))
+
+
+def bad_delivery_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alarms.bad_delivery_alarm(_new_records(spark, tables_dir))
+
+
+def misspelt_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spelling.misspelt_values(raw_table(spark, tables_dir), silver_table(spark, tables_dir))
+
+
 def prior_wallet_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.prior_wallet_activity(silver_table(spark, tables_dir))
 
