@@ -23,6 +23,7 @@ from ledgerlake.operators import (
     models,
     payments,
     quality,
+    rules,
     spelling,
     upsert,
 )
@@ -327,6 +328,10 @@ def misspelt_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.misspelt_values(raw_table(spark, tables_dir), silver_table(spark, tables_dir))
 
 
+def column_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.column_rules(silver_table(spark, tables_dir))
+
+
 def prior_wallet_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.prior_wallet_activity(silver_table(spark, tables_dir))
 
