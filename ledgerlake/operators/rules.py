@@ -6,42 +6,50 @@ ones rules out most large ones before any row is counted:
 
 * a set has at least as many value combinations as each of its parts, and
   at most their product;
-* a set with few combinations can't settle a column with many common values;
+* a set with few combinations can't settle a column with many common values, nor
+  one that splits its groups into many more;
 * once a part of a set is a rule, the set says nothing new.
 
-What is left is counted with grouping sets over the distinct value combinations
-of the columns still in play. Only one line per set reaches the driver.
+What is left is counted in one pass a size: each distinct value combination of the
+columns still in play is repeated for every set, with only that set's columns filled.
+Only one line per set reaches the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.workspace import cut_lineage
 
-#: Grouping sets counted in one job; each multiplies the rows once.
-SETS_PER_JOB = 48
-
 RULES_SCHEMA = "determinant array<string>, column_name string, broken_rows bigint, broken_share double"
 
 Columns = tuple[int, ...]
 
 
-def _set_counts(rows: DataFrame, sets: list[Columns]) -> tuple[DataFrame, dict[Columns, int]]:
-    """Rows per value combination of each set, and the number that column ``set`` gives each set."""
-    used = sorted({i for s in sets for i in s})
-    names = [f"c{i}" for i in used]
-    numbers = {s: sum(1 << (len(used) - 1 - at) for at, i in enumerate(used) if i not in s) for s in sets}
-    grouped = rows.groupingSets([[F.col(f"c{i}") for i in s] for s in sets], *names)
-    return grouped.agg(F.grouping_id().alias("set"), F.sum("rows").alias("rows")), numbers
+def _bits(columns: Iterable[int]) -> int:
+    return sum(1 << i for i in columns)
+
+
+def _has(bits: str, i: int) -> Column:
+    return F.col(bits).bitwiseAND(F.lit(1 << i)) != 0
+
+
+def _set_counts(rows: DataFrame, wanted: Mapping[Columns, Iterable[int]]) -> DataFrame:
+    """Rows per value combination of each set; ``set`` and ``targets`` hold a bit per column."""
+    used = sorted({i for s in wanted for i in s})
+    sets = F.array(*(F.struct(F.lit(_bits(s)).cast("long").alias("set"), F.lit(_bits(t)).cast("long").alias("targets")) for s, t in wanted.items()))
+    each = rows.select(F.inline(sets), "rows", *(f"c{i}" for i in used))
+    filled = each.select("set", "targets", "rows", *(F.when(_has("set", i), F.col(f"c{i}")).alias(f"c{i}") for i in used))
+    return filled.groupBy("set", "targets", *(f"c{i}" for i in used)).agg(F.sum("rows").alias("rows"))
 
 
 def _single_columns(rows: DataFrame, width: int, percent: int) -> dict[int, tuple[int, int, int]]:
     """Per column: distinct values, rows of the commonest, and how many values a rule for it must tell apart."""
-    counts, numbers = _set_counts(rows, [(i,) for i in range(width)])
+    counts = _set_counts(rows, {(i,): () for i in range(width)})
     alike = counts.groupBy("set", "rows").agg(F.count("*").alias("values"))
     all_rows = Window.partitionBy("set")
     common_first = all_rows.orderBy(F.desc("rows"))
@@ -55,22 +63,21 @@ def _single_columns(rows: DataFrame, width: int, percent: int) -> dict[int, tupl
         F.sum("values").alias("n"), F.max("top").alias("top"),
         F.min(F.when(enough, F.col("so_far") - F.col("values") + 1)).alias("needed"),
     )
-    by_number = {r["set"]: (r["n"], r["top"], r["needed"]) for r in found.collect()}
-    return {i: by_number[numbers[(i,)]] for i in range(width)} if by_number else {}
+    return {r["set"].bit_length() - 1: (r["n"], r["top"], r["needed"]) for r in found.collect()}
 
 
 def _held_rows(rows: DataFrame, wanted: dict[Columns, set[int]]) -> list[tuple[Columns, int, int, int, int]]:
     """For each set and each of its columns asked for: the groups that the others form, the rows
     holding their group's commonest value of it, and the set's value combinations."""
-    counts, numbers = _set_counts(rows, list(wanted))
-    values = [c for c in counts.columns if c not in ("set", "rows")]
-    asked = [F.when(F.col("set").isin([numbers[s] for s in wanted if int(c[1:]) in wanted[s]]), F.lit(int(c[1:]))) for c in values]
-    each = counts.withColumn("target", F.explode(F.array_compact(F.array(*asked))))
+    counts = _set_counts(rows, wanted)
+    values = [c for c in counts.columns if c not in ("set", "targets", "rows")]
+    asked = F.array_compact(F.array(*(F.when(_has("targets", int(c[1:])), F.lit(int(c[1:]))) for c in values)))
+    each = counts.withColumn("target", F.explode(asked))
     others = [F.when(F.col("target") != int(c[1:]), F.col(c)).alias(c) for c in values]
     groups = each.select("set", "target", "rows", *others).groupBy("set", "target", *values)
     held = groups.agg(F.max("rows").alias("held"), F.count("*").alias("parts")).groupBy("set", "target")
     found = held.agg(F.count("*").alias("n"), F.sum("held").alias("held"), F.sum("parts").alias("parts")).collect()
-    sets = {number: s for s, number in numbers.items()}
+    sets = {_bits(s): s for s in wanted}
     return [(sets[r["set"]], r["target"], r["n"], r["held"], r["parts"]) for r in found]
 
 
@@ -84,7 +91,8 @@ def column_rules(table: DataFrame, largest: int = 3, percent: int = 20) -> DataF
     is reported. A set must have at most half as many value combinations as the
     table has rows, since a near-unique set settles everything by chance. NULL
     and NaN are values like any other; a column with one value has no rules.
-    Columns that can't be grouped by, such as maps, must be left out.
+    Columns that can't be grouped by, such as maps, must be left out, and a table
+    may have up to 63.
     """
     spark, names = table.sparkSession, table.columns
     plain = table.toDF(*(f"c{i}" for i in range(len(names))))
@@ -96,29 +104,41 @@ def column_rules(table: DataFrame, largest: int = 3, percent: int = 20) -> DataF
     settled = [i for i, (n, _, needed) in single.items() if n > 1 and 2 * needed <= total]
     in_play = sorted({*settling, *settled})
     rows = cut_lineage(plain.groupBy(*(f"c{i}" for i in in_play)).agg(F.count("*").alias("rows"))) if in_play else plain
+    tasks = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < tasks:  # a few rows become many when repeated for every set
+        rows = rows.repartition(tasks)
 
     least = {(i,): n for i, (n, _, _) in single.items()}
     most = dict(least)
+
+    def combinations_of(chosen: Columns) -> tuple[int, int]:
+        """Bounds of the number of value combinations, exact for sets already counted."""
+        if chosen not in least:
+            parts = [combinations_of(chosen[:at] + chosen[at + 1 :]) for at in range(len(chosen))]
+            least[chosen] = max(low for low, _ in parts)
+            most[chosen] = min(high * single[i][0] for (_, high), i in zip(parts, chosen))
+        return least[chosen], most[chosen]
+
     rules: dict[tuple[Columns, int], int] = {}
     for size in range(1, largest + 1):
         wanted: dict[Columns, set[int]] = {}
         for chosen in combinations(settling, size):
-            if chosen not in least:
-                parts = [chosen[:at] + chosen[at + 1 :] for at in range(size)]
-                least[chosen] = max(least[p] for p in parts)
-                most[chosen] = min(most[p] * single[i][0] for p, i in zip(parts, chosen))
-            if 2 * least[chosen] > total:
+            low, high = combinations_of(chosen)
+            if 2 * low > total:
                 continue
+            groups = min(high, total // 2)
             for target in settled:
-                known = any((part, target) in rules for n in range(1, size) for part in combinations(chosen, n))
-                if target not in chosen and not known and min(most[chosen], total // 2) >= single[target][2]:
-                    wanted.setdefault(tuple(sorted((*chosen, target))), set()).add(target)
-        sets = sorted(wanted)
-        for start in range(0, len(sets), SETS_PER_JOB):
-            for whole, target, n, held, parts in _held_rows(rows, {s: wanted[s] for s in sets[start : start + SETS_PER_JOB]}):
-                least[whole] = most[whole] = parts
-                if 2 * n <= total and 100 * (total - held) <= percent * (total - single[target][1]):
-                    rules[tuple(i for i in whole if i != target), target] = total - held
+                if target in chosen or any((part, target) in rules for n in range(1, size) for part in combinations(chosen, n)):
+                    continue
+                whole = tuple(sorted((*chosen, target)))
+                # Each combination beyond one a group has a row that breaks the rule.
+                surely_broken = combinations_of(whole)[0] - groups
+                if groups >= single[target][2] and 100 * surely_broken <= percent * (total - single[target][1]):
+                    wanted.setdefault(whole, set()).add(target)
+        for whole, target, n, held, parts in _held_rows(rows, wanted) if wanted else []:
+            least[whole] = most[whole] = parts
+            if 2 * n <= total and 100 * (total - held) <= percent * (total - single[target][1]):
+                rules[tuple(i for i in whole if i != target), target] = total - held
     found = [
         ([names[i] for i in chosen], names[target], broken, broken / (total - single[target][1]))
         for (chosen, target), broken in sorted(rules.items())

@@ -12,14 +12,17 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.casts import epoch_seconds_to_timestamp, lenient_long
 from ledgerlake.operators.dedup import priority_dedup
 from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, select_raw_fields
 from ledgerlake.operators.gold import risk_by_region, top_receivers
-from ledgerlake.operators.quality import MIN_CONFORMITY, quality_report, with_gate
+from ledgerlake.operators.quality import MIN_CONFORMITY, quality_by_source_file, quality_report, with_gate
 from ledgerlake.operators.upsert import silver_upsert, upsert_change_summary
+from ledgerlake.operators.withdrawal import valid_records, withdrawal_changes
+from ledgerlake.plans.workspace import cut_lineage
 from ledgerlake.schema import REPORT_COLUMNS, REPORT_SCHEMA, SILVER_COLUMNS
 from ledgerlake.sources.objects import DEFAULT_MEMBER, bronze_object_validation, bronze_records, raw_line_count
 from ledgerlake.sources.tables import overwrite_json, overwrite_parquet, read_json, read_parquet
@@ -186,10 +189,14 @@ def bronze_objects_to_silver(
     return ObjectIngestResult(ingest=ingest, skipped_archives=scanned.skipped)
 
 
+def _event_week(timestamp: Column) -> Column:
+    """Week of a timestamp; those that are NULL share a week of their own."""
+    return F.coalesce(F.floor(F.unix_seconds(timestamp) / F.lit(7 * 86400)).cast("int"), F.lit(_NO_WEEK))
+
+
 def _by_week(silver: DataFrame) -> DataFrame:
-    """Silver rows with the week of their timestamp; rows without one share a week of their own."""
-    week = F.floor(F.unix_seconds("timestamp") / F.lit(7 * 86400)).cast("int")
-    return silver.select(*SILVER_COLUMNS, F.coalesce(week, F.lit(_NO_WEEK)).alias("event_week"))
+    """Silver rows with the week of their timestamp."""
+    return silver.select(*SILVER_COLUMNS, _event_week(F.col("timestamp")).alias("event_week"))
 
 
 def store_silver_by_week(silver: DataFrame, silver_path: str) -> DataFrame:
@@ -269,6 +276,37 @@ def landing_update_run(
     )
 
 
+def withdraw_bad_deliveries(raw: DataFrame, paths: RunPaths, threshold: float = MIN_CONFORMITY) -> DataFrame:
+    """Take deliveries below the quality limit back out of Silver; return the transactions changed.
+
+    ``raw`` holds all records landed so far, and Silver (stored by
+    :func:`store_silver_by_week`) their valid ones. Each withdrawn delivery is
+    logged by name. Only the event weeks of changed transactions are built anew,
+    from the remaining deliveries, and all take effect at once: a run that stops
+    leaves the old or the new table, and a second run changes nothing. A new report is
+    saved; both Gold tables follow if Silver passes the gate, else stay as they were.
+    """
+    bad = cut_lineage(quality_by_source_file(raw).where(F.col("conformity_overall") < threshold).select("source_file"))
+    for row in bad.toLocalIterator():
+        _LOG.warning("withdrew %s: its conformity is below %s%%", row.source_file, threshold)
+    changes = cut_lineage(withdrawal_changes(raw, bad))
+    changed = changes.select(_event_week(epoch_seconds_to_timestamp(F.col("timestamp_unix"))).alias("week")).distinct()
+    weeks = [r.week for r in changed.collect()]  # as many as the calendar has, at most
+    if weeks:
+        week = _event_week(epoch_seconds_to_timestamp(lenient_long("timestamp")))
+        rest = valid_records(raw.join(bad, "source_file", "left_anti").where(week.isin(weeks)))
+        replace_parts(_by_week(rest), paths.silver, "event_week", emptied=weeks)
+    silver = read_table(raw.sparkSession, paths.silver)
+    try:
+        report_and_gate(silver, None, paths.report, threshold)
+    except QualityGateError as failure:
+        _LOG.warning("Gold stays as it was: %s", failure)
+        return changes
+    publish_risk_by_region(silver, paths.risk_by_region)
+    publish_top_receivers(silver, paths.top_receivers)
+    return changes
+
+
 def report_from_objects(
     objects: DataFrame,
     staging_path: str,

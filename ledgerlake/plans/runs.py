@@ -28,6 +28,7 @@ from ledgerlake.operators import (
     upsert,
 )
 from ledgerlake.operators.dedup import priority_dedup as _priority_dedup
+from ledgerlake.operators.withdrawal import valid_records
 from ledgerlake.plans import jobs
 from ledgerlake.plans.workspace import new_run_dir
 from ledgerlake.sources import objects as bronze
@@ -301,6 +302,14 @@ def landing_update_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.landing_update_run(bronze_objects(spark, tables_dir), paths, f"{out}/landed")
 
 
+def withdraw_bad_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "withdraw_bad_deliveries")
+    paths = jobs.RunPaths(*(f"{out}/{name}" for name in ("silver", "report", "risk_by_region", "top_receivers")))
+    raw = raw_table(spark, tables_dir)
+    jobs.store_silver_by_week(valid_records(raw), paths.silver)
+    return jobs.withdraw_bad_deliveries(raw, paths)
+
+
 def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.upsert_change_summary(silver_table(spark, tables_dir), _new_records(spark, tables_dir))
 

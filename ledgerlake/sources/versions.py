@@ -95,15 +95,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def replace_parts(df: DataFrame, path: str, part: str, keep_others: bool = True) -> DataFrame:
+def replace_parts(
+    df: DataFrame, path: str, part: str, keep_others: bool = True, emptied: Iterable[object] = ()
+) -> DataFrame:
     """Replace the parts that ``df`` has rows of, by its column ``part``, which isn't stored.
 
     A part gets few files, yet a large one is split. Without ``keep_others`` the
-    table then has no parts but these.
+    table then has no parts but these; parts named in ``emptied`` go unless ``df`` has rows of them.
     """
     spark, before, folder = df.sparkSession, current_version(df.sparkSession, path), f"data-{uuid.uuid4().hex}"
     df.hint("rebalance", part).write.partitionBy(part).parquet(f"{path}/{folder}")
     written = {n.split("=", 1)[1]: f"{folder}/{n}" for n in _names(spark, f"{path}/{folder}") if n.startswith(f"{part}=")}
-    others = before.parts if before and keep_others else {}
+    gone = {str(p) for p in emptied}
+    others = {p: f for p, f in before.parts.items() if p not in gone} if before and keep_others else {}
     _publish(spark, path, Version(before.number + 1 if before else 0, {**others, **written}, df.drop(part).schema))
     return read_table(spark, path)

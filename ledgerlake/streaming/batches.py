@@ -9,8 +9,8 @@ folder. Readers see a table partitioned by ``batch_id``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -58,12 +58,20 @@ def write_batch_once(
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All complete batches of the table at ``root`` (with a ``batch_id`` column), or None."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(root)
-    except AnalysisException:
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All complete batches of the table at ``root`` (with a ``batch_id`` column), or None.
+
+    A batch still being written, or left half-written by a failure, is not read.
+    None means that no batch with a row was completed yet; any other fault is raised.
+    """
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    folders = [status.getPath().getParent().toString() for status in found or []]
+    if not folders:
         return None
+    try:
+        return spark.read.option("basePath", root).parquet(*folders)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a partitioned batch without rows has no file
+            return None
+        raise

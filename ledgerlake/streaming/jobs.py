@@ -30,7 +30,11 @@ from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, se
 from ledgerlake.operators.gold import valid_sales
 from ledgerlake.operators.quality import MIN_CONFORMITY, conformity, raw_flag_expressions
 from ledgerlake.schema import FLAG_REGION, FLAG_RISK, KEY_ADDRESSES, RAW_FIELDS, SILVER_COLUMNS
-from ledgerlake.streaming.batches import is_complete, read_batches, write_batch_once
+from ledgerlake.streaming.batches import read_batches, write_batch_once
+
+
+#: Batches after which a Silver change log is compacted, so that reading it stays cheap.
+COMPACT_EVERY = 24
 
 
 @dataclass(frozen=True)
@@ -89,9 +93,6 @@ def _silver_parts(spark: SparkSession, log_path: str, before_batch: int | None =
     if base is not None:
         versions = base if before_batch is None else base.where(F.col("batch_id") < F.lit(before_batch))
         newest = versions.agg(F.max("batch_id")).first()[0]
-        # Walk down from the newest version to the newest one written completely.
-        while newest is not None and not is_complete(spark, compacted_path(log_path), newest):
-            newest = versions.where(F.col("batch_id") < F.lit(newest)).agg(F.max("batch_id")).first()[0]
         if newest is not None:
             covered = newest
             parts.append(base.where(F.col("batch_id") == F.lit(covered)).drop("batch_id"))
@@ -252,11 +253,11 @@ def _maybe_compact(spark: SparkSession, log_path: str, batch_id: int, compact_ev
 
 
 def incremental_bronze_ingest(
-    stream: DataFrame, paths: StreamPaths, trigger_once: bool = True, compact_every: int = 0
+    stream: DataFrame, paths: StreamPaths, trigger_once: bool = True, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
     """Ingest a raw-record stream into Silver batch by batch (table ``silver_log``).
 
-    With ``compact_every`` > 0 the log is compacted after every that many batches.
+    The log is compacted after every ``compact_every`` batches, or never if that is 0.
     """
     log = paths.table("silver_log")
 
@@ -322,7 +323,7 @@ def streaming_gold(
     trigger_once: bool = True,
     k: int = 3,
     reports: tuple[str, ...] = GOLD_REPORTS,
-    compact_every: int = 0,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep Silver and both Gold reports current as raw records stream in.
 

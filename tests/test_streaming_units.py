@@ -14,6 +14,7 @@ from ledgerlake.operators.dedup import priority_dedup
 from ledgerlake.operators.flagging import flag_transactions
 from ledgerlake.operators.gold import risk_by_region, top_receivers
 from ledgerlake.streaming import jobs
+from ledgerlake.streaming.batches import read_batches, write_batch_once
 from ledgerlake.streaming.sources import RAW_RECORD_SCHEMA, raw_record_stream
 from oracle import normalized
 from rows import raw_frame
@@ -79,6 +80,23 @@ def test_replayed_batch_changes_nothing(spark):
     assert normalized(jobs.read_silver_log(spark, log).collect()) == before
 
 
+def test_readers_see_complete_batches_only_and_real_errors(spark, tmp_path):
+    root = f"{tmp_path}/table"
+    assert read_batches(spark, root) is None
+    rows = spark.range(3).withColumn("part", F.lit(1))
+    assert write_batch_once(rows.limit(0), root, 0, partition_by=("part",)) and read_batches(spark, root) is None
+    assert write_batch_once(rows, root, 1, partition_by=("part",))
+    rows.write.partitionBy("part").parquet(f"{root}/batch_id=2")
+    os.remove(f"{root}/batch_id=2/_SUCCESS")  # as if the writer had stopped before the end
+    assert [tuple(r) for r in read_batches(spark, root).select("batch_id").distinct().collect()] == [(1,)]
+    os.makedirs(f"{root}/batch_id=1/part=2/other=3")
+    for name in os.listdir(f"{root}/batch_id=1/part=1"):
+        with open(f"{root}/batch_id=1/part=1/{name}", "wb") as damaged:
+            damaged.write(b"no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer|CANNOT_READ"):
+        read_batches(spark, root).collect()
+
+
 def test_old_landing_files_are_read_too(spark, tmp_path):
     for name, age_days in (("new", 0), ("old", 60)):
         folder = tmp_path / "landing" / name
