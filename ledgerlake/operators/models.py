@@ -101,6 +101,37 @@ def fraud_classifier(silver: DataFrame) -> DataFrame:
     return score_fraud(fit_fraud_classifier(silver), silver)
 
 
+def learn_fraud_alerts(silver: DataFrame, model_path: str, false_alarms: float = 0.05) -> None:
+    """Learn fraud from Silver and save the model with its alert limit in the new folder ``model_path``.
+
+    A fifth of the transactions, chosen by their key, is not learned from. The limit is
+    the score that a share of ``false_alarms`` of the non-fraud rows among them reaches.
+    An existing folder is an error; nothing is replaced.
+    """
+    rows, cats, nums = _fraud_rows(silver)
+    held_out = F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(5)) == 0
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    fitted = _feature_pipeline(cats, nums, model).fit(rows.where(~held_out))
+    unseen = fitted.transform(rows.where(held_out & (F.col("label") == 0)))
+    score = vector_to_array("probability")[1]
+    fitted.save(f"{model_path}/model")
+    unseen.agg(F.percentile_approx(score, 1 - false_alarms, 10_000).alias("alert_limit")).write.parquet(f"{model_path}/limit")
+
+
+def alert_incoming_fraud(records: DataFrame, model_path: str) -> DataFrame:
+    """Fraud score and alert of every record, from a model that :func:`learn_fraud_alerts` saved.
+
+    Nothing is learned here: a score depends on the record's own values and the
+    model alone. ``transaction_type`` is passed on, but neither score nor alert looks at it.
+    """
+    limit = records.sparkSession.read.parquet(f"{model_path}/limit").first().alert_limit
+    rows, _, _ = _prepare(records, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+    scored = PipelineModel.load(f"{model_path}/model").transform(rows)
+    scored = scored.select(*KEY_COLUMNS, "transaction_type", vector_to_array("probability")[1].alias("fraud_score"))
+    alert = F.coalesce(F.col("fraud_score") >= F.lit(limit).cast("double"), F.lit(False))
+    return scored.withColumn("alert", alert)
+
+
 def roc_auc(scored: DataFrame, score: str, label: str) -> float:
     """Area under the ROC curve of ``score`` against a 0/1 ``label`` (distributed)."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")

@@ -375,6 +375,12 @@ def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.fraud_classifier(silver_table(spark, tables_dir))
 
 
+def alert_incoming_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = new_run_dir(spark, "alert_incoming_fraud")
+    models.learn_fraud_alerts(silver_table(spark, tables_dir), model)
+    return models.alert_incoming_fraud(priority_dedup(spark, tables_dir), model)
+
+
 def anomaly_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.anomaly_label_classifier(silver_table(spark, tables_dir))
 

@@ -24,11 +24,6 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """Whether batch ``batch_id`` of the table at ``root`` was written completely."""
-    return _exists(spark, f"{batch_folder(root, batch_id)}/_SUCCESS")
-
-
 # Rows per written file for per-batch outputs sized from a cached batch.
 ROWS_PER_FILE = 1_000_000
 

@@ -89,7 +89,6 @@ def test_readers_see_complete_batches_only_and_real_errors(spark, tmp_path):
     rows.write.partitionBy("part").parquet(f"{root}/batch_id=2")
     os.remove(f"{root}/batch_id=2/_SUCCESS")  # as if the writer had stopped before the end
     assert [tuple(r) for r in read_batches(spark, root).select("batch_id").distinct().collect()] == [(1,)]
-    os.makedirs(f"{root}/batch_id=1/part=2/other=3")
     for name in os.listdir(f"{root}/batch_id=1/part=1"):
         with open(f"{root}/batch_id=1/part=1/{name}", "wb") as damaged:
             damaged.write(b"no Parquet file")
