@@ -34,7 +34,8 @@ _COUNTER_ROWS = 256
 #: Tasks whose counts are added up together, before those of all are.
 _TASKS_TOGETHER = 256
 #: Sections that a set's shingles fall into, a multiple of 64. For each it is
-#: noted whether their number is odd.
+#: noted whether their number is odd. A larger set has this number doubled until
+#: there are as many sections as shingles.
 SECTIONS = 512
 #: Text worked on at a time: sets and hashes take many times its size.
 _SLICE_BYTES = 1 << 20
@@ -87,29 +88,42 @@ def shingle_rarity(docs: DataFrame, words: int) -> np.ndarray:
     return np.ceil(np.log2(total + 1.0)).astype(np.uint8)
 
 
-_PREFIX = "doc_id long, n int, whole long, other long, odd array<long>, prefix binary"
+_PREFIX = "doc_id long, n int, whole long, other long, odd array<long>, all_odd binary, prefix binary"
+
+
+def _odd_sections(keys: np.ndarray) -> np.ndarray:
+    """A bit for each section, in 64-bit words."""
+    sections = SECTIONS
+    while sections < len(keys):
+        sections *= 2
+    return np.packbits(np.bincount((keys % np.uint64(sections)).astype(np.int64), minlength=sections).astype(np.uint8) & 1).view(np.int64)
+
+
+def _fold(odd: np.ndarray, size: int) -> np.ndarray:
+    """The same bits for fewer sections: a section of the shorter list holds all that lie a list apart."""
+    return np.bitwise_xor.reduce(odd.reshape(-1, size))
 
 
 def _prefixes(rarity: np.ndarray, words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=_SLICE_BYTES):
             sets, whole, other = shingle_sets(batch.column("text"), words)
-            sizes, odd, parts = [], np.zeros((len(sets), SECTIONS), np.uint8), []
-            for i, keys in enumerate(sets):
+            sizes, odd, parts = [], [], []
+            for keys in sets:
                 classes = rarity[(keys % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
                 ordered = np.sort((classes << _CLASS_BITS) | (keys >> np.uint64(6)))
-                odd[i] = np.bincount((ordered % np.uint64(SECTIONS)).astype(np.int64), minlength=SECTIONS) & 1
+                odd.append(_odd_sections(ordered))
                 sizes.append(len(keys))
                 parts.append(ordered[: len(keys) + (percent * len(keys) // -100) + 1] if len(keys) else ordered)
             ends = np.cumsum([0] + [len(p) for p in parts])
-            marks = np.packbits(odd.ravel()).view(np.int64)
+            odd_ends = np.cumsum([0] + [len(o) for o in odd])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(whole.view(np.int64)), pa.array(other.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SECTIONS // 64)), pa.array(marks)),
-                    binary_rows(np.concatenate(parts), ends),
+                    pa.array([_fold(o, SECTIONS // 64) for o in odd], pa.list_(pa.int64())),
+                    binary_rows(np.concatenate(odd), odd_ends), binary_rows(np.concatenate(parts), ends),
                 ],
-                ["doc_id", "n", "whole", "other", "odd", "prefix"],
+                ["doc_id", "n", "whole", "other", "odd", "all_odd", "prefix"],
             )
 
     return prefixes
@@ -119,7 +133,11 @@ def _pack_prefixes(table: pa.Table) -> pa.Table:
     return block_table(table.column("chunk")[0].as_py(), np.frombuffer(b"".join(table.column("prefix").to_pylist()), np.uint64))
 
 
+_SHARED = "shingle long, before long, doc_id long, n int, place int"
+
+
 def _shared(documents: pa.Table, keys: pa.Table) -> pa.Table:
+    """Shingles of each prefix that others have too, each with the one before it, if any."""
     found, rows, places, ordered = [], [], [], unpack(keys) if keys.num_rows else np.empty(0, np.uint64)
     for i, prefix in enumerate(documents.column("prefix").to_pylist()):
         prefix = np.frombuffer(prefix, np.uint64)
@@ -129,9 +147,11 @@ def _shared(documents: pa.Table, keys: pa.Table) -> pa.Table:
         rows.append(np.full(len(place), i))
     join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
     rows = join(rows).astype(np.int64)
+    shingles = join(found).astype(np.uint64).view(np.int64)
     return pa.table(
         {
-            "shingle": pa.array(join(found).astype(np.uint64).view(np.int64)),
+            "shingle": pa.array(shingles),
+            "before": pa.array(np.roll(shingles, 1), mask=np.diff(rows, prepend=-1) != 0),
             "doc_id": documents.column("doc_id").take(pa.array(rows)),
             "n": documents.column("n").take(pa.array(rows)),
             "place": pa.array(join(places).astype(np.int32)),
@@ -154,6 +174,22 @@ def _near(a: str, b: str, n: str, m: str, percent: int) -> Column:
     return (100 + percent) * (total - apart) >= 2 * percent * total
 
 
+def _nearer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The suffix filter with all sections that both sets have, which tells long texts apart too."""
+
+    def nearer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("total").to_numpy()
+            apart = np.zeros(len(total), np.int64)
+            for i, sides in enumerate(zip(batch.column("all_odd_a"), batch.column("all_odd_b"))):
+                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in sides)
+                size = min(len(x), len(y))
+                apart[i] = np.bitwise_count(_fold(x, size) ^ _fold(y, size)).sum()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (total - apart) >= 2 * percent * total))
+
+    return nearer
+
+
 def _verify(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a", _SLICE_BYTES), "text_b", _SLICE_BYTES):
@@ -192,19 +228,18 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     chunked, chunks = in_chunks(known.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "prefix")
     chunked = chunked.select("chunk", "doc_id", "n", "prefix")
     keys = recurring(chunked.groupBy("chunk").applyInArrow(_pack_prefixes, KEYS), chunks)
-    rows = written(
-        chunked.groupBy("chunk").cogroup(keys.groupBy("chunk")).applyInArrow(_shared, "shingle long, doc_id long, n int, place int"),
-        "shared",
-    )
-    involved = rows.select("doc_id").distinct()
-    texts = written(docs.join(involved, "doc_id", "left_semi"), "texts")
-    spread = sets.select("doc_id", "n", "odd").join(involved, "doc_id", "left_semi")
+    rows = written(chunked.groupBy("chunk").cogroup(keys.groupBy("chunk")).applyInArrow(_shared, _SHARED), "shared")
+    spread = written(sets.select("doc_id", "n", "odd", "all_odd").join(rows.select("doc_id").distinct(), "doc_id", "left_semi").distinct(), "spread")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
-        """Suffix filter, then the comparison in full."""
+        """Suffix filter, then the comparison in full, for which only texts of pairs that are left are moved."""
         side = lambda frame, s: frame.select(*(F.col(c).alias(s if c == "doc_id" else f"{c}_{s}") for c in frame.columns))
-        near = _near("odd_a", "odd_b", "n_a", "n_b", percent)
-        left = written(pairs.join(side(spread, "a"), "a").join(side(spread, "b"), "b").filter(near).select("a", "b").distinct(), f"{name}-pairs")
+        marks = spread.select("doc_id", "n", "all_odd")
+        marked = pairs.join(side(marks, "a"), "a").join(side(marks, "b"), "b")
+        marked = marked.select("a", "b", (F.col("n_a") + F.col("n_b")).cast("long").alias("total"), "all_odd_a", "all_odd_b")
+        left = written(marked.mapInArrow(_nearer(percent), "a long, b long").distinct(), f"{name}-pairs")
+        members = written(left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}-members")
+        texts = written(docs.join(members, "doc_id", "left_semi"), f"{name}-texts")
         both = left.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
         return written(both.mapInArrow(_verify(words, percent), "a long, b long"), name)
 
@@ -220,17 +255,19 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     groups = connected_components(found)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     named = rows.join(groups.join(sizes, "component"), rows.doc_id == groups.node, "left").select(
-        "shingle", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group"), F.coalesce("size", F.lit(1)).alias("size")
+        "shingle", "before", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group"), F.coalesce("size", F.lit(1)).alias("size")
     )
     main = named.groupBy("shingle").agg(
         F.max(F.struct("size", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members")
     ).filter("members > 2 and low <> high").select("shingle", F.col("main.group").alias("main"))
     open_rows = written(named.join(main, "shingle").join(spread.select("doc_id", "odd").distinct(), "doc_id"), "open")
-    member = F.struct("doc_id", "n", "place", "group", "main", "odd")
+    # Two documents whose shared shingle before this one is the same have already met there.
+    member = F.struct("doc_id", "n", "place", "group", "main", "odd", "before")
     x = open_rows.filter(F.col("group") != F.col("main")).select("shingle", member.alias("x"))
     y = open_rows.select("shingle", member.alias("y"))
     across = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    second = x.join(y, (x.shingle == y.shingle) & across & _may_link("x", "y", percent) & _near("x.odd", "y.odd", "x.n", "y.n", percent)).select(*ordered)
+    new = F.coalesce(F.col("x.before") != F.col("y.before"), F.lit(True))
+    second = x.join(y, (x.shingle == y.shingle) & across & new & _may_link("x", "y", percent) & _near("x.odd", "y.odd", "x.n", "y.n", percent)).select(*ordered)
     rest = links(second.distinct().join(first, ["a", "b"], "left_anti"), "other-links")
 
     groups = connected_components(copies.unionByName(found).unionByName(rest))

@@ -41,6 +41,13 @@ def test_groups_match_all_pairs(spark, make_docs):
     for _ in range(60):
         words = fresh(pick.randrange(6, 90)) + ["a", "common", "line", "of", "six", "words"]
         texts += [" ".join(words), " ".join(words[pick.randrange(4) :]).lower(), " ".join(words) + " tail"]
+    for size in (500, 1010, 4100):  # long ones near the sizes at which their marks double
+        base = fresh(size)
+        for edits in (0, 1, size // 60, size // 45, size // 40, size // 10):
+            copy = base[edits:]
+            for _ in range(edits):
+                copy[pick.randrange(len(copy))] = f"new{pick.randrange(10**6)}"
+            texts.append(" ".join(copy))
     rows = list(enumerate(texts, 10))
     sets = {i: shingles(t) for i, t in rows}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
