@@ -31,7 +31,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
-    others = link_similar(docs).filter("component_id <> doc_id").select("doc_id")
+    folder = new_run_dir(spark, "similar-others")
+    link_similar(docs).filter("component_id <> doc_id").select("doc_id").write.parquet(folder)
+    others = spark.read.parquet(folder)  # written first, so that texts are shuffled only if the ids are too many to broadcast
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
