@@ -10,16 +10,27 @@ ones rules out most large ones before any row is counted:
   one that splits its groups into many more;
 * once a part of a set is a rule, the set says nothing new.
 
-What is left is counted in one pass a size: each distinct value combination of the
-columns still in play is repeated for every set, with only that set's columns filled.
-Only one line per set reaches the driver.
+What is left is counted in one pass a size. For sets with few value combinations,
+rows are repeated for every set, with only that set's columns filled, and summed
+up before they are sent. For the others that would multiply the table. There, rows
+that agree on the set's most varied column are brought together once, and a task
+counts all sets with that column in the rows it got. A value too common for one
+task is spread over several: what they find broken is surely broken, and only for sets
+that may still be rules are its rows counted as for small sets.
+Only a few lines per set reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +38,14 @@ from ledgerlake.plans.workspace import cut_lineage
 
 RULES_SCHEMA = "determinant array<string>, column_name string, broken_rows bigint, broken_share double"
 
+# Workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Rows that a task compares at once.
+ROWS_TOGETHER = 100_000
+#: Up to so many value combinations, sums per set are small enough to be sent by every task.
+FEW_COMBINATIONS = 5_000
+
 Columns = tuple[int, ...]
 
 
@@ -81,6 +100,83 @@ def _held_rows(rows: DataFrame, wanted: dict[Columns, set[int]]) -> list[tuple[C
     return [(sets[r["set"]], r["target"], r["n"], r["held"], r["parts"]) for r in found]
 
 
+def _codes(values: pa.ChunkedArray) -> tuple[np.ndarray, int]:
+    """A number for each value, equal for equal values, and how many there are."""
+    if pa.types.is_nested(values.type):
+        values = pa.chunked_array([pa.array([repr(v) for v in values.to_pylist()], pa.string())])
+    coded = values.combine_chunks().dictionary_encode(null_encoding="encode")
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(coded.dictionary)
+
+
+def _count_together(table: pa.Table, wanted: Mapping[Columns, Iterable[int]]) -> Iterator[tuple[int, int, int, int, int]]:
+    """For each set and each column asked for: groups of the set, combinations with that column, broken rows."""
+    codes = {i: _codes(table.column(f"c{i}")) for i in {i for s, t in wanted.items() for i in (*s, *t)}}
+    weights, first = table.column("rows").to_numpy(), table.column("piece").to_numpy() == 0
+    for chosen, targets in wanted.items():
+        group, n = np.zeros(table.num_rows, np.int64), 1
+        for i in chosen:
+            found, group = np.unique(group * codes[i][1] + codes[i][0], return_inverse=True)
+            n = len(found)
+        groups = np.count_nonzero(np.bincount(group[first], minlength=n))
+        for target in targets:
+            each, values = codes[target]
+            keys = group * values + each
+            if n * values <= 20 * len(keys):
+                held = np.bincount(keys, weights, n * values).reshape(n, values).max(1)
+                parts = np.count_nonzero(np.bincount(keys[first], minlength=1))
+            else:
+                found, place = np.unique(keys, return_inverse=True)
+                starts = np.flatnonzero(np.diff(found // values, prepend=-1))
+                held = np.maximum.reduceat(np.bincount(place, weights), starts)
+                parts = np.count_nonzero(np.bincount(place[first], minlength=1))
+            yield _bits(chosen), target, groups, parts, int(weights.sum() - held.sum())
+
+
+def _broken_together(rows: DataFrame, anchor: int, wanted: Mapping[Columns, set[int]], n_rows: int, allowed: Mapping[int, float], most_groups: int) -> list[tuple[Columns, int, int, int, int]]:
+    """As ``_held_rows``, with broken instead of held rows, for sets that all have the column ``anchor``.
+
+    Sets that surely break more than ``allowed`` rows or form more than ``most_groups``
+    groups may have too low figures, though still beyond these limits.
+    """
+    column, used = f"c{anchor}", sorted({i for s, t in wanted.items() for i in (*s, *t)})
+    rows = rows.select("rows", *(f"c{i}" for i in used))
+    common = cut_lineage(rows.groupBy(F.col(column).alias("common")).agg(F.count("*").alias("n")).filter(F.col("n") > ROWS_TOGETHER))
+    marked = rows.join(F.broadcast(common), F.col(column).eqNullSafe(F.col("common")) & F.col("n").isNotNull(), "left")
+    pieces = F.ceil(F.col("n") / ROWS_TOGETHER)
+    piece = F.when(F.col("n").isNull(), 0).otherwise(F.pmod(F.xxhash64(*(f"c{i}" for i in used)), pieces)).cast("int")
+    spread = marked.select(*rows.columns, F.col("n").isNotNull().alias("is_common"), piece.alias("piece"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = list(batches)
+        table = pa.Table.from_batches(got) if got else None
+        for is_common in (False, True) if got else ():
+            some = table.filter(pa.compute.equal(table.column("is_common"), is_common))
+            if some.num_rows:
+                found = [pa.array(c, pa.int64()) for c in zip(*_count_together(some, wanted))]
+                yield pa.RecordBatch.from_arrays([pa.array([is_common] * len(found[0])), *found], ["is_common", "set", "target", "n", "parts", "broken"])
+
+    together = spread.repartition(-(-n_rows // ROWS_TOGETHER), column, "piece")
+    counted = together.mapInArrow(count, "is_common boolean, `set` long, target long, n long, parts long, broken long")
+    sums = counted.groupBy("set", "target", "is_common").agg(*(F.sum(c).alias(c) for c in ("n", "parts", "broken"))).collect()
+    figures = {(r["set"], r["target"], r["is_common"]): np.array([r["n"], r["parts"], r["broken"]]) for r in sums}
+    none, found, open_sets = np.zeros(3, int), {}, defaultdict(set)
+    for chosen, targets in wanted.items():
+        for target in targets:
+            rare, often = (figures.get((_bits(chosen), target, c), none) for c in (False, True))
+            found[chosen, target] = rare + often
+            if often.any() and (rare + often)[0] <= most_groups and (rare + often)[2] <= allowed[target]:
+                found[chosen, target] = rare
+                open_sets[tuple(sorted((*chosen, target)))].add(target)
+    if open_sets:
+        often = rows.join(F.broadcast(common), F.col(column).eqNullSafe(F.col("common")), "left_semi")
+        total = often.agg(F.sum("rows")).first()[0]
+        for whole, target, n, held, parts in _held_rows(often, open_sets):
+            chosen = tuple(i for i in whole if i != target)
+            if (chosen, target) in found and anchor in chosen:
+                found[chosen, target] = found[chosen, target] + (n, parts, total - held)
+    return [(chosen, target, *map(int, f)) for (chosen, target), f in found.items()]
+
+
 def column_rules(table: DataFrame, largest: int = 3, percent: int = 20) -> DataFrame:
     """Smallest column sets that settle another column: determinant, column_name, broken_rows, broken_share.
 
@@ -108,6 +204,8 @@ def column_rules(table: DataFrame, largest: int = 3, percent: int = 20) -> DataF
     if rows.rdd.getNumPartitions() < tasks:  # a few rows become many when repeated for every set
         rows = rows.repartition(tasks)
 
+    n_rows = rows.count()
+    allowed = {i: percent * (total - top) / 100 for i, (_, top, _) in single.items()}
     least = {(i,): n for i, (n, _, _) in single.items()}
     most = dict(least)
 
@@ -135,10 +233,20 @@ def column_rules(table: DataFrame, largest: int = 3, percent: int = 20) -> DataF
                 surely_broken = combinations_of(whole)[0] - groups
                 if groups >= single[target][2] and 100 * surely_broken <= percent * (total - single[target][1]):
                     wanted.setdefault(whole, set()).add(target)
-        for whole, target, n, held, parts in _held_rows(rows, wanted) if wanted else []:
-            least[whole] = most[whole] = parts
-            if 2 * n <= total and 100 * (total - held) <= percent * (total - single[target][1]):
-                rules[tuple(i for i in whole if i != target), target] = total - held
+        few = {whole: targets for whole, targets in wanted.items() if combinations_of(whole)[1] <= FEW_COMBINATIONS}
+        counted = [(whole, target, n, parts, total - held) for whole, target, n, held, parts in (_held_rows(rows, few) if few else [])]
+        many: dict[int, dict[Columns, set[int]]] = defaultdict(lambda: defaultdict(set))
+        for whole in wanted.keys() - few.keys():
+            for target in wanted[whole]:
+                chosen = tuple(i for i in whole if i != target)
+                many[max(chosen, key=lambda i: (single[i][0], i))][chosen].add(target)
+        for anchor, sets in many.items():
+            found = _broken_together(rows, anchor, dict(sets), n_rows, allowed, total // 2)
+            counted += [(tuple(sorted((*chosen, target))), target, *figures) for chosen, target, *figures in found]
+        for whole, target, n, parts, broken in counted:
+            least[whole] = max(least[whole], parts)
+            if 2 * n <= total and broken <= allowed[target]:
+                rules[tuple(i for i in whole if i != target), target] = broken
     found = [
         ([names[i] for i in chosen], names[target], broken, broken / (total - single[target][1]))
         for (chosen, target), broken in sorted(rules.items())

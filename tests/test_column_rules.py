@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from ledgerlake.operators import rules
 from ledgerlake.operators.rules import column_rules
 from ledgerlake.plans import runs
 
@@ -61,3 +62,26 @@ def test_planted_rules_of_one_two_and_three_columns(spark):
 def test_tables_without_rows_or_variety_have_no_rules(spark):
     assert column_rules(spark.createDataFrame([], "a int, b string")).count() == 0
     assert column_rules(spark.createDataFrame([(1, "x")] * 5, "a int, b string")).count() == 0
+
+
+@pytest.mark.parametrize("together", [40, 100_000])
+def test_sets_with_many_combinations_are_counted_without_repeating_the_table(spark, monkeypatch, together):
+    """Also when some values are too common for one task."""
+    repeated, plain = [], rules._set_counts
+
+    def set_counts(rows, wanted):
+        repeated.append(rows.count() * len(wanted))
+        return plain(rows, wanted)
+
+    monkeypatch.setattr(rules, "_set_counts", set_counts)
+    monkeypatch.setattr(rules, "ROWS_TOGETHER", together)
+    monkeypatch.setattr(rules, "FEW_COMBINATIONS", 20)
+    pick, rows = random.Random(7), []
+    for n in range(900):
+        a, b, c = min(pick.randrange(60), 30), pick.randrange(12), pick.randrange(3)
+        rows.append((a, b, c, None if a == 3 else a % 7 * 1.5, (a + b) % 5 + 9 * (pick.random() < 0.03), (a * b + c) % 4, n))
+    frame = spark.createDataFrame(rows, "a int, b int, c int, one double, two int, three int, id int")
+    expected = _all_rules(frame.columns, rows)
+    assert _found(column_rules(frame)) == expected and {1, 2} <= {len(e[0]) for e in expected}
+    if together > len(rows):
+        assert sum(repeated) < 15 * len(rows)
