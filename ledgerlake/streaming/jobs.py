@@ -173,8 +173,9 @@ def winner_changes(candidates: DataFrame, batch_id: int, log_path: str) -> tuple
     weeks = candidates.select("event_week").distinct()
     keys = candidates.select(*_KEY)
     # The week filter is applied to each stored part on its own, so Spark
-    # prunes every part's week partitions before anything is read.
-    pruned = [part.join(weeks, "event_week", "left_semi") for part in parts]
+    # prunes every part's week partitions before anything is read. Weeks are few
+    # and each holds many rows: shuffled by week, a whole one would meet in one task.
+    pruned = [part.join(F.broadcast(weeks), "event_week", "left_semi") for part in parts]
     touched = reduce(DataFrame.unionByName, pruned)
     touched = touched.join(keys, _null_safe_keys(touched, keys), "left_semi")
     earlier = first_per_key(touched, _KEY, priority_order()).withColumn("is_new", F.lit(False))
