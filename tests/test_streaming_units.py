@@ -129,3 +129,19 @@ def test_no_event_time_closes_hours_early(spark, tmp_path):
     assert [tuple(r) for r in found] == [
         (23, 1, 2.0, 0, 0), (29, 0, 0.0, 0, 1), (49, 1, 2.0, 0, 0), (50, 0, 0.0, 1, 0), (216, 1, 2.0, 0, 0),
     ]
+
+
+def test_earlier_rows_are_not_gathered_by_week(spark, tmp_path):
+    """Whatever Spark estimates: a week may hold most rows of the log."""
+    log, name = f"{tmp_path}/log", "spark.sql.autoBroadcastJoinThreshold"
+    first, second = (jobs.silver_candidates(raw_frame(spark, rows)) for rows in BATCHES)
+    jobs.write_candidates(first, 0, log)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        added, replaced = jobs.winner_changes(second, 1, log)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (added, replaced)]
+        assert not any("hashpartitioning(event_week" in plan for plan in plans)
+        assert (added.count(), replaced.count()) == (2, 1)
+    finally:
+        spark.conf.set(name, before)
