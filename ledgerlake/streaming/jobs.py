@@ -30,7 +30,7 @@ from ledgerlake.operators.flagging import flag_transactions, raw_flag_counts, se
 from ledgerlake.operators.gold import valid_sales
 from ledgerlake.operators.quality import MIN_CONFORMITY, conformity, raw_flag_expressions
 from ledgerlake.schema import FLAG_REGION, FLAG_RISK, KEY_ADDRESSES, RAW_FIELDS, SILVER_COLUMNS
-from ledgerlake.streaming.batches import read_batches, write_batch_once
+from ledgerlake.streaming.batches import ROWS_PER_FILE, read_batches, write_batch_once
 
 
 #: Batches after which a Silver change log is compacted, so that reading it stays cheap.
@@ -474,7 +474,9 @@ def streaming_late_row_quarantine(
         checked = late_rows(batch, prior_event, late_after_seconds).cache()
         try:
             late = checked.where("is_late").select(*RAW_FIELDS, "source_file", "received_at", F.col("lag_seconds").cast("bigint"))
-            write_batch_once(late, paths.table("quarantine"), batch_id, size_by_count=True)
+            # Late rows are few: sent to few writers, they leave few files, while all tasks look for them.
+            files = -(-late.count() // ROWS_PER_FILE)
+            write_batch_once(late.repartition(max(1, files)), paths.table("quarantine"), batch_id)
             upsert_batch(checked.where(~F.col("is_late")), batch_id, paths.table("silver_log"))
             newest = checked.agg(F.max(F.unix_seconds("event_time")).alias("m")).first()["m"]
             top = max([t for t in (prior, newest) if t is not None], default=None)

@@ -145,3 +145,23 @@ def test_earlier_rows_are_not_gathered_by_week(spark, tmp_path):
         assert (added.count(), replaced.count()) == (2, 1)
     finally:
         spark.conf.set(name, before)
+
+
+def test_all_tasks_look_for_late_rows(spark, tmp_path, monkeypatch):
+    """Late rows go to one file, but the batch they are in is not read by one task."""
+    plans, write = {}, jobs.write_batch_once
+
+    def spy(df, root, *args, **options):
+        plans[os.path.basename(root)] = df._jdf.queryExecution().optimizedPlan().toString(), options
+        return write(df, root, *args, **options)
+
+    monkeypatch.setattr(jobs, "write_batch_once", spy)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = raw_frame(spark, [dict(timestamp=str(int(start.timestamp()) - 200_000 * (n % 2))) for n in range(6)])
+    arrival = F.timestamp_seconds(F.lit(int(start.timestamp())) + F.monotonically_increasing_id() % 1000)
+    rows.coalesce(1).withColumn("source_file", F.lit("x")).withColumn("received_at", arrival).write.parquet(f"{tmp_path}/landing")
+    paths = jobs.StreamPaths(f"{tmp_path}/checkpoint", f"{tmp_path}/tables")
+    jobs.streaming_late_row_quarantine(raw_record_stream(spark, f"{tmp_path}/landing"), paths).awaitTermination()
+    assert read_batches(spark, paths.table("quarantine")).count() == 3
+    plan, options = plans["quarantine"]
+    assert plan.startswith("Repartition 1, true") and not options.get("size_by_count")
