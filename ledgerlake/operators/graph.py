@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.predicates import is_fraud
+from ledgerlake.llm.components import connected_components
 from ledgerlake.plans.workspace import cut_lineage
 
 
@@ -73,52 +74,34 @@ def undirected_edges(silver: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def number_addresses(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A number for every address at an end of ``edges`` (address, number), and the edges between numbers.
+
+    A number takes a fifth of the space of an address, in every round that follows.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("address")).distinct()
+    nodes = cut_lineage(ends.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        edges = edges.withColumnRenamed(end, "address").join(nodes, "address").drop("address").withColumnRenamed("number", end)
+    return nodes, edges
+
+
 def address_components(silver: DataFrame) -> DataFrame:
     """Connected clusters of the undirected sender-receiver graph.
 
     Each address is labelled with the smallest address (byte order) it is
-    connected to. Rounds alternate min-label propagation over the edges with
-    pointer jumping (a label takes its own label's label), which shortens
-    long chains to logarithmically many rounds. Stops when no label changes.
+    connected to. Clusters are found between numbers; the smallest address of
+    each is looked up once at the end.
     """
-    pairs = cut_lineage(undirected_edges(silver))
-    edges = spread_edges(pairs)
-    parts = edges.parts
-    # Light edges and labels are hash-partitioned on the join key with the same
-    # count, so each round's edge join reuses the stored edge layout.
-    labels = cut_lineage(
-        pairs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).repartition(parts, "node")
+    nodes, edges = number_addresses(undirected_edges(silver).where("src <= dst"))
+    found = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    # An address that only pays itself is linked with nothing.
+    clusters = cut_lineage(
+        nodes.join(found.withColumnRenamed("node", "number"), "number", "left")
+        .select("address", F.coalesce("component", "number").alias("cluster"))
     )
-    while True:
-        via_edges = (
-            edges.join(labels.withColumnRenamed("node", "src"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("neighbour_label"))
-        )
-        step = labels.join(via_edges, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("neighbour_label", "label")).alias("label"),
-        ).cache()
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.col("a.old").alias("old"),
-                F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
-            )
-        )
-        nxt = cut_lineage(jumped.repartition(parts, "node"))
-        step.unpersist()
-        done = nxt.where(F.col("label") < F.col("old")).isEmpty()
-        labels = nxt.drop("old")
-        if done:
-            break
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.select(F.col("node").alias("address"), F.col("label").alias("component")).join(
-        sizes, "component"
-    ).select("address", "component", "component_size")
+    names = clusters.groupBy("cluster").agg(F.min("address").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return clusters.join(names, "cluster").select("address", "component", "component_size")
 
 
 def fraud_exposure_hops(silver: DataFrame, max_hops: int = 3) -> DataFrame:
