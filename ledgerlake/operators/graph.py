@@ -157,55 +157,41 @@ def receiver_pagerank(
 
     score(v) = (1 - d)/n + d * (sum over senders u of score(u) w(u,v) / out(u)
     + dangling / n), where dangling is the total score of addresses that send
-    nothing. Power iteration from the uniform vector until the largest change
-    of any score, relative to the uniform score 1/n, is below ``tolerance``.
-    Scores sum to 1.
+    nothing. What doesn't come from senders is the same for every address, so the
+    scores are those of a graph where each address starts with 1 and passes on
+    d times what it gets, divided by their sum. Every round passes on only what
+    arrived in the one before, until no score changes by more than ``tolerance``
+    of the mean score. Scores sum to 1.
     """
-    pairs = _both_addresses(silver)
-    weighted = pairs.groupBy(
-        F.col("sending_address").alias("src"), F.col("receiving_address").alias("dst")
-    ).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    pairs = _both_addresses(silver).select(F.col("sending_address").alias("src"), F.col("receiving_address").alias("dst"))
+    nodes, numbered = number_addresses(pairs)
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("address", F.lit(None).cast("double").alias("score"))
+    weighted = cut_lineage(numbered.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w")))
     out_weight = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
     shares = weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
     edges = spread_edges(cut_lineage(shares))
-    parts = edges.parts
-    nodes = cut_lineage(
-        pairs.select(F.col("sending_address").alias("node"))
-        .unionByName(pairs.select(F.col("receiving_address").alias("node")))
-        .distinct()
-        .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("sends")), "node", "left")
-        .select("node", F.coalesce("sends", F.lit(False)).alias("sends"))
-        .repartition(parts, "node")
+    ranks = cut_lineage(
+        nodes.select(F.col("number").alias("node"), F.lit(1.0).alias("score"), F.lit(1.0).alias("arrived"))
+        .repartition(edges.parts, "node")
     )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("address"), F.lit(None).cast("double").alias("score"))
-    ranks = cut_lineage(nodes.select("node", "sends", F.lit(1.0 / n).alias("score")).repartition(parts, "node"))
-    dangling = ranks.where(~F.col("sends")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         incoming = (
-            edges.join(ranks.select(F.col("node").alias("src"), "score"))
+            edges.join(ranks.where("arrived > 0").select(F.col("node").alias("src"), "arrived"))
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("incoming"))
+            .agg((F.lit(damping) * F.sum(F.col("arrived") * F.col("share"))).alias("incoming"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = cut_lineage(
-            ranks.join(incoming, "node", "left").select(
-                "node",
-                "sends",
-                (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
-                F.col("score").alias("previous"),
-            ).repartition(parts, "node")
+        arrived = F.coalesce("incoming", F.lit(0.0))
+        ranks = cut_lineage(
+            ranks.join(incoming, "node", "left")
+            .select("node", (F.col("score") + arrived).alias("score"), arrived.alias("arrived"))
+            .repartition(edges.parts, "node")
         )
-        # One pass gives both the convergence test and the next round's dangling mass.
-        stats = nxt.agg(
-            F.max(F.abs(F.col("score") - F.col("previous"))).alias("delta"),
-            F.sum(F.when(~F.col("sends"), F.col("score"))).alias("dangling"),
-        ).first()
-        ranks = nxt.drop("previous")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] * n < tolerance:
+        most, total = ranks.agg(F.max("arrived"), F.sum("score")).first()
+        if most * n < tolerance * total:
             break
     else:
         raise RuntimeError(f"scores still change by more than {tolerance} after {max_rounds} rounds")
-    return ranks.select(F.col("node").alias("address"), "score")
+    scores = ranks.select(F.col("node").alias("number"), (F.col("score") / F.lit(total)).alias("score"))
+    return nodes.join(scores, "number").select("address", "score")

@@ -179,3 +179,11 @@ def test_model_size_does_not_grow_with_category_texts(spark, tables_root):
     many = silver.withColumn("purchase_pattern", F.concat_ws("-", "purchase_pattern", F.monotonically_increasing_id()))
     sizes = [models.fit_fraud_classifier(df).stages[-1].numFeatures for df in (silver, many)]
     assert sizes[1] <= sizes[0]
+
+
+def test_scores_of_short_payment_chains_need_few_rounds(spark):
+    """Nothing arrives any more once every chain has ended."""
+    pairs = [(f"s{i % 7}", f"r{i % 5}") for i in range(40)] + [("r1", "end")]
+    silver = spark.createDataFrame(pairs, "sending_address string, receiving_address string")
+    scores = {r.address: r.score for r in graph.receiver_pagerank(silver, max_rounds=3).collect()}
+    assert sum(scores.values()) == pytest.approx(1) and scores["end"] == pytest.approx(scores["s0"] + 0.85 * scores["r1"])
