@@ -76,8 +76,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``size`` bytes of text, or one row."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text (by default ``SLICE_BYTES``), or one row."""
+    size = size or SLICE_BYTES
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes)
