@@ -31,6 +31,8 @@ def test_alerts_catch_fraud_at_the_stated_false_alarm_rate(spark, sf001, tmp_pat
     assert set(normalized(expected.collect())) >= set(normalized(alone.where("timestamp is not null").join(keys, columns[:3]).select(columns).collect()))
     with pytest.raises(Exception, match="exists"):
         models.learn_fraud_alerts(runs.silver_table(spark, sf001), path)
+    scored.unpersist()
+    records.unpersist()  # plans of the same query would read it elsewhere
 
 
 def test_odd_rows_are_scored_too(spark, odd):
