@@ -32,7 +32,9 @@ from ledgerlake.llm.words import slices
 
 SPACE = "▁"
 #: Segments and neighbour checks a task remembers; it starts afresh beyond.
-REMEMBERED = 500_000
+REMEMBERED = 340_000
+#: Bytes of text encoded at once: a slice's texts and ids stand in memory several times.
+SLICE_BYTES = 1 << 20
 
 
 # No piece reaches over a border between these, so each is encoded by itself.
@@ -60,7 +62,8 @@ class PieceTransducer(dict):
         after_letters = {b for name in self.pieces for a, b in zip(name, name[1:]) if a.isalpha()}
         self.marks = "".join(set(punctuation) - after_letters)
         self.tails = {name[i:] for name in self.pieces for i in range(len(name))}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.names = names
+        self.apart: dict[int, bool] = {}
         self.borders: dict[tuple[str, bool], list[tuple[float, str]]] = {}
         written = {i: bytes([b]) for b, i in self.bytes.items()}
         written |= {i: name.replace(SPACE, " ").encode() for name, i in self.pieces.items()}
@@ -83,12 +86,16 @@ class PieceTransducer(dict):
             self.borders[piece, last] = found
         return found
 
-    def stand_apart(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` from characters ends with these two pieces."""
-        pair = left, right
+    def stand_apart(self, pair: int) -> bool:
+        """Whether merging two pieces from characters ends with these two.
+
+        ``pair`` is the id of the left one times 2**32 plus that of the right one:
+        one number takes a fraction of the memory of two strings.
+        """
         if (found := self.apart.get(pair)) is None:
             if len(self.apart) > REMEMBERED:
                 self.apart.clear()
+            left, right = self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]
             self.apart[pair] = found = self._stand_apart(self._border(left, True), self._border(right, False))
         return found
 
@@ -117,25 +124,27 @@ class PieceTransducer(dict):
         finite weight, so each position keeps one arc and the search stops there.
         """
         pieces, tails, apart = self.pieces, self.tails, self.apart
-        begins, lasts = [0], [""]
+        begins, lasts = [0], [-1]  # -1: no piece ends here
         for end in range(1, len(text) + 1):
             for start in range(end - 1, -1, -1):
                 piece = text[start:end]
-                if piece in pieces:
-                    pair = lasts[start], piece
-                    if not pair[0] or (apart[pair] if pair in apart else self.stand_apart(*pair)):
+                if (found := pieces.get(piece)) is not None:
+                    if (last := lasts[start]) < 0:
+                        break
+                    pair = last << 32 | found
+                    if apart[pair] if pair in apart else self.stand_apart(pair):
                         break
                 if piece not in tails:
-                    start, piece = end - 1, ""
+                    start, found = end - 1, -1
                     break
             else:
-                start, piece = end - 1, ""
+                start, found = end - 1, -1
             begins.append(start)
-            lasts.append(piece)
+            lasts.append(found)
         ids, end = [], len(text)
         while end:
-            start, piece = begins[end], lasts[end]
-            ids += [pieces[piece]] if piece else [self.bytes[b] for b in reversed(text[start:end].encode())]
+            start, found = begins[end], lasts[end]
+            ids += [found] if found >= 0 else [self.bytes[b] for b in reversed(text[start:end].encode())]
             end = start
         return ids[::-1]
 
@@ -172,7 +181,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = PieceTransducer(model_path)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             rows = [transducer.encode(t) for t in texts]
             ids = np.frombuffer(b"".join(rows), np.int32)

@@ -1,6 +1,8 @@
 """The transducer against the SentencePiece library, and exact round trips."""
 
 import os
+import random
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,3 +36,17 @@ def test_rows_pass_through_with_their_ids(spark, make_docs):
         assert row.piece_ids == LIBRARY.encode(row.text or "")
         assert row.restored == ("▁" not in (row.text or ""))
     assert encode_pieces(make_docs([]), MODEL).count() == 0
+
+
+def test_remembered_neighbours_take_little_memory():
+    """A task remembers hundreds of thousands, beside those of other tasks on the machine."""
+    transducer, text = PieceTransducer(MODEL), "".join(random.Random(1).choices("aehinorstdlu", k=40_000))
+    tracemalloc.start()
+    try:
+        transducer.encode(text)
+        transducer.clear()
+        transducer.borders.clear()
+        assert len(transducer.apart) > 5_000
+        assert tracemalloc.get_traced_memory()[0] < 100 * len(transducer.apart)
+    finally:
+        tracemalloc.stop()
