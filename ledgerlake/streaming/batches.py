@@ -24,8 +24,9 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-# Rows per written file for per-batch outputs sized from a cached batch.
-ROWS_PER_FILE = 1_000_000
+# Rows per written file for per-batch outputs sized from a cached batch. One task
+# reads them all from the cache, where a wide row takes some 400 bytes.
+ROWS_PER_FILE = 200_000
 
 
 def write_batch_once(

@@ -166,3 +166,13 @@ def test_all_tasks_look_for_late_rows(spark, tmp_path, monkeypatch):
     assert read_batches(spark, paths.table("quarantine")).count() == 3
     plan, options = plans["quarantine"]
     assert plan.startswith("Repartition 1, true") and not options.get("size_by_count")
+
+
+def test_no_task_writes_a_whole_large_batch(spark, tmp_path):
+    """The files of a stored batch grow in number, not in size."""
+    rows = spark.range(500_000, numPartitions=8).cache()
+    try:
+        assert write_batch_once(rows, f"{tmp_path}/table", 0, size_by_count=True)
+    finally:
+        rows.unpersist()
+    assert len(glob.glob(f"{tmp_path}/table/batch_id=0/part-*.parquet")) == 3
