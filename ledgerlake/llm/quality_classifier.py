@@ -39,6 +39,9 @@ _KINDS = 2 * _HASHED + _ENDINGS
 #: three times or more, and whether words often repeat the one before.
 _FEATURES = 2 * _KINDS + 1
 
+#: Text worked on at a time: its features take many times its size.
+_SLICE_BYTES = 1 << 20
+
 _NOT_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -103,7 +106,7 @@ _ANSWERS = ("bad", "toxic")
 
 
 def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, size=_SLICE_BYTES):
         text_of, features = text_features(batch.column("text"))
         packed = binary_rows(features.astype(np.int32), np.searchsorted(text_of, np.arange(batch.num_rows + 1)))
         yield batch.drop_columns("text").append_column("features", packed)
@@ -172,7 +175,7 @@ def score_texts(docs: DataFrame, weights: Sequence[Weights]) -> DataFrame:
         spread = np.zeros((len(weights), _FEATURES + 1))
         for row, w in zip(spread, weights):
             row[w.features], row[-1] = w.values, w.constant
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             evidence = pa.array(bad_evidence(batch.column("text"), spread), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, evidence], [*batch.schema.names, "evidence"])
 

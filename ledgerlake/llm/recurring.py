@@ -6,8 +6,6 @@ both the shuffle and the work per key small.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 4 << 20
 
 KEYS = "chunk long, keys binary"
+PARTS = f"bucket long, {KEYS}"
 
 
 def in_chunks(docs: DataFrame, size: str = "text") -> tuple[DataFrame, int]:
@@ -44,24 +43,23 @@ def contained(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
 
 
-def block_table(chunk: int, keys: np.ndarray) -> pa.Table:
-    return pa.table({"chunk": pa.array([chunk], pa.int64()), "keys": pa.array([keys.tobytes()], pa.binary())})
-
-
-def _scatter(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, packed in ((r["chunk"], r["keys"]) for batch in batches for r in batch.to_pylist()):
-            keys = np.frombuffer(packed, np.uint64)
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            found, begins = np.unique(bucket[order], return_index=True)
-            parts = np.split(keys[order], begins[1:]) if len(found) else []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()), pa.array([chunk] * len(found), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                ["bucket", "chunk", "keys"],
-            )
+def in_buckets(chunk: int, keys: np.ndarray, buckets: int) -> pa.Table:
+    """A chunk's keys as rows of ``PARTS``, one for each bucket in which equal keys of all chunks meet.
 
-    return scatter
+    To be called by the function that finds the keys: a step of its own would
+    need a second Python process beside every task that finds them.
+    """
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, begins = np.unique(bucket[order], return_index=True)
+    parts = np.split(keys[order], begins[1:]) if len(found) else []
+    return pa.table(
+        {
+            "bucket": pa.array(found, pa.int64()),
+            "chunk": pa.array([chunk] * len(found), pa.int64()),
+            "keys": pa.array([p.tobytes() for p in parts], pa.binary()),
+        }
+    )
 
 
 def _find(table: pa.Table) -> pa.Table:
@@ -77,13 +75,11 @@ def _find(table: pa.Table) -> pa.Table:
     return pa.table({"chunk": pa.array(chunks, pa.int64()), "keys": pa.array([b.tobytes() for b in blocks], pa.binary())})
 
 
-def recurring(blocks: DataFrame, chunks: int) -> DataFrame:
-    """Of each chunk's keys those that occur at least twice in all blocks together.
+def recurring(parts: DataFrame) -> DataFrame:
+    """Of each chunk's keys those that occur at least twice in all parts together.
 
-    ``blocks`` and the result have rows of (chunk, keys); a chunk may have
-    several. There are as many buckets as chunks, so a bucket gets about as
+    ``parts`` has rows as ``in_buckets`` makes them, the result has rows of (chunk, keys);
+    a chunk may have several. With as many buckets as chunks, a bucket gets about as
     many keys as a chunk sends, at any size of the corpus.
     """
-    return (
-        blocks.mapInArrow(_scatter(chunks), f"bucket long, {KEYS}").groupBy("bucket").applyInArrow(_find, KEYS)
-    )
+    return parts.groupBy("bucket").applyInArrow(_find, KEYS)

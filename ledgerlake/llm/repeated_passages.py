@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.recurring import KEYS, at_most_twice, block_table, contained, in_chunks, recurring, unpack
+from ledgerlake.llm.recurring import PARTS, at_most_twice, contained, in_buckets, in_chunks, recurring, unpack
 from ledgerlake.llm.words import sequence_hashes, split_words, word_hashes
 
 #: Words in the phrases that stand for windows; shorter windows use all their words.
@@ -70,20 +70,20 @@ def _windows(texts: pa.ChunkedArray, length: int) -> _Windows:
     return _Windows(hashes, inside, sequence_hashes(hashes, length)[inside], least[inside], chosen, words.first)
 
 
-def _phrases(length: int) -> Callable[[pa.Table], pa.Table]:
+def _phrases(length: int, chunks: int) -> Callable[[pa.Table], pa.Table]:
     def phrases(docs: pa.Table) -> pa.Table:
-        return block_table(docs.column("chunk")[0].as_py(), at_most_twice(_windows(docs.column("text"), length).chosen))
+        return in_buckets(docs.column("chunk")[0].as_py(), at_most_twice(_windows(docs.column("text"), length).chosen), chunks)
 
     return phrases
 
 
-def _candidates(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _candidates(length: int, chunks: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
         if not docs.num_rows or not phrases.num_rows:
-            return block_table(0, np.empty(0, np.uint64)).slice(1)
+            return in_buckets(0, np.empty(0, np.uint64), chunks)
         windows = _windows(docs.column("text"), length)
         found = windows.full[contained(windows.phrase, unpack(phrases))]
-        return block_table(docs.column("chunk")[0].as_py(), at_most_twice(found))
+        return in_buckets(docs.column("chunk")[0].as_py(), at_most_twice(found), chunks)
 
     return candidates
 
@@ -148,9 +148,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     """
     rows, chunks = in_chunks(docs.select(F.col("doc_id").cast("long"), "text"))
     by_chunk = lambda frame: frame.groupBy("chunk")
-    phrases = recurring(by_chunk(rows).applyInArrow(_phrases(length), KEYS), chunks)
-    candidates = by_chunk(rows).cogroup(by_chunk(phrases)).applyInArrow(_candidates(length), KEYS)
-    again = recurring(candidates, chunks)
+    phrases = recurring(by_chunk(rows).applyInArrow(_phrases(length, chunks), PARTS))
+    candidates = by_chunk(rows).cogroup(by_chunk(phrases)).applyInArrow(_candidates(length, chunks), PARTS)
+    again = recurring(candidates)
     return by_chunk(rows).cogroup(by_chunk(again)).applyInArrow(
         _remove(length), "doc_id long, text string, n_words long, n_removed long"
     )

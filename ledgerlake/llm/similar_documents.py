@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.recurring import KEYS, block_table, contained, in_chunks, recurring, unpack
+from ledgerlake.llm.recurring import PARTS, contained, in_buckets, in_chunks, recurring, unpack
 from ledgerlake.llm.words import binary_rows, mix, sequence_hashes, slices, split_words, whole_hashes, word_hashes
 from ledgerlake.plans.workspace import new_run_dir
 
@@ -129,8 +129,11 @@ def _prefixes(rarity: np.ndarray, words: int, percent: int) -> Callable[[Iterato
     return prefixes
 
 
-def _pack_prefixes(table: pa.Table) -> pa.Table:
-    return block_table(table.column("chunk")[0].as_py(), np.frombuffer(b"".join(table.column("prefix").to_pylist()), np.uint64))
+def _deal_prefixes(chunks: int) -> Callable[[pa.Table], pa.Table]:
+    def deal(table: pa.Table) -> pa.Table:
+        return in_buckets(table.column("chunk")[0].as_py(), np.frombuffer(b"".join(table.column("prefix").to_pylist()), np.uint64), chunks)
+
+    return deal
 
 
 _SHARED = "shingle long, before long, doc_id long, n int, place int"
@@ -227,7 +230,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     chunked, chunks = in_chunks(known.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "prefix")
     chunked = chunked.select("chunk", "doc_id", "n", "prefix")
-    keys = recurring(chunked.groupBy("chunk").applyInArrow(_pack_prefixes, KEYS), chunks)
+    keys = recurring(chunked.groupBy("chunk").applyInArrow(_deal_prefixes(chunks), PARTS))
     rows = written(chunked.groupBy("chunk").cogroup(keys.groupBy("chunk")).applyInArrow(_shared, _SHARED), "shared")
     spread = written(sets.select("doc_id", "n", "odd", "all_odd").join(rows.select("doc_id").distinct(), "doc_id", "left_semi").distinct(), "spread")
 

@@ -3,11 +3,13 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.quality_classifier import classify
+from ledgerlake.llm.quality_classifier import _list_features, classify
 from ledgerlake.llm.site_lines import drop_site_lines
 from ledgerlake.llm.token_quality import judge_tokens
 
@@ -122,3 +124,15 @@ def test_classifier_without_labels_or_documents(spark, make_docs):
     found = classify(docs, spark.createDataFrame([(1, None, 0)], labels))
     assert found.filter("kept and _source = 1 and row = 2").count() == 3 and found.columns.count("bad_odds") == 1
     assert classify(make_docs([]), spark.createDataFrame([], labels)).count() == 0
+
+
+def test_features_of_many_texts_need_little_memory():
+    texts = [" ".join(f"word{i * j % 9973}" for j in range(300)) for i in range(1, 2001)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in _list_features([batch])) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 << 20

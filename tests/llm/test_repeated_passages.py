@@ -35,3 +35,11 @@ def test_every_recurring_window_goes(spark, make_docs):
     assert remove_repeated_passages(make_docs([])).count() == 0
     twice = remove_repeated_passages(make_docs([(None, " ".join(shared))] * 2 + [(None, "x")])).collect()
     assert sorted(r.n_removed for r in twice) == [0, 80, 80]
+
+
+def test_no_task_needs_two_python_processes(spark, make_docs):
+    plan = remove_repeated_passages(make_docs([(1, "a b c")]))._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"- (\w+InArrow|Exchange)\b", "- " + plan)
+    python = [i for i, step in enumerate(steps) if step != "Exchange"]
+    assert len(python) >= 4
+    assert all(b - a > 1 for a, b in zip(python, python[1:]))  # rows are shuffled in between
